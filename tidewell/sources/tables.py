@@ -32,3 +32,14 @@ def stage_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     return p.getFileSystem(conf).exists(p)
+
+
+def split_stream_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream source watches a folder; a single-file table becomes (folder, file-name filter)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent().toString()), p.getName()
+    return path, None
