@@ -89,7 +89,7 @@ def late_post_windows(spark: SparkSession, data_dir: str, batch_seconds: int = 6
     marks = per_batch.select(
         "batch", (F.max("_max").over(w) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")
     )
-    flagged = rows.join(F.broadcast(marks), "batch").withColumn("w", F.window("posted_at", size))
+    flagged = rows.join(marks, "batch").withColumn("w", F.window("posted_at", size))
     flagged = flagged.withColumn(
         "late", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))
     )
