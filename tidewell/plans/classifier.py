@@ -111,3 +111,16 @@ def score_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.score(english_posts(spark, data_dir))
     label, score = label_score(F.col("sentiment"))
     return scored.select("id", "sentiment", label.alias("label"), score.alias("score"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+READ_LABELED_POSTS_SQL = """
+SELECT id, text, CASE sentiment WHEN 0 THEN 0 WHEN 4 THEN 1 END AS label
+FROM labeled_posts WHERE sentiment IN (0, 4)
+"""
+
+SPLIT_LABELED_POSTS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM labeled_posts WHERE sentiment IN (0, 4)),
+u AS (SELECT id, ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u FROM ids)
+SELECT id, CASE WHEN u < 0.675 THEN 'train' WHEN u < 0.9 THEN 'test' ELSE 'unused' END AS split FROM u
+"""

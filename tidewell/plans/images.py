@@ -121,3 +121,13 @@ def epoch_loss(spark: SparkSession, data_dir: str, ranks=(8, 16, 32), epochs: in
             ).select(F.lit(f"rank{k}").alias("run"), "split", F.lit(e).alias("epoch"), "loss", "examples")
             out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+CLASS_BALANCE_SQL = """
+WITH v AS (SELECT split_part(path, '/', 1) AS split, split_part(path, '/', 2) AS class FROM images
+           WHERE octet_length(pixels) = height * width * channels AND channels IN (1, 3))
+SELECT class, count(*) FILTER (WHERE split = 'Training') AS training, count(*) FILTER (WHERE split = 'Test') AS test,
+       count(*) AS total
+FROM v GROUP BY class
+"""

@@ -61,3 +61,16 @@ def publish_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "listener")
     run_listener(spark, table_path(data_dir, "raw_posts"), f"{base}/messages", f"{base}/checkpoint")
     return read_messages(spark, f"{base}/messages")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+COUNT_RECEIVED_POSTS_SQL = """
+SELECT count(*) AS received, count(*) FILTER (WHERE lang = 'en') AS english, count(DISTINCT id) AS distinct_ids
+FROM raw_posts
+"""
+
+POSTS_BY_COUNTRY_SQL = """
+SELECT place.country_code AS country_code, count(DISTINCT id) AS posts,
+       count(DISTINCT id) FILTER (WHERE coordinates IS NOT NULL) AS with_coordinates
+FROM raw_posts WHERE place IS NOT NULL GROUP BY 1
+"""

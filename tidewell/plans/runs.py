@@ -51,3 +51,20 @@ def lr_sweep_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def plateau_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epochs where the learning rate would halve and where training would stop early."""
     return R.plateau_events(normalize_runs(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+LR_SWEEP_CURVE_SQL = """
+SELECT run_file, split_part(replace(run_file, '.json', ''), '_', 2) AS optimizer, pos AS step, lr, loss,
+       coalesce(loss = min(loss) OVER (PARTITION BY run_file), false) AS is_min
+FROM run_histories WHERE starts_with(run_file, 'sweep_')
+"""
+
+EPOCH_DURATIONS_SQL = """
+WITH l AS (SELECT regexp_extract(log_path, 'training_files/(.*)/loss\\.logg\\.json', 1) AS experiment, epoch, loss, val_loss, time
+           FROM epoch_logs),
+s AS (SELECT experiment, time, row_number() OVER (PARTITION BY experiment
+        ORDER BY epoch ASC NULLS FIRST, time ASC NULLS FIRST, loss ASC NULLS FIRST, val_loss ASC NULLS FIRST) AS step FROM l),
+g AS (SELECT experiment, time - lag(time) OVER (PARTITION BY experiment ORDER BY step) AS gap FROM s)
+SELECT experiment, count(*) AS lines, avg(gap) AS mean_gap, max(gap) AS max_gap FROM g GROUP BY experiment
+"""

@@ -67,3 +67,57 @@ def latest_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: distinct posts, mean sentiment and share of all posts."""
     return tl.user_sentiment_summary(_scored(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+SENTIMENT_ZSCORES_SQL = """
+WITH s AS (SELECT avg(sentiment) AS m, stddev_samp(sentiment) AS sd FROM scored_posts)
+SELECT id, posted_at, sentiment,
+       CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (sentiment - m) / sd END AS z
+FROM scored_posts, s
+"""
+
+HOURLY_SENTIMENT_SQL = """
+WITH d AS (SELECT DISTINCT id, text, user_id, sentiment, posted_at FROM scored_posts)
+SELECT date_trunc('hour', posted_at) AS hour, avg(sentiment) AS mean_sentiment,
+       count(DISTINCT id) AS posts, count(*) AS rows
+FROM d GROUP BY 1
+"""
+
+LABEL_SCORES_SQL = """
+SELECT id, CASE WHEN sentiment > 0.5 THEN 'positive' ELSE 'negative' END AS label,
+       round(sentiment, 4) AS score
+FROM scored_posts
+"""
+
+LATEST_SCORED_POSTS_SQL = """
+SELECT row_number() OVER (ORDER BY posted_at DESC NULLS LAST, id DESC NULLS LAST,
+                          sentiment DESC NULLS LAST, text DESC NULLS LAST)::INT AS rank,
+       id, text, user_id, sentiment, posted_at
+FROM scored_posts
+ORDER BY posted_at DESC NULLS LAST, id DESC NULLS LAST, sentiment DESC NULLS LAST, text DESC NULLS LAST
+LIMIT 5
+"""
+
+USER_SENTIMENT_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT id, user_id, sentiment FROM scored_posts WHERE user_id IS NOT NULL),
+     t AS (SELECT count(DISTINCT id) AS n FROM d)
+SELECT user_id, count(DISTINCT id) AS posts, avg(sentiment) AS mean_sentiment,
+       count(DISTINCT id) / any_value(t.n) AS share
+FROM d, t GROUP BY user_id
+"""
+
+SENTIMENT_TIMELINE_SQL = """
+WITH s AS (SELECT avg(sentiment) AS m, stddev_samp(sentiment) AS sd FROM scored_posts),
+z AS (SELECT text, id, sentiment,
+             CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (sentiment - m) / sd END AS z,
+             date_trunc('minute', posted_at) AS minute, posted_at
+      FROM scored_posts, s),
+f AS (SELECT DISTINCT text, id, sentiment, z, minute FROM z
+      WHERE date_trunc('hour', posted_at) IN (TIMESTAMPTZ '2026-04-13 01:00:00+00', TIMESTAMPTZ '2026-04-13 02:00:00+00',
+                                              TIMESTAMPTZ '2026-04-13 03:00:00+00', TIMESTAMPTZ '2026-04-13 04:00:00+00')),
+g AS (SELECT minute, round(avg(z), 4) AS avg_sentiment, count(*) AS number_posts FROM f GROUP BY minute)
+SELECT minute AS posted_at, avg_sentiment, number_posts,
+       CASE WHEN count(*) OVER w = 5 THEN avg(avg_sentiment) OVER w ELSE avg_sentiment END AS moving_mean
+FROM g WINDOW w AS (ORDER BY minute ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
