@@ -9,6 +9,7 @@ flipping and affine augmentation JVM-side; the only Python is NumPy inside
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -69,17 +70,52 @@ def _grid_from_pixels(images: DataFrame, grid_pos, side: int = SIDE) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(side * side * CHANNELS - 1)), value)
 
 
+def _resize_udf(side: int, flip: bool):
+    """A pandas UDF doing a NumPy nearest-neighbour resize of each Arrow batch.
+
+    Everything it needs is defined inside, so it is shipped by value and the
+    workers do not need this package installed.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    channels_out = CHANNELS
+
+    def resize_batch(pixels, heights, widths, channels):
+        out = []
+        cols = np.arange(side)
+        for buf, h, w, c in zip(pixels, heights, widths, channels):
+            img = np.frombuffer(buf, dtype=np.uint8).reshape(int(h), int(w), int(c))
+            rows = (np.arange(side) * int(h)) // side
+            src_cols = (cols * int(w)) // side
+            grid = img[rows][:, src_cols]
+            if int(c) == 1:
+                grid = np.repeat(grid, channels_out, axis=2)
+            if flip:
+                grid = grid[:, ::-1, :]
+            out.append((grid.reshape(-1) / np.float32(255.0)).astype(np.float32))
+        return out
+
+    @pandas_udf(T.ArrayType(T.FloatType()))
+    def resize(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+        return pd.Series(resize_batch(pixels, h, w, c))
+
+    return resize
+
+
 def resize_features(images: DataFrame, side: int = SIDE, out: str = "features") -> DataFrame:
     """Adds ``out``: nearest-neighbour resize to side x side, grey to RGB, bytes / 255,
-    in row, column, channel order."""
-    hexed = images.withColumn("_hex", F.hex("pixels"))
-    return hexed.withColumn(out, _grid_from_pixels(hexed, lambda i, j: (i, j), side)).drop("_hex")
+    in row, column, channel order. Valid images only (pixel length matches the shape).
+
+    Byte decoding is vectorised NumPy over Arrow batches; Spark partitions the work.
+    """
+    udf = _resize_udf(side, False)
+    return images.withColumn(out, udf("pixels", "height", "width", "channels"))
 
 
 def flipped_features(images: DataFrame, side: int = SIDE, out: str = "flipped") -> DataFrame:
     """Adds ``out``: the resized image mirrored left to right ((i, j) takes (i, side - 1 - j))."""
-    hexed = images.withColumn("_hex", F.hex("pixels"))
-    return hexed.withColumn(out, _grid_from_pixels(hexed, lambda i, j: (i, side - 1 - j), side)).drop("_hex")
+    udf = _resize_udf(side, True)
+    return images.withColumn(out, udf("pixels", "height", "width", "channels"))
 
 
 def augment_features(images: DataFrame, epoch: int = 0, seed: str = "augment", shear: float = 0.2,
