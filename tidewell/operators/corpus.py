@@ -112,3 +112,35 @@ def vocab_coverage(probes: DataFrame, dictionary: DataFrame, tokens: DataFrame)
 def drop_tokens(tokens: DataFrame, words) -> DataFrame:
     """Tokens not in ``words`` (positions unchanged, so gaps stay)."""
     return tokens.where(~F.col("token").isin(list(words)))
+
+
+# Suffix rules tried in order to reduce an inflected word to a candidate lemma.
+LEMMA_SUFFIX_RULES = (("ies", "y"), ("ing", ""), ("ed", ""), ("es", ""), ("s", ""))
+
+
+def lemma_table(words: DataFrame, rules=LEMMA_SUFFIX_RULES, min_stem: int = 3) -> DataFrame:
+    """(word, lemma) derived from the corpus itself: a suffix rule applies only when the
+    stripped form is itself a word of the corpus (so 'snows' -> 'snow' only if 'snow' occurs).
+
+    ``words`` is a one-column (word) table of lower-case words; the result covers
+    the words some rule reduces. Joins are on the distinct vocabulary, not on rows.
+    """
+    vocab = words.select("word").distinct()
+    cands = vocab.select(
+        "word",
+        F.posexplode(F.array(*[
+            F.when(F.col("word").endswith(suf) & (F.length("word") - len(suf) >= min_stem),
+                   F.concat(F.expr(f"substring(word, 1, length(word) - {len(suf)})"), F.lit(rep)))
+            for suf, rep in rules
+        ])).alias("rule", "stem"),
+    ).where(F.col("stem").isNotNull())
+    known = cands.join(vocab.select(F.col("word").alias("stem")), "stem")
+    return known.groupBy("word").agg(F.min_by("stem", "rule").alias("lemma"))
+
+
+def lemmatize(tokens: DataFrame, lemmas: DataFrame, lower: bool) -> DataFrame:
+    """Adds ``lemma``: the table's lemma of the lower-cased token, else the token itself;
+    lower-cased when ``lower``."""
+    joined = tokens.withColumn("word", F.lower("token")).join(lemmas, "word", "left")
+    lemma = F.coalesce(F.col("lemma"), F.col("token"))
+    return joined.withColumn("lemma", F.lower(lemma) if lower else lemma).drop("word")

@@ -169,3 +169,25 @@ def concat_cluster_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("catalog_id", F.lower("text").alias("t")))).alias("_p")
     )
     return parts.select("cluster", F.array_join(F.transform("_p", lambda s: s["t"]), " ").alias("text"))
+
+
+def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and subtitle tokens with lemmas from a corpus-derived lemma table.
+
+    Title lemmas are lower-cased; subtitle lemmas keep the token's case when no
+    rule applies. The lemma table is built from the words of both sources.
+    """
+    from tidewell.plans.titles import title_table
+
+    titles = title_table(read_table(spark, data_dir, "listing_pages")).select(
+        F.col("title_id").cast("string").alias("doc_id"), "title")
+    title_tokens = titles.select("doc_id", F.posexplode(F.regexp_extract_all("title", F.lit("([A-Za-z]+)"), 1))
+                                 .alias("pos", "token"))
+    docs = _docs(spark, data_dir)
+    sub_tokens = docs.select(F.col("catalog_id").alias("doc_id"),
+                             F.posexplode(F.regexp_extract_all("text", F.lit("([A-Za-z]+)"), 1)).alias("pos", "token"))
+    words = title_tokens.select(F.lower("token").alias("word")).unionByName(sub_tokens.select(F.lower("token").alias("word")))
+    lemmas = C.lemma_table(words)
+    t = C.lemmatize(title_tokens, lemmas, lower=True).withColumn("source", F.lit("title"))
+    s = C.lemmatize(sub_tokens, lemmas, lower=False).withColumn("source", F.lit("subtitle"))
+    return t.unionByName(s).select("source", "doc_id", (F.col("pos") + 1).cast("int").alias("pos"), "token", "lemma")
