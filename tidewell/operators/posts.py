@@ -109,7 +109,7 @@ def hashtag_frequency(raw: DataFrame) -> DataFrame:
         "id",
         parse_post_time(F.col("created_at")).alias("created"),
         F.explode(F.array_distinct(lower_tags(raw))).alias("tag"),
-    )
+    ).where(F.col("tag").isNotNull())
     per_post = tagged.groupBy("tag", "id").agg(F.min("created").alias("created"))
     return per_post.groupBy("tag").agg(
         F.count(F.lit(1)).alias("posts"), F.min("created").alias("first_seen")
