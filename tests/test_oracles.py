@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same Parquet tables."""
+"""Jobs compared with SQL statements of their results, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import math
@@ -44,7 +44,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

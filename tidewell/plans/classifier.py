@@ -113,7 +113,7 @@ def score_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "sentiment", label.alias("label"), score.alias("score"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 READ_LABELED_POSTS_SQL = """
 SELECT id, text, CASE sentiment WHEN 0 THEN 0 WHEN 4 THEN 1 END AS label
 FROM labeled_posts WHERE sentiment IN (0, 4)

@@ -123,7 +123,7 @@ def epoch_loss(spark: SparkSession, data_dir: str, ranks=(8, 16, 32), epochs: in
     return out
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 CLASS_BALANCE_SQL = """
 WITH v AS (SELECT split_part(path, '/', 1) AS split, split_part(path, '/', 2) AS class FROM images
            WHERE octet_length(pixels) = height * width * channels AND channels IN (1, 3))

@@ -63,7 +63,7 @@ def publish_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, f"{base}/messages")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 COUNT_RECEIVED_POSTS_SQL = """
 SELECT count(*) AS received, count(*) FILTER (WHERE lang = 'en') AS english, count(DISTINCT id) AS distinct_ids
 FROM raw_posts

@@ -53,7 +53,7 @@ def plateau_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.plateau_events(normalize_runs(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 LR_SWEEP_CURVE_SQL = """
 SELECT run_file, split_part(replace(run_file, '.json', ''), '_', 2) AS optimizer, pos AS step, lr, loss,
        coalesce(loss = min(loss) OVER (PARTITION BY run_file), false) AS is_min

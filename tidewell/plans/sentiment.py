@@ -69,7 +69,7 @@ def user_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.user_sentiment_summary(_scored(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used to test these jobs.
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 SENTIMENT_ZSCORES_SQL = """
 WITH s AS (SELECT avg(sentiment) AS m, stddev_samp(sentiment) AS sd FROM scored_posts)
 SELECT id, posted_at, sentiment,
