@@ -6,7 +6,9 @@ import math
 import duckdb
 import pytest
 
-from tidewell.plans import classifier, images, posts, runs, sentiment, titles
+from pyspark.sql import Row
+
+from tidewell.plans import classifier, corpus, images, posts, runs, sentiment, titles
 
 CASES = [
     ("sentiment_zscores", sentiment.sentiment_zscores, sentiment.SENTIMENT_ZSCORES_SQL),
@@ -23,12 +25,32 @@ CASES = [
     ("lr_sweep_curve", runs.lr_sweep_curve, runs.LR_SWEEP_CURVE_SQL),
     ("epoch_durations", runs.epoch_durations, runs.EPOCH_DURATIONS_SQL),
     ("class_balance", images.class_balance, images.CLASS_BALANCE_SQL),
+    ("flatten_raw_posts", posts.flatten_raw_posts, posts.FLATTEN_RAW_POSTS_SQL),
+    ("hashtag_frequency", posts.hashtag_frequency, posts.HASHTAG_FREQUENCY_SQL),
+    ("hourly_post_volume", posts.hourly_post_volume, posts.HOURLY_POST_VOLUME_SQL),
+    ("top_posters", posts.top_posters, posts.TOP_POSTERS_SQL),
+    ("track_hashtag_posts", posts.track_hashtag_posts, posts.TRACK_HASHTAG_POSTS_SQL),
+    ("read_run_histories", runs.read_run_histories, runs.READ_RUN_HISTORIES_SQL),
+    ("normalize_runs", runs.normalize_runs, runs.NORMALIZE_RUNS_SQL),
+    ("metric_envelope", runs.metric_envelope, runs.METRIC_ENVELOPE_SQL),
+    ("read_epoch_logs", runs.read_epoch_logs, runs.READ_EPOCH_LOGS_SQL),
+    ("checkpoint_epochs", runs.checkpoint_epochs, runs.CHECKPOINT_EPOCHS_SQL),
+    ("read_image_folder", images.read_image_folder, images.READ_IMAGE_FOLDER_SQL),
+    ("shuffle_batches", images.shuffle_batches, images.SHUFFLE_BATCHES_SQL),
+    ("cluster_members", corpus.cluster_members, corpus.CLUSTER_MEMBERS_SQL),
 ]
 
-TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images")
+TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
+          "subtitle_files")
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):

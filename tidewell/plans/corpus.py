@@ -191,3 +191,11 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     t = C.lemmatize(title_tokens, lemmas, lower=True).withColumn("source", F.lit("title"))
     s = C.lemmatize(sub_tokens, lemmas, lower=False).withColumn("source", F.lit("subtitle"))
     return t.unionByName(s).select("source", "doc_id", (F.col("pos") + 1).cast("int").alias("pos"), "token", "lemma")
+
+
+# SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
+CLUSTER_MEMBERS_SQL = """
+WITH d AS (SELECT regexp_replace(file_name, '[.]srt$', '') AS catalog_id FROM subtitle_files),
+c AS (SELECT catalog_id, (('0x' || substr(md5(catalog_id), 1, 8))::UBIGINT % 7)::INT AS cluster FROM d)
+SELECT cluster, count(*) AS members, (list(catalog_id ORDER BY catalog_id))[1:10] AS sample FROM c GROUP BY cluster
+"""

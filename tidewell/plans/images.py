@@ -131,3 +131,18 @@ SELECT class, count(*) FILTER (WHERE split = 'Training') AS training, count(*) F
        count(*) AS total
 FROM v GROUP BY class
 """
+
+READ_IMAGE_FOLDER_SQL = """
+SELECT image_id, split_part(path, '/', 1) AS split, split_part(path, '/', 2) AS class, height, width, channels,
+       coalesce(octet_length(pixels) = height * width * channels AND channels IN (1, 3), false) AS valid
+FROM images
+"""
+
+SHUFFLE_BATCHES_SQL = """
+WITH v AS (SELECT image_id FROM images
+           WHERE octet_length(pixels) = height * width * channels AND channels IN (1, 3)
+             AND split_part(path, '/', 1) = 'Training'),
+h AS (SELECT image_id, ('0x' || substr(md5('1:0:' || image_id::VARCHAR), 1, 8))::UBIGINT AS h FROM v),
+r AS (SELECT image_id, row_number() OVER (ORDER BY h, image_id) - 1 AS p FROM h)
+SELECT image_id, (p // 64)::BIGINT AS batch, (p % 64)::INT AS slot FROM r
+"""

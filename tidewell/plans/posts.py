@@ -74,3 +74,52 @@ SELECT place.country_code AS country_code, count(DISTINCT id) AS posts,
        count(DISTINCT id) FILTER (WHERE coordinates IS NOT NULL) AS with_coordinates
 FROM raw_posts WHERE place IS NOT NULL GROUP BY 1
 """
+
+# Feed time string to timestamp, as the jobs parse it (weekday checked, '+0000' only).
+_PARSED_CREATED_AT = (
+    "CASE WHEN regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{2} "
+    "[0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}$') "
+    "THEN try_strptime(created_at, '%a %b %d %H:%M:%S +0000 %Y') END"
+)
+
+FLATTEN_RAW_POSTS_SQL = f"""
+SELECT id, lang, retweeted_status.id AS retweeted_id,
+       coalesce(favorite_count, 0) AS favorite_count, coalesce(retweet_count, 0) AS retweet_count,
+       coalesce(coordinates.coordinates[2], 0.0) AS coordinates_latitude,
+       coalesce(coordinates.coordinates[1], 0.0) AS coordinates_longitude,
+       place.country_code AS place, "user".id AS user_id, {_PARSED_CREATED_AT} AS created_at,
+       coalesce(list_transform(entities.hashtags, lambda h: {{'text': h.text, 'startindex': h.indices[1]}}), []) AS hashtags,
+       coalesce(list_transform(entities.user_mentions, lambda m: {{'screen_name': m.screen_name, 'startindex': m.indices[1]}}), [])
+           AS usermentions,
+       coalesce(extended_tweet.full_text, full_text, text) AS text
+FROM raw_posts
+"""
+
+HASHTAG_FREQUENCY_SQL = f"""
+WITH t AS (SELECT id, {_PARSED_CREATED_AT} AS created,
+                  unnest(list_distinct(list_transform(entities.hashtags, lambda h: lower(h.text)))) AS tag
+           FROM raw_posts)
+SELECT tag, count(DISTINCT id) AS posts, min(created) AS first_seen FROM t WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+HOURLY_POST_VOLUME_SQL = f"""
+WITH t AS (SELECT id, lang, date_trunc('hour', {_PARSED_CREATED_AT}) AS hour FROM raw_posts)
+SELECT hour, lang, count(DISTINCT id) AS posts, count(*) AS deliveries FROM t WHERE hour IS NOT NULL GROUP BY hour, lang
+"""
+
+TOP_POSTERS_SQL = """
+WITH u AS (SELECT "user".id AS user_id, "user".screen_name AS screen_name, id FROM raw_posts WHERE "user" IS NOT NULL),
+t AS (SELECT count(DISTINCT id) AS n FROM u),
+g AS (SELECT user_id, max(screen_name) AS screen_name, count(DISTINCT id) AS posts FROM u GROUP BY user_id)
+SELECT row_number() OVER (ORDER BY posts DESC, user_id ASC)::INT AS rank, user_id, screen_name, posts,
+       posts / (SELECT n FROM t) AS share
+FROM g ORDER BY posts DESC, user_id ASC LIMIT 20
+"""
+
+TRACK_HASHTAG_POSTS_SQL = """
+WITH t AS (SELECT id, received_at,
+                  list_sort(list_distinct(list_filter(list_transform(entities.hashtags, lambda h: lower(h.text)),
+                                                      lambda x: x IN ('ironcrown', 'ironcrownfinale')))) AS tags
+           FROM raw_posts)
+SELECT id, received_at, tags FROM t WHERE len(tags) > 0
+"""

@@ -68,3 +68,58 @@ s AS (SELECT experiment, time, row_number() OVER (PARTITION BY experiment
 g AS (SELECT experiment, time - lag(time) OVER (PARTITION BY experiment ORDER BY step) AS gap FROM s)
 SELECT experiment, count(*) AS lines, avg(gap) AS mean_gap, max(gap) AS max_gap FROM g GROUP BY experiment
 """
+
+_HISTORY_ROWS = """
+WITH r AS (SELECT *, regexp_replace(run_file, '[.]json$', '') AS name FROM run_histories
+           WHERE NOT starts_with(run_file, 'sweep_')),
+m AS (SELECT run_file, name, pos,
+             unnest([{'metric': 'acc', 'value': acc}, {'metric': 'loss', 'value': loss},
+                     {'metric': 'val_acc', 'value': val_acc}, {'metric': 'val_loss', 'value': val_loss},
+                     {'metric': 'acc', 'value': acc_train}, {'metric': 'val_acc', 'value': acc_val}]) AS m
+      FROM r),
+h AS (SELECT run_file,
+             CASE WHEN split_part(name, '_', 1) = 'flowers' THEN split_part(name, '_', 2) ELSE split_part(name, '_', 3) END
+                 AS optimizer,
+             (pos + 1)::INT AS epoch, m.metric AS metric, m.value AS value
+      FROM m WHERE m.value IS NOT NULL)
+"""
+
+READ_RUN_HISTORIES_SQL = _HISTORY_ROWS + "SELECT * FROM h"
+
+_NORMALIZED = _HISTORY_ROWS + """,
+p AS (SELECT run_file, max(value) > 1 AS pct FROM h WHERE metric = 'acc' GROUP BY run_file),
+n AS (SELECT h.run_file, optimizer, epoch, metric,
+             CASE WHEN coalesce(pct, false) AND metric = 'acc' THEN value / 100 ELSE value END AS value
+      FROM h LEFT JOIN p USING (run_file)
+      WHERE NOT (coalesce(pct, false) AND epoch > 150))
+"""
+
+NORMALIZE_RUNS_SQL = _NORMALIZED + "SELECT * FROM n"
+
+METRIC_ENVELOPE_SQL = _NORMALIZED + """
+SELECT optimizer, metric, epoch, min(value) AS low, max(value) AS high, count(*) AS runs
+FROM n WHERE metric IN ('acc', 'val_acc') GROUP BY optimizer, metric, epoch
+"""
+
+_EPOCH_LINES = """
+WITH e AS (SELECT regexp_extract(log_path, 'training_files/(.*)/loss[.]logg[.]json', 1) AS experiment,
+                  epoch, loss, val_loss, time FROM epoch_logs),
+l AS (SELECT experiment,
+             (row_number() OVER (PARTITION BY experiment ORDER BY epoch ASC NULLS FIRST, time ASC NULLS FIRST,
+                                 loss ASC NULLS FIRST, val_loss ASC NULLS FIRST) - 1)::INT AS step,
+             epoch, loss, val_loss, time
+      FROM e)
+"""
+
+READ_EPOCH_LOGS_SQL = _EPOCH_LINES + "SELECT experiment, step, epoch, loss, val_loss, time FROM l"
+
+CHECKPOINT_EPOCHS_SQL = _EPOCH_LINES + """,
+v AS (SELECT *, CASE WHEN NOT isnan(val_loss) THEN val_loss END AS v FROM l),
+p AS (SELECT *, min(v) OVER (PARTITION BY experiment ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS prev FROM v),
+f AS (SELECT experiment, step, epoch, val_loss,
+             coalesce(v IS NOT NULL AND (prev IS NULL OR v < prev), false) AS best,
+             coalesce((epoch + 1) % 5 = 0, false) AS periodic
+      FROM p)
+SELECT * FROM f WHERE best OR periodic
+"""
