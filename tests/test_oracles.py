@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import Row
 
-from tidewell.plans import classifier, corpus, images, posts, runs, sentiment, titles
+from tidewell.plans import charmodel, classifier, corpus, images, posts, runs, sentiment, titles
 
 CASES = [
     ("sentiment_zscores", sentiment.sentiment_zscores, sentiment.SENTIMENT_ZSCORES_SQL),
@@ -38,6 +38,22 @@ CASES = [
     ("read_image_folder", images.read_image_folder, images.READ_IMAGE_FOLDER_SQL),
     ("shuffle_batches", images.shuffle_batches, images.SHUFFLE_BATCHES_SQL),
     ("cluster_members", corpus.cluster_members, corpus.CLUSTER_MEMBERS_SQL),
+    ("clean_subtitle_files", corpus.clean_subtitle_files, corpus.CLEAN_SUBTITLE_FILES_SQL),
+    ("corpus_tokens", corpus.corpus_tokens, corpus.CORPUS_TOKENS_SQL),
+    ("drop_person_names", corpus.drop_person_names, corpus.DROP_PERSON_NAMES_SQL),
+    ("concat_cluster_corpus", corpus.concat_cluster_corpus, corpus.CONCAT_CLUSTER_CORPUS_SQL),
+    ("char_windows", charmodel.char_windows, charmodel.CHAR_WINDOWS_SQL),
+    ("char_vocabulary", charmodel.char_vocabulary, charmodel.CHAR_VOCABULARY_SQL),
+    ("char_ngram_model", charmodel.char_ngram_model, charmodel.CHAR_NGRAM_MODEL_SQL),
+    ("temperature_sample", charmodel.temperature_sample, charmodel.TEMPERATURE_SAMPLE_SQL),
+]
+
+# Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
+LARGE_CASES = [
+    ("prune_dictionary", corpus.prune_dictionary, corpus.PRUNE_DICTIONARY_SQL),
+    ("bag_of_words", corpus.bag_of_words, corpus.BAG_OF_WORDS_SQL),
+    ("tfidf_weights", corpus.tfidf_weights, corpus.TFIDF_WEIGHTS_SQL),
+    ("vocab_coverage", corpus.vocab_coverage, corpus.VOCAB_COVERAGE_SQL),
 ]
 
 TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
@@ -64,10 +80,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, data_root, folder, name, job, sql):
-    data_dir = f"{data_root}/{folder}"
+def _compare(spark, data_dir, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
@@ -75,3 +88,14 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     want = con.execute(sql).fetchall()
     got = job(spark, data_dir).collect()
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES + LARGE_CASES, ids=[c[0] for c in CASES + LARGE_CASES])
+def test_job_matches_sql(spark, data_root, folder, name, job, sql):
+    _compare(spark, f"{data_root}/{folder}", job, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", LARGE_CASES, ids=[c[0] for c in LARGE_CASES])
+def test_corpus_job_matches_sql_at_scale(spark, data_root, name, job, sql):
+    _compare(spark, f"{data_root}/sf0.1", job, sql)

@@ -199,3 +199,69 @@ WITH d AS (SELECT regexp_replace(file_name, '[.]srt$', '') AS catalog_id FROM su
 c AS (SELECT catalog_id, (('0x' || substr(md5(catalog_id), 1, 8))::UBIGINT % 7)::INT AS cluster FROM d)
 SELECT cluster, count(*) AS members, (list(catalog_id ORDER BY catalog_id))[1:10] AS sample FROM c GROUP BY cluster
 """
+
+_SQL_STOP_WORDS = ", ".join("'" + w.replace("'", "''") + "'" for w in C.ENGLISH_STOP_WORDS)
+
+# The subtitle cleaning steps, line by line, as DuckDB list functions.
+_CLEAN_DOCS = """
+f AS (SELECT regexp_replace(file_name, '[.]srt$', '') AS catalog_id,
+             replace(content, chr(13) || chr(10), chr(10)) AS t FROM subtitle_files),
+s AS (SELECT catalog_id, t, string_split(t, chr(10)) AS pieces FROM f),
+l0 AS (SELECT catalog_id, CASE WHEN suffix(t, chr(10)) THEN pieces[1:len(pieces) - 1] ELSE pieces END AS ls FROM s),
+l1 AS (SELECT catalog_id, list_transform(ls, lambda x: regexp_replace(x, '^[ -]+|[ -]+$', '', 'g')) AS ls FROM l0),
+l2 AS (SELECT catalog_id, list_transform(ls, lambda x: replace(replace(x, '<i>', ''), '</i>', '')) AS ls FROM l1),
+l3 AS (SELECT catalog_id, list_transform(ls, lambda x: CASE WHEN upper(x) = x AND lower(x) <> x THEN lower(x) ELSE x END)
+              AS ls FROM l2),
+l4 AS (SELECT catalog_id, list_filter(ls, lambda x: NOT (regexp_matches(x, '^[0-9]+$')
+                                                   OR (strlen(x) - strlen(replace(x, ' --> ', ''))) = 5)) AS ls FROM l3),
+l5 AS (SELECT catalog_id, list_transform(ls, lambda x: CASE WHEN starts_with(x, '...') THEN
+              CASE WHEN length(x) > 4 THEN lower(substr(x, 5, 1)) || substr(x, 6) ELSE '' END ELSE x END) AS ls FROM l4),
+l6 AS (SELECT catalog_id, list_transform(ls, lambda x: CASE WHEN suffix(x, '...')
+              THEN regexp_replace(x, '^[.]+|[.]+$', '', 'g') ELSE x END) AS ls FROM l5),
+l7 AS (SELECT catalog_id, list_transform(ls, lambda x: regexp_replace(x, '\\[\\S+\\]:', '', 'g')) AS ls FROM l6),
+clean AS (SELECT catalog_id, replace(replace(array_to_string(ls, ' '), '  ', ' '), '  ', ' ') AS text FROM l7)
+"""
+
+_TOKENS = _CLEAN_DOCS + f""",
+tt AS (SELECT catalog_id, list_filter(regexp_extract_all(lower(text), '[a-z]+'),
+                                      lambda x: length(x) >= 2 AND NOT list_contains([{_SQL_STOP_WORDS}], x)) AS toks
+       FROM clean),
+tok AS (SELECT catalog_id, generate_subscripts(toks, 1)::INT AS pos, unnest(toks) AS token FROM tt),
+n AS (SELECT count(*) AS n FROM clean),
+dfs AS (SELECT token AS term, count(DISTINCT catalog_id) AS df FROM tok GROUP BY token),
+win AS (SELECT term, df, n FROM dfs, n WHERE df >= 30 AND df <= 0.5 * n),
+dict AS (SELECT term, (row_number() OVER (ORDER BY df DESC, term ASC) - 1)::INT AS term_id, df
+         FROM win ORDER BY df DESC, term ASC LIMIT 1500)
+"""
+
+CLEAN_SUBTITLE_FILES_SQL = "WITH " + _CLEAN_DOCS + "SELECT catalog_id, text FROM clean"
+
+CORPUS_TOKENS_SQL = "WITH " + _TOKENS + "SELECT catalog_id, pos, token FROM tok"
+
+PRUNE_DICTIONARY_SQL = "WITH " + _TOKENS + "SELECT term, term_id, df FROM dict"
+
+BAG_OF_WORDS_SQL = "WITH " + _TOKENS + """
+SELECT catalog_id, token AS term, count(*) AS count FROM tok JOIN dict ON tok.token = dict.term GROUP BY 1, 2
+"""
+
+TFIDF_WEIGHTS_SQL = "WITH " + _TOKENS + """,
+k AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf FROM win),
+tf AS (SELECT catalog_id, token AS term, count(*) AS tf FROM tok GROUP BY 1, 2),
+r AS (SELECT catalog_id, term, tf * idf AS raw FROM tf JOIN k USING (term))
+SELECT catalog_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY catalog_id)) AS weight FROM r
+"""
+
+VOCAB_COVERAGE_SQL = "WITH " + _TOKENS + """,
+p AS (SELECT unnest(['the', 'love', 'hate', 'queen', 'night', 'wow', 'merpelri', 'snow']) AS probe)
+SELECT probe, dict.term IS NOT NULL AS kept, coalesce(dfs.df, 0) AS df
+FROM p LEFT JOIN dict ON dict.term = p.probe LEFT JOIN dfs ON dfs.term = p.probe
+"""
+
+DROP_PERSON_NAMES_SQL = "WITH " + _TOKENS + """
+SELECT catalog_id, pos, token FROM tok WHERE token NOT IN ('niko', 'ada', 'tomas', 'vell')
+"""
+
+CONCAT_CLUSTER_CORPUS_SQL = "WITH " + _CLEAN_DOCS + """,
+c AS (SELECT catalog_id, text, (('0x' || substr(md5(catalog_id), 1, 8))::UBIGINT % 7)::INT AS cluster FROM clean)
+SELECT cluster, string_agg(lower(text), ' ' ORDER BY catalog_id) AS text FROM c GROUP BY cluster
+"""
