@@ -48,6 +48,17 @@ def test_generation_is_seeded(spark):
     assert a == b and len(a) == 50 and set(a) <= set("the cat sat on the mat. ")
 
 
+def test_join_generation_matches_broadcast_generation(spark):
+    docs = spark.createDataFrame([("a", "the cat sat on the mat. a dog sat on a log! " * 6)], "catalog_id string, text string")
+    windows = CM.char_windows(docs, maxlen=8, step=1)
+    model = CM.backoff_model(windows, 3).checkpoint(eager=True)
+    seeds = spark.createDataFrame([("s1", "the cat "), ("s2", "zzzz"), ("s3", "")], "seed_id string, seed string")
+    small = {r.seed_id: r.generated for r in CM.generate(seeds, model, n_chars=30, max_order=3).collect()}
+    joined = {r.seed_id: r.generated for r in CM.generate(seeds, model, n_chars=30, max_order=3, max_model_rows=0).collect()}
+    assert small == joined
+    assert all(len(v) == 30 for v in small.values())
+
+
 def test_epoch_gaps_and_envelope(spark):
     logs = spark.createDataFrame(
         [("training_files/512.0.7.512.0.7_p1/loss.logg.json", e, 1.0, 1.0, t) for e, t in ((0, 100.0), (1, 110.0), (2, 130.0))],
