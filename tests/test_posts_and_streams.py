@@ -128,3 +128,28 @@ def test_window_stream_with_drain_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in streamed.collect())
     want = sorted(tuple(r) for r in tl.window_means(scored).collect())
     assert got == want
+
+
+def test_listener_counts_every_row_and_resumes(spark, tmp_path):
+    from tidewell.streaming.listener import read_messages, run_listener
+
+    def post(i, lang):
+        # Made-up delivered post for the test.
+        return (i, lang, "Mon Apr 13 03:00:07 +0000 2026", f"t{i}", None, None, (i * 10, "u"), None, None, None,
+                None, None, None, T0)
+
+    first = [post(i, "en" if i % 3 else None) for i in range(10)] + [post(1, "en")]
+    second = [post(i, "en" if i % 2 else "fr") for i in range(10, 16)]
+    src = tmp_path / "landing"
+    spark.createDataFrame(first, RAW_POST_SCHEMA).coalesce(1).write.parquet(str(src / "a"))
+    out, ckpt = str(tmp_path / "msgs"), str(tmp_path / "ckpt")
+    r1 = run_listener(spark, str(src / "*"), out, ckpt)
+    assert (r1.received, r1.english) == (11, 7)
+    spark.createDataFrame(second, RAW_POST_SCHEMA).coalesce(1).write.parquet(str(src / "b"))
+    r2 = run_listener(spark, str(src / "*"), out, ckpt)
+    assert (r2.received, r2.english) == (6, 3)
+    r3 = run_listener(spark, str(src / "*"), out, ckpt)
+    assert r3.received == 0
+    msgs = read_messages(spark, out).collect()
+    assert len(msgs) == 10
+    assert all(m.key == str(m.id) and m.posted_at == "2026-04-13 03:00:07" for m in msgs)

@@ -59,7 +59,9 @@ def publish_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     and returns the published messages' fields.
     """
     base = work_dir(spark, "listener")
-    run_listener(spark, table_path(data_dir, "raw_posts"), f"{base}/messages", f"{base}/checkpoint")
+    run = run_listener(spark, table_path(data_dir, "raw_posts"), f"{base}/messages", f"{base}/checkpoint")
+    spark.createDataFrame([(run.batches, run.received, run.english)],
+                          "batches INT, received BIGINT, english BIGINT").write.parquet(f"{base}/received")
     return read_messages(spark, f"{base}/messages")
 
 
