@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import Row
 
-from tidewell.plans import charmodel, classifier, corpus, images, posts, runs, sentiment, titles
+from tidewell.plans import bus, charmodel, classifier, corpus, images, posts, runs, sentiment, titles
 
 CASES = [
     ("sentiment_zscores", sentiment.sentiment_zscores, sentiment.SENTIMENT_ZSCORES_SQL),
@@ -46,6 +46,13 @@ CASES = [
     ("char_vocabulary", charmodel.char_vocabulary, charmodel.CHAR_VOCABULARY_SQL),
     ("char_ngram_model", charmodel.char_ngram_model, charmodel.CHAR_NGRAM_MODEL_SQL),
     ("temperature_sample", charmodel.temperature_sample, charmodel.TEMPERATURE_SAMPLE_SQL),
+    ("clean_post_text", classifier.clean_post_text, classifier.CLEAN_POST_TEXT_SQL),
+    ("fit_post_vocabulary", classifier.fit_post_vocabulary, classifier.FIT_POST_VOCABULARY_SQL),
+    ("encode_post_sequences", classifier.encode_post_sequences, classifier.ENCODE_POST_SEQUENCES_SQL),
+    ("parse_word_vectors", classifier.parse_word_vectors, classifier.PARSE_WORD_VECTORS_SQL),
+    ("embedding_matrix", classifier.embedding_matrix, classifier.EMBEDDING_MATRIX_SQL),
+    ("window_sentiment_means", bus.window_sentiment_means, bus.WINDOW_SENTIMENT_MEANS_SQL),
+    ("timeline_markers", sentiment.timeline_markers, sentiment.TIMELINE_MARKERS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
@@ -57,7 +64,7 @@ LARGE_CASES = [
 ]
 
 TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
-          "subtitle_files")
+          "subtitle_files", "word_vectors")
 
 
 def _norm(v):

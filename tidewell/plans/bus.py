@@ -100,3 +100,12 @@ def late_post_windows(spark: SparkSession, data_dir: str, batch_seconds: int = 6
     return kept.join(dropped, "window_start", "left").withColumn(
         "late_dropped", F.coalesce("late_dropped", F.lit(0).cast("bigint"))
     )
+
+
+# SQL statement of what the window-means job returns (DuckDB dialect), used in tests.
+WINDOW_SENTIMENT_MEANS_SQL = """
+WITH w AS (SELECT to_timestamp(floor(epoch(posted_at) / 10) * 10) AS window_start, sentiment, epoch(posted_at) AS s
+           FROM scored_posts)
+SELECT window_start, to_timestamp(floor(avg(floor(s)))) AS posted_at, avg(sentiment) AS sentiment, count(*) AS n_posts
+FROM w GROUP BY window_start
+"""

@@ -124,3 +124,61 @@ WITH ids AS (SELECT DISTINCT id FROM labeled_posts WHERE sentiment IN (0, 4)),
 u AS (SELECT id, ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 AS u FROM ids)
 SELECT id, CASE WHEN u < 0.675 THEN 'train' WHEN u < 0.9 THEN 'test' ELSE 'unused' END AS split FROM u
 """
+
+# Unicode whitespace as Python's str.isspace() sees it, spelled out for engines whose \s is ASCII-only.
+_SQL_WS = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+_SQL_CLEAN_TEXT = (
+    "regexp_replace(regexp_replace(lower(replace(regexp_replace(regexp_replace(regexp_replace(text, "
+    f"'http[^{_SQL_WS}]+', '', 'g'), '@[A-Za-z0-9]+', '', 'g'), '#[A-Za-z0-9]+', '', 'g'), 'RT', '')), "
+    f"'^[{_SQL_WS}]+', ''), '[{_SQL_WS}]+$', '')"
+)
+
+CLEAN_POST_TEXT_SQL = f"SELECT id, text, {_SQL_CLEAN_TEXT} AS clean_text FROM labeled_posts"
+
+# Word-index tokens: punctuation except the apostrophe, tab and newline become spaces.
+_SQL_TOKENS = (
+    "list_filter(string_split(regexp_replace(lower({src}), "
+    "'[!\"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~\\t\\n]', ' ', 'g'), ' '), lambda x: x <> '')"
+)
+
+_SQL_VOCAB = f"""
+rows AS (SELECT id, text, CASE sentiment WHEN 0 THEN 0 WHEN 4 THEN 1 END AS label FROM labeled_posts
+         WHERE sentiment IN (0, 4)),
+train AS (SELECT * FROM rows
+          WHERE ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 < 0.675),
+tk AS (SELECT id, text, {_SQL_TOKENS.format(src="text")} AS toks FROM train),
+occ AS (SELECT id, text, generate_subscripts(toks, 1) AS pos, unnest(toks) AS word FROM tk),
+cnt AS (SELECT word, count(*) AS count, min((id, text, pos)) AS first FROM occ GROUP BY word),
+vocab AS (SELECT word, row_number() OVER (ORDER BY count DESC, first ASC)::INT AS idx, count FROM cnt
+          ORDER BY count DESC, first ASC LIMIT 24999)
+"""
+
+FIT_POST_VOCABULARY_SQL = "WITH " + _SQL_VOCAB + "SELECT word, idx, count FROM vocab"
+
+ENCODE_POST_SEQUENCES_SQL = "WITH " + _SQL_VOCAB + f""",
+enc AS (SELECT id, text, label, {_SQL_TOKENS.format(src=_SQL_CLEAN_TEXT)} AS toks FROM rows),
+m AS (SELECT map(list(word), list(idx)) AS m FROM vocab),
+ids AS (SELECT id, text, label, list_filter(list_transform(toks, lambda x: m[x]), lambda v: v IS NOT NULL) AS ids
+        FROM enc, m)
+SELECT id, text, label,
+       (list_transform(range(50), lambda i: 0) || ids)[len(ids) + 1:len(ids) + 50] AS seq
+FROM ids
+"""
+
+_SQL_VECTORS = """
+parts AS (SELECT line_no, string_split(line, ' ') AS p FROM word_vectors),
+parsed AS (SELECT line_no, p[1] AS word, list_transform(p[2:], lambda x: TRY_CAST(x AS FLOAT)) AS v FROM parts),
+ok AS (SELECT * FROM parsed WHERE len(v) = 50 AND list_bool_and(list_transform(v, lambda x: x IS NOT NULL))
+                                  AND word IS NOT NULL),
+vec AS (SELECT word, arg_max(v, line_no) AS vector FROM ok GROUP BY word)
+"""
+
+PARSE_WORD_VECTORS_SQL = "WITH " + _SQL_VECTORS + "SELECT word, vector FROM vec"
+
+EMBEDDING_MATRIX_SQL = "WITH " + _SQL_VOCAB + "," + _SQL_VECTORS + """,
+ix AS (SELECT unnest(range(0, (SELECT coalesce(max(idx), 0) FROM vocab) + 1))::INT AS idx)
+SELECT ix.idx, coalesce(vec.vector, list_transform(range(50), lambda i: 0.0::FLOAT)) AS vector,
+       vec.vector IS NOT NULL AND ix.idx > 0 AS found
+FROM ix LEFT JOIN vocab ON vocab.idx = ix.idx LEFT JOIN vec ON vec.word = vocab.word
+"""

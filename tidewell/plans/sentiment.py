@@ -121,3 +121,10 @@ SELECT minute AS posted_at, avg_sentiment, number_posts,
        CASE WHEN count(*) OVER w = 5 THEN avg(avg_sentiment) OVER w ELSE avg_sentiment END AS moving_mean
 FROM g WINDOW w AS (ORDER BY minute ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+TIMELINE_MARKERS_SQL = "WITH t AS (" + SENTIMENT_TIMELINE_SQL + """),
+m AS (SELECT * FROM (VALUES (TIMESTAMPTZ '2026-04-13 01:30:00+00', 'opening'), (TIMESTAMPTZ '2026-04-13 02:47:00+00', 'battle'),
+                            (TIMESTAMPTZ '2026-04-13 03:58:00+00', 'ending'), (TIMESTAMPTZ '2026-04-13 06:10:00+00', 'after'))
+      AS v(posted_at, label))
+SELECT m.posted_at, m.label, t.moving_mean FROM m LEFT JOIN t ON t.posted_at = m.posted_at
+"""
