@@ -53,6 +53,8 @@ CASES = [
     ("embedding_matrix", classifier.embedding_matrix, classifier.EMBEDDING_MATRIX_SQL),
     ("window_sentiment_means", bus.window_sentiment_means, bus.WINDOW_SENTIMENT_MEANS_SQL),
     ("timeline_markers", sentiment.timeline_markers, sentiment.TIMELINE_MARKERS_SQL),
+    ("parse_post_messages", bus.parse_post_messages, bus.PARSE_POST_MESSAGES_SQL),
+    ("dedup_post_messages", bus.dedup_post_messages, bus.DEDUP_POST_MESSAGES_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
@@ -64,7 +66,7 @@ LARGE_CASES = [
 ]
 
 TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
-          "subtitle_files", "word_vectors")
+          "subtitle_files", "word_vectors", "post_messages")
 
 
 def _norm(v):

@@ -109,3 +109,26 @@ WITH w AS (SELECT to_timestamp(floor(epoch(posted_at) / 10) * 10) AS window_star
 SELECT window_start, to_timestamp(floor(avg(floor(s)))) AS posted_at, avg(sentiment) AS sentiment, count(*) AS n_posts
 FROM w GROUP BY window_start
 """
+
+_SQL_VALID_MESSAGES = r"""
+d AS (SELECT message_id, attr_id, publish_time, try(decode(payload)) AS s FROM post_messages),
+j AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS js FROM d),
+t AS (SELECT *, json_type(js) AS kind, json_type(js, '$.id') AS idt, json_type(js, '$.user_id') AS ut,
+             json_type(js, '$.text') AS tt, json_type(js, '$.posted_at') AS pt FROM j),
+v AS (SELECT message_id, attr_id, publish_time, kind,
+             CASE WHEN idt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(js, '$.id') AS BIGINT) END AS id,
+             CASE WHEN ut IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(js, '$.user_id') AS BIGINT) END AS user_id,
+             CASE WHEN tt = 'VARCHAR' THEN json_extract_string(js, '$.text') END AS text,
+             CASE WHEN pt = 'VARCHAR'
+                       AND regexp_matches(json_extract_string(js, '$.posted_at'), '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+                  THEN try_strptime(json_extract_string(js, '$.posted_at'), '%Y-%m-%d %H:%M:%S') END AS posted_at
+      FROM t),
+valid AS (SELECT message_id, attr_id, id, user_id, text, posted_at, publish_time FROM v
+          WHERE kind = 'OBJECT' AND id IS NOT NULL AND posted_at IS NOT NULL)
+"""
+
+PARSE_POST_MESSAGES_SQL = "WITH " + _SQL_VALID_MESSAGES + "SELECT * FROM valid"
+
+DEDUP_POST_MESSAGES_SQL = "WITH " + _SQL_VALID_MESSAGES + """
+SELECT DISTINCT ON (attr_id) * FROM valid ORDER BY attr_id, publish_time, message_id
+"""
