@@ -55,6 +55,9 @@ CASES = [
     ("timeline_markers", sentiment.timeline_markers, sentiment.TIMELINE_MARKERS_SQL),
     ("parse_post_messages", bus.parse_post_messages, bus.PARSE_POST_MESSAGES_SQL),
     ("dedup_post_messages", bus.dedup_post_messages, bus.DEDUP_POST_MESSAGES_SQL),
+    ("extract_listing_titles", titles.extract_listing_titles, titles.EXTRACT_LISTING_TITLES_SQL),
+    ("extract_table_titles", titles.extract_table_titles, titles.EXTRACT_TABLE_TITLES_SQL),
+    ("title_variants", titles.title_variants, titles.TITLE_VARIANTS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
@@ -66,7 +69,7 @@ LARGE_CASES = [
 ]
 
 TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
-          "subtitle_files", "word_vectors", "post_messages")
+          "subtitle_files", "word_vectors", "post_messages", "listing_pages")
 
 
 def _norm(v):
