@@ -58,6 +58,11 @@ CASES = [
     ("extract_listing_titles", titles.extract_listing_titles, titles.EXTRACT_LISTING_TITLES_SQL),
     ("extract_table_titles", titles.extract_table_titles, titles.EXTRACT_TABLE_TITLES_SQL),
     ("title_variants", titles.title_variants, titles.TITLE_VARIANTS_SQL),
+    ("build_title_table", titles.build_title_table, titles.BUILD_TITLE_TABLE_SQL),
+    ("monthly_title_counts", titles.monthly_title_counts, titles.MONTHLY_TITLE_COUNTS_SQL),
+    ("resolve_catalog_ids", titles.resolve_catalog_ids, titles.RESOLVE_CATALOG_IDS_SQL),
+    ("pending_downloads", titles.pending_downloads, titles.PENDING_DOWNLOADS_SQL),
+    ("linked_corpus", titles.linked_corpus, titles.LINKED_CORPUS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
@@ -69,7 +74,7 @@ LARGE_CASES = [
 ]
 
 TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
-          "subtitle_files", "word_vectors", "post_messages", "listing_pages")
+          "subtitle_files", "word_vectors", "post_messages", "listing_pages", "title_catalog")
 
 
 def _norm(v):
