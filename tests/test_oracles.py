@@ -63,6 +63,9 @@ CASES = [
     ("resolve_catalog_ids", titles.resolve_catalog_ids, titles.RESOLVE_CATALOG_IDS_SQL),
     ("pending_downloads", titles.pending_downloads, titles.PENDING_DOWNLOADS_SQL),
     ("linked_corpus", titles.linked_corpus, titles.LINKED_CORPUS_SQL),
+    ("experiment_curves", runs.experiment_curves, runs.EXPERIMENT_CURVES_SQL),
+    ("publish_post_messages", posts.publish_post_messages, posts.PUBLISH_POST_MESSAGES_SQL),
+    ("one_hot_windows", charmodel.one_hot_windows, charmodel.ONE_HOT_WINDOWS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.

@@ -125,3 +125,9 @@ WITH t AS (SELECT id, received_at,
            FROM raw_posts)
 SELECT id, received_at, tags FROM t WHERE len(tags) > 0
 """
+
+PUBLISH_POST_MESSAGES_SQL = f"""
+SELECT id::VARCHAR AS key, coalesce(extended_tweet.full_text, full_text, text) AS text, "user".id AS user_id, id,
+       strftime({_PARSED_CREATED_AT}, '%Y-%m-%d %H:%M:%S') AS posted_at
+FROM raw_posts WHERE lang = 'en'
+"""

@@ -123,3 +123,19 @@ f AS (SELECT experiment, step, epoch, val_loss,
       FROM p)
 SELECT * FROM f WHERE best OR periodic
 """
+
+EXPERIMENT_CURVES_SQL = _EPOCH_LINES + r""",
+lt AS (SELECT experiment, epoch, arg_max({'loss': loss, 'val_loss': val_loss}, step) AS v FROM l GROUP BY 1, 2),
+nm AS (SELECT DISTINCT experiment, split_part(experiment, '_', 1) AS base FROM l),
+dec AS (SELECT experiment, base, string_split(base, '.') AS p FROM nm),
+ok AS (SELECT experiment, p,
+              regexp_matches(base, '^(\d+\.\d+\.\d+)(\.\d+\.\d+\.\d+)*$')
+              AND base = array_to_string(list_transform(range(len(p) // 3), lambda i: p[1] || '.' || p[2] || '.' || p[3]), '.')
+                  AS good
+       FROM dec)
+SELECT lt.experiment, lt.epoch, lt.v.loss AS loss, lt.v.val_loss AS val_loss,
+       CASE WHEN good THEN TRY_CAST(p[1] AS INT) END AS hidden,
+       CASE WHEN good THEN TRY_CAST(p[2] || '.' || p[3] AS DOUBLE) END AS dropout,
+       CASE WHEN good THEN (len(p) // 3)::INT END AS layers
+FROM lt JOIN ok USING (experiment)
+"""
