@@ -66,6 +66,7 @@ CASES = [
     ("experiment_curves", runs.experiment_curves, runs.EXPERIMENT_CURVES_SQL),
     ("publish_post_messages", posts.publish_post_messages, posts.PUBLISH_POST_MESSAGES_SQL),
     ("one_hot_windows", charmodel.one_hot_windows, charmodel.ONE_HOT_WINDOWS_SQL),
+    ("plateau_report", runs.plateau_report, runs.PLATEAU_REPORT_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.

@@ -139,3 +139,29 @@ SELECT lt.experiment, lt.epoch, lt.v.loss AS loss, lt.v.val_loss AS val_loss,
        CASE WHEN good THEN (len(p) // 3)::INT END AS layers
 FROM lt JOIN ok USING (experiment)
 """
+
+PLATEAU_REPORT_SQL = _NORMALIZED.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + """,
+sq AS (SELECT run_file, metric, epoch, value,
+              row_number() OVER (PARTITION BY run_file, metric ORDER BY epoch) AS rn
+       FROM n WHERE metric IN ('val_acc', 'val_loss') AND value IS NOT NULL AND NOT isnan(value)),
+rec AS (
+    SELECT run_file, metric, rn, epoch, value AS best, 0 AS wait, false AS stopped, NULL::VARCHAR AS event
+    FROM sq WHERE rn = 1
+    UNION ALL
+    SELECT q.run_file, q.metric, q.rn, q.epoch,
+           CASE WHEN x.improved THEN q.value ELSE rec.best END,
+           CASE WHEN x.fire AND q.metric = 'val_acc' THEN 0 ELSE x.w END,
+           rec.stopped OR (x.fire AND q.metric = 'val_loss'),
+           CASE WHEN x.fire THEN CASE q.metric WHEN 'val_acc' THEN 'halve' ELSE 'stop' END END
+    FROM rec JOIN sq q ON q.run_file = rec.run_file AND q.metric = rec.metric AND q.rn = rec.rn + 1,
+         LATERAL (SELECT imp AS improved, w, (NOT imp) AND w >= (CASE q.metric WHEN 'val_acc' THEN 3 ELSE 5 END)
+                             AND NOT rec.stopped AS fire
+                  FROM (SELECT (q.metric = 'val_acc' AND q.value > rec.best + 0.005)
+                               OR (q.metric = 'val_loss' AND q.value < rec.best - 0.005) AS imp) i,
+                       LATERAL (SELECT CASE WHEN i.imp THEN 0 ELSE rec.wait + 1 END AS w) ww) x
+),
+ev AS (SELECT run_file, epoch, event FROM rec WHERE event IS NOT NULL),
+st AS (SELECT run_file, min(epoch) AS stop_epoch FROM ev WHERE event = 'stop' GROUP BY run_file)
+SELECT ev.run_file, ev.epoch, ev.event FROM ev LEFT JOIN st USING (run_file)
+WHERE st.stop_epoch IS NULL OR ev.epoch <= st.stop_epoch
+"""
