@@ -77,8 +77,9 @@ def tfidf(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio:
     """(key, term, weight): tf * (ln((1 + N) / (1 + df)) + 1), L2-normalised per document.
 
     The kept-term table is not size-capped, so its join is left to the planner
-    (AQE broadcasts it when small). The per-document norm is a window over the
-    (doc, term) counts, partitioned by document.
+    (AQE broadcasts it when small). The per-document norm is an aggregation
+    (combined map-side) joined back on the document, so a very long document
+    is never gathered into one ordered window.
     """
     kept = df_window(document_frequency(tokens), n_docs, min_df, max_df_ratio).select(
         F.col("token").alias("term"),
@@ -86,8 +87,8 @@ def tfidf(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio:
     )
     tf = tokens.groupBy(key, F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
     raw = tf.join(kept, "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
+    norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
+    return raw.join(norms, key).select(key, "term", (F.col("raw") / F.col("_norm")).alias("weight"))
 
 
 def idf_table(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5) -> DataFrame:

@@ -16,22 +16,39 @@ METRIC_ALIASES = {"acc_train": "acc", "acc_val": "val_acc"}
 
 def epoch_log_lines(logs: DataFrame) -> DataFrame:
     """(experiment, step, epoch, loss, val_loss, time): experiment from the folder name,
-    step = 0-based rank by (epoch, time, loss, val_loss nulls first) within the experiment."""
+    step = 0-based rank by (epoch, time, loss, val_loss nulls first) within the experiment.
+
+    The rank is computed in two levels so no task has to sort a whole experiment:
+    lines per (experiment, epoch) give each epoch's offset (a small table, one row
+    per logged epoch), and rows are numbered inside their (experiment, epoch).
+    """
     exp = F.regexp_extract("log_path", r"training_files/(.*)/loss\.logg\.json", 1)
     staged = logs.select(exp.alias("experiment"), "epoch", "loss", "val_loss", "time")
-    order = Window.partitionBy("experiment").orderBy(
-        F.col("epoch").asc_nulls_first(), F.col("time").asc_nulls_first(),
-        F.col("loss").asc_nulls_first(), F.col("val_loss").asc_nulls_first(),
+    counts = staged.groupBy("experiment", "epoch").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("experiment").orderBy(F.col("epoch").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select("experiment", "epoch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy("experiment", "epoch").orderBy(
+        F.col("time").asc_nulls_first(), F.col("loss").asc_nulls_first(), F.col("val_loss").asc_nulls_first(),
     )
-    return staged.withColumn("step", (F.row_number().over(order) - 1).cast("int")).select(
-        "experiment", "step", "epoch", "loss", "val_loss", "time"
+    numbered = staged.withColumn("_rn", F.row_number().over(inner))
+    joined = numbered.join(offsets, numbered["experiment"].eqNullSafe(offsets["experiment"])
+                           & numbered["epoch"].eqNullSafe(offsets["epoch"]))
+    return joined.select(
+        numbered["experiment"], (F.col("_off") + F.col("_rn") - 1).cast("int").alias("step"),
+        numbered["epoch"], "loss", "val_loss", "time",
     )
 
 
 def epoch_durations(lines: DataFrame) -> DataFrame:
-    """Per experiment: lines, mean and max gap between successive log times in step order."""
-    gap = F.col("time") - F.lag("time").over(Window.partitionBy("experiment").orderBy("step"))
-    return lines.withColumn("gap", gap).groupBy("experiment").agg(
+    """Per experiment: lines, mean and max gap between successive log times in step order.
+
+    Successive lines are paired by an equi-join on (experiment, step + 1), which
+    spreads an experiment over many tasks instead of one ordered window.
+    """
+    prev = lines.select("experiment", (F.col("step") + 1).alias("step"), F.col("time").alias("_prev"))
+    gaps = lines.join(prev, ["experiment", "step"], "left").withColumn("gap", F.col("time") - F.col("_prev"))
+    return gaps.groupBy("experiment").agg(
         F.count(F.lit(1)).alias("lines"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap")
     )
 
@@ -64,10 +81,23 @@ def experiment_curves(lines: DataFrame) -> DataFrame:
 
 
 def checkpoint_epochs(lines: DataFrame, period: int = 5) -> DataFrame:
-    """Lines where weights would be saved: a new lowest val_loss, or every ``period``-th epoch."""
+    """Lines where weights would be saved: a new lowest val_loss, or every ``period``-th epoch.
+
+    The running minimum over earlier lines is split in two levels: the minimum of
+    all earlier epochs (a prefix over the small per-epoch table) and the running
+    minimum inside the line's own epoch.
+    """
     valid = F.when(~F.isnan("val_loss"), F.col("val_loss"))
-    before = Window.partitionBy("experiment").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    staged = lines.withColumn("_v", valid).withColumn("_prev", F.min("_v").over(before))
+    staged = lines.withColumn("_v", valid)
+    per_epoch = staged.groupBy("experiment", "epoch").agg(F.min("_v").alias("_em"))
+    earlier = Window.partitionBy("experiment").orderBy(F.col("epoch").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = per_epoch.select(
+        F.col("experiment").alias("_x"), F.col("epoch").alias("_e"), F.min("_em").over(earlier).alias("_pm"))
+    inside = Window.partitionBy("experiment", "epoch").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_im", F.min("_v").over(inside)).join(
+        prefix, F.col("experiment").eqNullSafe(F.col("_x")) & F.col("epoch").eqNullSafe(F.col("_e"))
+    ).withColumn("_prev", F.least("_pm", "_im"))
     best = F.col("_v").isNotNull() & (F.col("_prev").isNull() | (F.col("_v") < F.col("_prev")))
     periodic = ((F.col("epoch") + 1) % period) == 0
     return staged.select(
@@ -125,7 +155,9 @@ def lr_sweep_curve(histories: DataFrame) -> DataFrame:
     """Sweep runs: (run_file, optimizer, step, lr, loss, is_min), is_min for every tied minimum."""
     sweeps = histories.where(F.col("run_file").startswith("sweep_"))
     parts = F.split(F.regexp_replace("run_file", r"\.json$", ""), "_")
-    low = F.min("loss").over(Window.partitionBy("run_file"))
+    lows = sweeps.groupBy(F.col("run_file").alias("_rf")).agg(F.min("loss").alias("_low"))
+    sweeps = sweeps.join(lows, sweeps["run_file"] == lows["_rf"])
+    low = F.col("_low")
     return sweeps.select(
         "run_file", F.get(parts, 1).alias("optimizer"), F.col("pos").cast("int").alias("step"), "lr", "loss",
         F.coalesce(F.col("loss") == low, F.lit(False)).alias("is_min"),
