@@ -62,3 +62,9 @@ def html_text(fragment: Column) -> Column:
     for entity, char in HTML_ENTITIES:
         t = F.replace(t, F.lit(entity), F.lit(char))
     return strip_unicode(t)
+
+
+def has_keyword_pair(tokens: Column, keywords) -> Column:
+    """True when at least two distinct keywords occur among the tokens."""
+    kw = F.array(*[F.lit(k) for k in dict.fromkeys(keywords)])
+    return F.size(F.array_intersect(tokens, kw)) >= 2

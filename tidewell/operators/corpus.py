@@ -145,3 +145,31 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, lower: bool) -> DataFrame:
     joined = tokens.withColumn("word", F.lower("token")).join(lemmas, "word", "left")
     lemma = F.coalesce(F.col("lemma"), F.col("token"))
     return joined.withColumn("lemma", F.lower(lemma) if lower else lemma).drop("word")
+
+
+def top_terms(tokens: DataFrame, k: int = 20, key: str = "catalog_id") -> DataFrame:
+    """(term, count, rank): the k most common tokens, ties by first appearance (document, position).
+
+    Counts combine map-side; only the k kept terms are ranked in one task.
+    """
+    counts = tokens.groupBy(F.col("token").alias("term")).agg(
+        F.count(F.lit(1)).alias("count"), F.min(F.struct(key, "pos")).alias("_first")
+    )
+    order = [F.col("count").desc(), F.col("_first").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select("term", "count", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+def select_corpus(titles: DataFrame, contains: str | None = None, after_year: int | None = None,
+                  cluster: int | None = None, not_null: str | None = None) -> DataFrame:
+    """Title-table filters: case-sensitive substring, year after, cluster id, non-null column."""
+    out = titles
+    if contains is not None:
+        out = out.where(F.col("title").contains(contains))
+    if after_year is not None:
+        out = out.where(F.year("date") > after_year)
+    if cluster is not None:
+        out = out.where(F.col("cluster") == cluster)
+    if not_null is not None:
+        out = out.where(F.col(not_null).isNotNull())
+    return out

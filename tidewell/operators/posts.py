@@ -58,6 +58,11 @@ def flatten_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+def filter_lang(df: DataFrame, lang: str = "en") -> DataFrame:
+    """Rows in exactly one language (case-sensitive; null languages never match)."""
+    return df.where(F.col("lang") == lang)
+
+
 def to_messages(raw: DataFrame, lang: str = "en") -> DataFrame:
     """Bus messages for one language: key = id as text, value = JSON of text, user_id, id, posted_at.
 

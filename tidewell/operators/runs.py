@@ -22,7 +22,9 @@ def epoch_log_lines(logs: DataFrame) -> DataFrame:
     lines per (experiment, epoch) give each epoch's offset (a small table, one row
     per logged epoch), and rows are numbered inside their (experiment, epoch).
     """
-    exp = F.regexp_extract("log_path", r"training_files/(.*)/loss\.logg\.json", 1)
+    # The folder between 'training_files/' and the log file ('loss.logg.json', or the
+    # part files an appending Spark writer leaves).
+    exp = F.regexp_extract("log_path", r"training_files/(.*)/[^/]*$", 1)
     staged = logs.select(exp.alias("experiment"), "epoch", "loss", "val_loss", "time")
     counts = staged.groupBy("experiment", "epoch").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("experiment").orderBy(F.col("epoch").asc_nulls_first()).rowsBetween(
@@ -53,6 +55,12 @@ def epoch_durations(lines: DataFrame) -> DataFrame:
     )
 
 
+def experiment_key(hidden, dropout, layers: int) -> Column:
+    """Experiment folder name: 'hidden.dropout' repeated once per layer, joined by '.'."""
+    unit = F.concat_ws(".", F.lit(hidden).cast("string"), F.lit(dropout).cast("string"))
+    return F.array_join(F.array_repeat(unit, layers), ".")
+
+
 def decode_experiment(name: Column) -> tuple[Column, Column, Column]:
     """(hidden, dropout, layers) from names like '512.0.7.512.0.7' (H.D repeated L times).
 

@@ -146,3 +146,8 @@ def window_means(df: DataFrame, ts: str = "posted_at", size: str = "10 seconds")
         F.timestamp_seconds(F.floor(F.avg(F.unix_seconds(F.col(ts))))).alias("posted_at"),
         F.count(F.lit(1)).alias("n_posts"),
     ).select(F.col("w.start").alias("window_start"), "posted_at", "sentiment", "n_posts")
+
+
+def preview(df: DataFrame, key: str, n: int = 5, last: bool = False) -> DataFrame:
+    """First (or last) n rows by ``key``; a top-k, not a full sort."""
+    return df.orderBy(F.col(key).desc() if last else F.col(key).asc()).limit(n)
