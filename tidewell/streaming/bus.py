@@ -178,3 +178,14 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
         fs.create(p, True).close()
+
+
+def drop_redeliveries(stream: DataFrame, key: str = "attr_id", ts: str = "publish_time",
+                      horizon: str = "15 minutes") -> DataFrame:
+    """Built-in streaming dedup for consumers that do not care which copy survives.
+
+    ``dropDuplicatesWithinWatermark`` keeps the first copy a micro-batch sees and
+    forgets a key once the watermark passes its horizon, so state stays bounded.
+    The scoring job uses ``dedup_batch`` instead, which keeps the earliest copy.
+    """
+    return stream.withWatermark(ts, horizon).dropDuplicatesWithinWatermark([key])
