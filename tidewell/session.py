@@ -11,14 +11,35 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC time, adaptive execution with skew splitting.
+# Settings every job relies on: UTC time, adaptive execution with skew splitting,
+# and ~128 MB input splits / shuffle partitions so tasks fit executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
 }
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, min_partitions: int = 200,
+                           target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for an input size: ~target_bytes per partition.
+
+    AQE coalesces small partitions afterwards, so erring high is cheap; erring
+    low makes tasks spill. 100 TB at 128 MB gives about 800,000 partitions.
+    """
+    return max(min_partitions, -(-int(input_bytes) // target_bytes))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """Set ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``."""
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
+    return spark
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs assume (UTC session zone, AQE)."""
