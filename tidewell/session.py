@@ -22,17 +22,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
 }
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Input bytes per initial shuffle partition. Shuffled data is usually far smaller than
+# the input after pruning and partial aggregation, so ~1 GB of input per partition
+# leaves reduce tasks around the 128 MB advisory size.
+SHUFFLE_INPUT_BYTES_PER_PARTITION = 1024 * 1024 * 1024
 
 
-def shuffle_partitions_for(input_bytes: int, min_partitions: int = 200,
-                           target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Initial shuffle partition count for an input size: ~target_bytes per partition.
+def shuffle_partitions_for(input_bytes: int, min_partitions: int = 200, max_partitions: int = 100_000,
+                           bytes_per_partition: int = SHUFFLE_INPUT_BYTES_PER_PARTITION) -> int:
+    """Initial shuffle partition count for an input size.
 
-    AQE coalesces small partitions afterwards, so erring high is cheap; erring
-    low makes tasks spill. 100 TB at 128 MB gives about 800,000 partitions.
+    AQE coalesces small partitions and splits skewed ones afterwards, so the
+    count only has to be high enough to avoid spills; the cap keeps the number of
+    shuffle blocks (map tasks x reduce partitions) manageable. 100 TB gives the
+    cap, 100,000 partitions.
     """
-    return max(min_partitions, -(-int(input_bytes) // target_bytes))
+    wanted = -(-int(input_bytes) // bytes_per_partition)
+    return max(min_partitions, min(max_partitions, wanted))
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> SparkSession:
