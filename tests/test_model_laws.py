@@ -57,3 +57,31 @@ def test_latent_samples_are_seeded_and_clipped(spark, sf001):
     b = {r.sample_id: r.features for r in images.sample_latent_images(spark, sf001).collect()}
     assert sorted(a) == list(range(64)) and a == b
     assert all(len(v) == 768 and min(v) >= 0.0 and max(v) <= 1.0 for v in a.values())
+
+
+def _resize_by_hand(row):
+    h, w, c = row.height, row.width, row.channels
+    img = np.frombuffer(bytes(row.pixels), dtype=np.uint8).reshape(h, w, c)
+    out = np.zeros((16, 16, 3))
+    for i in range(16):
+        for j in range(16):
+            for ch in range(3):
+                out[i, j, ch] = img[(i * h) // 16, (j * w) // 16, 0 if c == 1 else ch] / 255.0
+    return out
+
+
+def test_prepared_and_flipped_images_match_brute_force(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        raw = {r.image_id: r for r in spark.read.parquet(f"{data_dir}/images.parquet").collect()}
+        prepared = {r.image_id: r for r in images.prepare_images(spark, data_dir).collect()}
+        flipped = {r.image_id: r.flipped for r in images.flip_images(spark, data_dir).collect()}
+        valid = {k for k, r in raw.items()
+                 if r.channels in (1, 3) and len(bytes(r.pixels)) == r.height * r.width * r.channels}
+        assert set(prepared) == valid
+        for k in valid:
+            want = _resize_by_hand(raw[k])
+            assert np.allclose(np.array(prepared[k].features).reshape(16, 16, 3), want, atol=1e-6)
+            if k in flipped:
+                assert np.allclose(np.array(flipped[k]).reshape(16, 16, 3), want[:, ::-1, :], atol=1e-6)
+        assert set(flipped) == {k for k in valid if raw[k].path.split("/")[0] == "Training"}
