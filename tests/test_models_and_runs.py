@@ -150,3 +150,23 @@ def test_vae_loss_golden(spark):
     assert math.isclose(got, 1.5)
     z = df.select(IM.reparameterize(F.col("mu"), F.col("lv"), F.array(F.lit(1.0), F.lit(2.0)))).first()[0]
     assert z == [2.0, 2.0]
+
+
+def test_heldout_cross_entropy_brute_force(spark):
+    docs = spark.createDataFrame([("a", "abcabcabd" * 4), ("b", "abcabcabx" * 4)], "catalog_id string, text string")
+    windows = CM.char_windows(docs, maxlen=4, step=1).withColumn(
+        "split", F.when(F.col("catalog_id") == "a", F.lit("train")).otherwise(F.lit("test")))
+    model = CM.backoff_model(windows.where("split = 'train'"), 2)
+    got = {r.split: r for r in CM.heldout_cross_entropy(windows, model, "split", 2).collect()}
+    rows = model.collect()
+    table = {(r.order, r.context, r.target): r.prob for r in rows}
+    contexts = {(r.order, r.context) for r in rows}
+    for split in ("train", "test"):
+        losses = []
+        for w in windows.where(F.col("split") == split).collect():
+            ps = [table.get((k, w.sentence[len(w.sentence) - k:] if k else "", w.next_char), 0.0)
+                  for k in range(3) if (k, w.sentence[len(w.sentence) - k:] if k else "") in contexts]
+            losses.append(-math.log(max(sum(ps) / len(ps), 1e-7)))
+        assert got[split].windows == len(losses)
+        assert abs(got[split].cross_entropy - sum(losses) / len(losses)) < 1e-9
+    assert got["test"].cross_entropy > got["train"].cross_entropy
