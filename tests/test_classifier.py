@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidewell.operators.classifier import SentimentModel
+from tidewell.operators.classifier import SentimentModel, evaluate
 from tidewell.operators.vocab import with_split
 from tidewell.plans import classifier
 
@@ -25,3 +25,14 @@ def test_saved_model_scores_match(spark, sf001, tmp_path):
     after = {r.text: r.sentiment for r in SentimentModel.load(spark, str(tmp_path / "m")).score(texts).collect()}
     assert before == after
     assert all(0.0 <= v <= 1.0 for v in before.values() if v is not None)
+
+
+def test_classifier_with_word_vectors_round_trips(spark, sf001, tmp_path):
+    model, scored = classifier.train_model(spark, sf001, use_vectors=True)
+    evaluation = {r.split: r for r in evaluate(scored).collect()}
+    assert set(evaluation) == {"train", "test"}
+    texts = spark.createDataFrame([("god I love this",), ("awful boring mess",)], "text string")
+    before = {r.text: r.sentiment for r in model.score(texts).collect()}
+    model.save(str(tmp_path / "mv"))
+    after = {r.text: r.sentiment for r in SentimentModel.load(spark, str(tmp_path / "mv")).score(texts).collect()}
+    assert before == after

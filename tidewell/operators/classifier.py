@@ -2,9 +2,10 @@
 
 Features: counts of the known word indices in the (last-50, left-padded)
 sequence, as a sparse vector built JVM-side by a ``CountVectorizerModel`` whose
-vocabulary is the index numbers themselves. Model: MLlib logistic regression.
-The vocabulary table and the fitted pipeline are saved together, so serving
-encodes exactly as training did.
+vocabulary is the index numbers themselves; optionally also the mean of the
+pretrained vectors of those words (the embedding matrix). Model: MLlib logistic
+regression. The vocabulary, the embedding matrix (when used) and the fitted
+pipeline are saved together, so serving encodes exactly as training did.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,20 +29,40 @@ def _index_terms(seq_col: str = "seq"):
     return F.transform(F.filter(F.col(seq_col), lambda x: x > 0), lambda x: x.cast("string"))
 
 
+def with_mean_vectors(encoded: DataFrame, matrix: DataFrame, seq_col: str = "seq", out: str = "_emb") -> DataFrame:
+    """Adds the mean embedding of the sequence's known words (zeros when there are none).
+
+    The matrix (one row per index, bounded by the vocabulary cap) travels as a
+    single broadcast array row, so a lookup is an O(1) array index, not a join.
+    """
+    rows = matrix.agg(F.array_sort(F.collect_list(F.struct("idx", "vector"))).alias("_m")).select(
+        F.transform("_m", lambda r: r["vector"]).alias("_m"))
+    dim = F.size(F.get(F.col("_m"), 0))
+    joined = encoded.crossJoin(F.broadcast(rows))
+    vecs = F.transform(F.filter(F.col(seq_col), lambda i: i > 0), lambda i: F.get(F.col("_m"), i))
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    total = F.aggregate(vecs, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+    n = F.greatest(F.size(vecs), F.lit(1))
+    return joined.withColumn(out, array_to_vector(F.transform(total, lambda x: x / n))).drop("_m")
+
+
 @dataclass
 class SentimentModel:
     vocab: DataFrame
     pipeline: PipelineModel
     maxlen: int = MAXLEN
+    matrix: DataFrame | None = None
 
     def encode(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         return encode_sequences(df, self.vocab, self.maxlen, text_col=text_col)
 
     def score_encoded(self, encoded: DataFrame, out: str = "sentiment") -> DataFrame:
         with_terms = encoded.withColumn("_terms", _index_terms())
+        if self.matrix is not None:
+            with_terms = with_mean_vectors(with_terms, self.matrix)
         scored = self.pipeline.transform(with_terms)
         return scored.withColumn(out, vector_to_array("probability")[1]).drop(
-            "_terms", "_features", "rawPrediction", "probability", "prediction"
+            "_terms", "_features", "_counts", "_emb", "rawPrediction", "probability", "prediction"
         )
 
     def score(self, df: DataFrame, text_col: str = "text", out: str = "sentiment") -> DataFrame:
@@ -50,21 +71,34 @@ class SentimentModel:
 
     def save(self, path: str) -> None:
         self.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        if self.matrix is not None:
+            self.matrix.write.mode("overwrite").parquet(f"{path}/embedding_matrix")
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, maxlen: int = MAXLEN) -> "SentimentModel":
-        return cls(spark.read.parquet(f"{path}/vocabulary"), PipelineModel.load(f"{path}/pipeline"), maxlen)
+        from tidewell.sources.tables import stage_exists
+
+        matrix = spark.read.parquet(f"{path}/embedding_matrix") if stage_exists(spark, f"{path}/embedding_matrix") else None
+        return cls(spark.read.parquet(f"{path}/vocabulary"), PipelineModel.load(f"{path}/pipeline"), maxlen, matrix)
 
 
-def fit_classifier(encoded_train: DataFrame, vocab_size: int, reg: float = 0.01, max_iter: int = 100) -> PipelineModel:
-    """Fit counts-of-indices -> logistic regression on rows with ``seq`` and ``label``."""
+def fit_classifier(encoded_train: DataFrame, vocab_size: int, reg: float = 0.01, max_iter: int = 100,
+                   matrix: DataFrame | None = None) -> PipelineModel:
+    """Fit counts-of-indices (plus mean word vectors when ``matrix`` is given) -> logistic
+    regression on rows with ``seq`` and ``label``."""
+    counts_col = "_counts" if matrix is not None else "_features"
     vectorizer = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(1, vocab_size + 1)], inputCol="_terms", outputCol="_features"
+        [str(i) for i in range(1, vocab_size + 1)], inputCol="_terms", outputCol=counts_col
     )
+    stages = [vectorizer]
+    train = encoded_train.withColumn("_terms", _index_terms())
+    if matrix is not None:
+        train = with_mean_vectors(train, matrix)
+        stages.append(VectorAssembler(inputCols=["_counts", "_emb"], outputCol="_features"))
     lr = LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg, maxIter=max_iter,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[vectorizer, lr]).fit(encoded_train.withColumn("_terms", _index_terms()))
+    return Pipeline(stages=stages + [lr]).fit(train)
 
 
 def evaluate(scored: DataFrame, group_col: str = "split", prob: str = "sentiment", label: str = "label") -> DataFrame:

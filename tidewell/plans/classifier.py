@@ -67,24 +67,32 @@ def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return WV.embedding_matrix(fit_post_vocabulary(spark, data_dir), WV.word_vectors(_parsed_vectors(spark, data_dir)))
 
 
-def train_model(spark: SparkSession, data_dir: str) -> tuple[SentimentModel, DataFrame]:
-    """Fit vocabulary and classifier on the train split; returns the model and scored train/test rows."""
+def train_model(spark: SparkSession, data_dir: str, use_vectors: bool = False) -> tuple[SentimentModel, DataFrame]:
+    """Fit vocabulary and classifier on the train split; returns the model and scored train/test rows.
+
+    With ``use_vectors`` the features also hold the mean pretrained word vector
+    (from the word-vector table through the embedding matrix).
+    """
     rows = V.with_split(read_labeled_posts(spark, data_dir), SPLIT_SEED).where(F.col("split") != "unused")
     vocab = V.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
     vocab = vocab.select("word", "idx").checkpoint(eager=True)
+    matrix = None
+    if use_vectors:
+        vectors = WV.word_vectors(_parsed_vectors(spark, data_dir))
+        matrix = WV.embedding_matrix(vocab, vectors).select("idx", "vector").checkpoint(eager=True)
     encoded = V.encode_sequences(rows, vocab).checkpoint(eager=True)
-    pipeline = fit_classifier(encoded.where(F.col("split") == "train"), VOCAB_SIZE - 1)
-    model = SentimentModel(vocab, pipeline)
+    pipeline = fit_classifier(encoded.where(F.col("split") == "train"), VOCAB_SIZE - 1, matrix=matrix)
+    model = SentimentModel(vocab, pipeline, matrix=matrix)
     return model, model.score_encoded(encoded)
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, use_vectors: bool = False) -> DataFrame:
     """Offline training job: split, fit word index and classifier, evaluate, save and verify reload.
 
     Writes the model with its vocabulary and the evaluation rows under the
     checkpoint root; raises if the reloaded model scores differ from the fitted one.
     """
-    model, scored = train_model(spark, data_dir)
+    model, scored = train_model(spark, data_dir, use_vectors)
     base = work_dir(spark, "sentiment_model")
     model.save(f"{base}/model")
     reloaded = SentimentModel.load(spark, f"{base}/model")
