@@ -20,7 +20,7 @@ def test_char_vocab_and_one_hot(spark):
     docs = spark.createDataFrame([("a", "Ba😀b" * 20)], "catalog_id string, text string")
     vocab = {r.ch: r.idx for r in CM.char_vocabulary(docs).collect()}
     assert vocab == {"a": 0, "b": 1, "😀": 2}
-    oh = CM.one_hot_indices(CM.char_windows(docs, maxlen=4, step=3), CM.char_vocabulary(docs)).orderBy("pos").first()
+    oh = CM.one_hot_indices(docs, CM.char_vocabulary(docs), maxlen=4, step=3).orderBy("pos").first()
     assert oh.x == [1, 0, 2, 1] and oh.y == 1
 
 
