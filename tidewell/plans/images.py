@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,10 @@ def augment_images(spark: SparkSession, data_dir: str, epoch: int = 0) -> DataFr
     return IM.augment_features(train, epoch)
 
 
-def _codec(spark: SparkSession, data_dir: str, k: int = CODE_SIZE):
-    prepared = _prepared(spark, data_dir).checkpoint(eager=True)
+def _codec(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, prepared: DataFrame | None = None):
+    """Prepared features (checkpointed once) and a codec fitted on the training images."""
+    if prepared is None:
+        prepared = _prepared(spark, data_dir).checkpoint(eager=True)
     codec = IM.LinearCodec.fit(prepared.where(F.col("split") == "Training"), k)
     return prepared, codec
 
@@ -78,10 +82,10 @@ def sample_latent_images(spark: SparkSession, data_dir: str, n: int = 64) -> Dat
     return IM.latent_samples(spark, codec, n)
 
 
-def _latents(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0) -> tuple:
-    prepared, codec = _codec(spark, data_dir, k)
+def _latents(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0, fitted=None) -> tuple:
+    prepared, codec = fitted or _codec(spark, data_dir, k)
     codes = codec.encode(prepared).join(prepared.select("image_id", "split", "features"), "image_id")
-    logvar = F.array(*[F.lit(float(2.0 * __import__("math").log(max(s, 1e-12)))) for s in codec.code_std])
+    logvar = F.array(*[F.lit(float(2.0 * math.log(max(s, 1e-12)))) for s in codec.code_std])
     eps = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: hashed_normal("eps", F.lit(epoch), F.col("image_id"), i))
     training = F.col("split") == "Training"
@@ -96,8 +100,8 @@ def reparameterize_latents(spark: SparkSession, data_dir: str, epoch: int = 0) -
     return lat.select("image_id", "split", F.col("code").alias("mu"), "logvar", "z")
 
 
-def _losses(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0) -> DataFrame:
-    lat, codec = _latents(spark, data_dir, k, epoch)
+def _losses(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0, fitted=None) -> DataFrame:
+    lat, codec = _latents(spark, data_dir, k, epoch, fitted)
     decoded = codec.decode_codes(lat.select("image_id", "split", F.col("features").alias("x"), "code", "logvar", "z")
                                  .withColumnRenamed("code", "mu"), code_col="z", clip=False)
     return decoded.select(
@@ -112,11 +116,17 @@ def vae_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_loss(spark: SparkSession, data_dir: str, ranks=(8, 16, 32), epochs: int = 2) -> DataFrame:
-    """Per run (codec rank), split and epoch: summed per-image losses over the number of examples."""
+    """Per run (codec rank), split and epoch: summed per-image losses over the number of examples.
+
+    Features are prepared once and each rank's codec is fitted once; epochs differ
+    by their hashed noise draws.
+    """
+    prepared = _prepared(spark, data_dir).checkpoint(eager=True)
     out = None
     for k in ranks:
+        fitted = _codec(spark, data_dir, k, prepared)
         for e in range(epochs):
-            part = _losses(spark, data_dir, k, e).groupBy("split").agg(
+            part = _losses(spark, data_dir, k, e, fitted).groupBy("split").agg(
                 (F.sum("loss") / F.count(F.lit(1))).alias("loss"), F.count(F.lit(1)).alias("examples")
             ).select(F.lit(f"rank{k}").alias("run"), "split", F.lit(e).alias("epoch"), "loss", "examples")
             out = part if out is None else out.unionByName(part)
