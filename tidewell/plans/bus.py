@@ -36,17 +36,19 @@ def dedup_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/messages").select(*MESSAGE_COLUMNS)
 
 
-def score_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_post_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The live scoring job end to end.
 
-    Trains and saves the classifier, loads it once, streams the bus through
-    decode / quarantine / dedup / score into the date-partitioned scored table,
-    then feeds the window-means table from the scored rows.
+    Loads the saved classifier at ``model_path`` (training and saving one from the
+    labelled file when no path is given) once, streams the bus through decode /
+    quarantine / dedup / score into the date-partitioned scored table, then feeds
+    the window-means table from the scored rows.
     """
     base = work_dir(spark, "live_scoring")
-    model, _ = train_model(spark, data_dir)
-    model.save(f"{base}/model")
-    loaded = SentimentModel.load(spark, f"{base}/model")
+    if model_path is None:
+        model_path = f"{base}/model"
+        train_model(spark, data_dir)[0].save(model_path)
+    loaded = SentimentModel.load(spark, model_path)
     bus.run_scoring_stream(spark, table_path(data_dir, "post_messages"), loaded, f"{base}/scored",
                            f"{base}/ids", f"{base}/quarantine", f"{base}/checkpoints/scoring")
     bus.run_window_stream(spark, f"{base}/scored", f"{base}/windows", f"{base}/checkpoints/windows")

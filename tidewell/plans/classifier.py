@@ -113,9 +113,10 @@ def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.groupBy("id").agg(F.min("text").alias("text"))
 
 
-def score_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores each distinct English post with the classifier trained on the labelled file."""
-    model, _ = train_model(spark, data_dir)
+def score_posts_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Scores each distinct English post with the saved classifier at ``model_path``, or with one
+    trained on the labelled file when no path is given."""
+    model = SentimentModel.load(spark, model_path) if model_path else train_model(spark, data_dir)[0]
     scored = model.score(english_posts(spark, data_dir))
     label, score = label_score(F.col("sentiment"))
     return scored.select("id", "sentiment", label.alias("label"), score.alias("score"))
