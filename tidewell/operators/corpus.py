@@ -39,11 +39,21 @@ def document_tokens(docs: DataFrame, key: str = "catalog_id", text_col: str = "t
     return exploded.select(key, (F.col("pos") + 1).cast("int").alias("pos"), "token")
 
 
+def term_counts(tokens: DataFrame, key: str = "catalog_id") -> DataFrame:
+    """(key, term, tf): occurrences of each term in each document (combined map-side)."""
+    return tokens.groupBy(key, F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+
+
 def document_frequency(tokens: DataFrame, key: str = "catalog_id", term: str = "token") -> DataFrame:
     """(term, df): documents containing each term (distinct (doc, term) first, combined map-side)."""
     return tokens.select(key, term).distinct().groupBy(term).agg(F.count(F.lit(1)).alias("df"))
 
 
+def frequency_from_counts(tf: DataFrame) -> DataFrame:
+    """(token, df) from (doc, term, tf) rows: every row is one (doc, term) pair."""
+    return tf.groupBy(F.col("term").alias("token")).agg(F.count(F.lit(1)).alias("df"))
+
+
 def df_window(df_table: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5) -> DataFrame:
     """Terms with min_df <= df <= max_df_ratio * N; ``n_docs`` is a one-row (n) table."""
     return df_table.crossJoin(F.broadcast(n_docs)).where(
@@ -66,26 +76,37 @@ def prune_dictionary(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max
 
 def bag_of_words(tokens: DataFrame, dictionary: DataFrame, key: str = "catalog_id") -> DataFrame:
     """(key, term, count) for dictionary terms; the dictionary is capped in size, so broadcast."""
-    d = F.broadcast(dictionary.select(F.col("term").alias("token")))
-    return tokens.join(d, "token").groupBy(key, F.col("token").alias("term")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    d = F.broadcast(dictionary.select("term"))
+    return term_counts(tokens, key).join(d, "term").select(key, "term", F.col("tf").alias("count"))
+
+
+def bag_of_words_pruned(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5,
+                        keep_n: int = 1500, key: str = "catalog_id") -> DataFrame:
+    """Bag of words over the pruned dictionary with the tokens read once: per-(doc, term)
+    counts feed both the document frequencies and the result (the shuffle is reused)."""
+    tf = term_counts(tokens, key)
+    window = df_window(frequency_from_counts(tf), n_docs, min_df, max_df_ratio)
+    order = [F.col("df").desc(), F.col("token").asc()]
+    kept = window.orderBy(*order).limit(keep_n).select(F.col("token").alias("term"))
+    return tf.join(F.broadcast(kept), "term").select(key, "term", F.col("tf").alias("count"))
 
 
 def tfidf(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5,
           key: str = "catalog_id") -> DataFrame:
     """(key, term, weight): tf * (ln((1 + N) / (1 + df)) + 1), L2-normalised per document.
 
+    Term counts per (doc, term) feed both the document frequencies and the
+    weights, so the tokens are read once (the shuffle is reused).
     The kept-term table is not size-capped, so its join is left to the planner
     (AQE broadcasts it when small). The per-document norm is an aggregation
     (combined map-side) joined back on the document, so a very long document
     is never gathered into one ordered window.
     """
-    kept = df_window(document_frequency(tokens), n_docs, min_df, max_df_ratio).select(
+    tf = term_counts(tokens, key)
+    kept = df_window(frequency_from_counts(tf), n_docs, min_df, max_df_ratio).select(
         F.col("token").alias("term"),
         (F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
     )
-    tf = tokens.groupBy(key, F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
     raw = tf.join(kept, "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
     return raw.join(norms, key).select(key, "term", (F.col("raw") / F.col("_norm")).alias("weight"))

@@ -45,8 +45,7 @@ def prune_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary-term counts per document."""
     docs = _docs(spark, data_dir)
-    tokens = C.document_tokens(docs)
-    return C.bag_of_words(tokens, C.prune_dictionary(tokens, _n_docs(docs)))
+    return C.bag_of_words_pruned(C.document_tokens(docs), _n_docs(docs))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
