@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.classifier import SentimentModel
 from tidewell.operators.messages import (
-    MESSAGE_COLUMNS, decode_messages, earliest_per_post, rejected_messages, valid_messages,
+    MESSAGE_COLUMNS, decode_messages, earliest_per_post, valid_messages,
 )
 from tidewell.operators.timeline import window_means
 from tidewell.plans.classifier import train_model
@@ -17,10 +17,21 @@ from tidewell.streaming import bus
 
 
 def parse_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed message rows; undecodable payloads go to a quarantine folder with a reason."""
+    """Typed message rows; undecodable payloads go to a quarantine folder with a reason.
+
+    Payloads are decoded once: the decoded table is written partitioned by
+    status, so ``status=rejected`` is the quarantine (message_id, payload,
+    reason) and ``status=valid`` is the result, read back with its lineage cut.
+    """
+    base = work_dir(spark, "parsed_messages")
     decoded = decode_messages(read_table(spark, data_dir, "post_messages"))
-    rejected_messages(decoded).write.mode("overwrite").parquet(work_dir(spark, "message_quarantine"))
-    return valid_messages(decoded)
+    rejected = F.col("reason").isNotNull()
+    staged = decoded.select(
+        *MESSAGE_COLUMNS, F.when(rejected, F.col("payload")).alias("payload"), "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
+    )
+    staged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/decoded")
+    return spark.read.parquet(f"{base}/decoded").where(F.col("status") == "valid").select(*MESSAGE_COLUMNS)
 
 
 def dedup_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
