@@ -170,3 +170,15 @@ def test_heldout_cross_entropy_brute_force(spark):
         assert got[split].windows == len(losses)
         assert abs(got[split].cross_entropy - sum(losses) / len(losses)) < 1e-9
     assert got["test"].cross_entropy > got["train"].cross_entropy
+
+
+def test_augmentation_without_warp_is_the_resized_image(spark):
+    imgs = _images(spark).where("valid")
+    aug = IM.augment_features(imgs, epoch=3, shear=0.0, zoom=(1.0, 1.0))
+    base = {r.image_id: np.array(r.features).reshape(16, 16, 3) for r in IM.resize_features(imgs).collect()}
+    for r in aug.collect():
+        got = np.array(r.augmented).reshape(16, 16, 3)
+        want = base[r.image_id][:, ::-1, :] if r.flipped else base[r.image_id]
+        assert np.allclose(got, want, atol=1e-6)
+    again = {r.image_id: r.augmented for r in IM.augment_features(imgs, epoch=3).collect()}
+    assert again == {r.image_id: r.augmented for r in IM.augment_features(imgs, epoch=3).collect()}

@@ -1,9 +1,9 @@
 """Image tables: validation, resizing to model input, augmentation, batching, a linear codec.
 
-Pixels arrive as 8-bit channel-last bytes. Index arithmetic over the flattened
-pixels (``transform`` over a ``sequence``) does resizing, channel expansion,
-flipping and affine augmentation JVM-side; the only Python is NumPy inside
-``mapInPandas`` for the codec's matrix products.
+Pixels arrive as 8-bit channel-last bytes. Decoding, resizing, channel
+expansion, flipping and affine augmentation run as NumPy over Arrow batches
+(pandas UDFs); random draws, batching, validation and the codec's fit are Spark
+columns and MLlib; matrix products of the codec use ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -45,31 +45,6 @@ def class_balance(images: DataFrame) -> DataFrame:
     )
 
 
-def _grid_from_pixels(images: DataFrame, grid_pos, side: int = SIDE) -> Column:
-    """Flattened side x side x 3 values (bytes / 255) where output (i, j) samples the resized
-    grid at ``grid_pos(i, j) -> (gi, gj)``; the resized grid takes source row
-    floor(gi*h/side) and column floor(gj*w/side); one channel is repeated to three.
-
-    Every output value is computed straight from the pixel bytes, so composed
-    steps (resize then flip or warp) never re-evaluate an intermediate array.
-    """
-    h, w, c = F.col("height"), F.col("width"), F.col("channels")
-
-    def value(k: Column) -> Column:
-        i = F.floor(k / (side * CHANNELS))
-        j = F.floor(k / CHANNELS) % side
-        ch = k % CHANNELS
-        gi, gj = grid_pos(i, j)
-        si = F.floor(gi * h / side)
-        sj = F.floor(gj * w / side)
-        sc = F.when(c == 1, F.lit(0)).otherwise(ch)
-        p = (si * w + sj) * c + sc
-        byte = F.conv(F.substring(F.col("_hex"), (p * 2 + 1).cast("int"), 2), 16, 10).cast("int")
-        return (byte / F.lit(255.0)).cast("float")
-
-    return F.transform(F.sequence(F.lit(0), F.lit(side * side * CHANNELS - 1)), value)
-
-
 def _resize_udf(side: int, flip: bool):
     """A pandas UDF doing a NumPy nearest-neighbour resize of each Arrow batch.
 
@@ -118,31 +93,54 @@ def flipped_features(images: DataFrame, side: int = SIDE, out: str = "flipped")
     return images.withColumn(out, udf("pixels", "height", "width", "channels"))
 
 
+def _augment_udf(side: int):
+    """A pandas UDF applying each image's inverse affine warp to its resized grid (NumPy)."""
+    from pyspark.sql.functions import pandas_udf
+
+    channels_out = CHANNELS
+    cen = (side - 1) / 2.0
+
+    def warp_batch(pixels, heights, widths, channels, shears, zxs, zys, flips):
+        out = []
+        ii, jj = np.meshgrid(np.arange(side), np.arange(side), indexing="ij")
+        for buf, h, w, c, sh, zx, zy, fl in zip(pixels, heights, widths, channels, shears, zxs, zys, flips):
+            img = np.frombuffer(buf, dtype=np.uint8).reshape(int(h), int(w), int(c))
+            grid = img[(np.arange(side) * int(h)) // side][:, (np.arange(side) * int(w)) // side]
+            if int(c) == 1:
+                grid = np.repeat(grid, channels_out, axis=2)
+            cols = (side - 1 - jj) if fl else jj
+            y = (ii - cen) / zy
+            x = (cols - cen) / zx + sh * y
+            gi = np.clip(np.floor(y + cen + 0.5), 0, side - 1).astype(int)
+            gj = np.clip(np.floor(x + cen + 0.5), 0, side - 1).astype(int)
+            out.append((grid[gi, gj].reshape(-1) / np.float32(255.0)).astype(np.float32))
+        return out
+
+    @pandas_udf(T.ArrayType(T.FloatType()))
+    def warp(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, sh: pd.Series, zx: pd.Series,
+             zy: pd.Series, fl: pd.Series) -> pd.Series:
+        return pd.Series(warp_batch(pixels, h, w, c, sh, zx, zy, fl))
+
+    return warp
+
+
 def augment_features(images: DataFrame, epoch: int = 0, seed: str = "augment", shear: float = 0.2,
                      zoom=(0.8, 1.2), side: int = SIDE) -> DataFrame:
     """Random shear, zoom and horizontal flip of the resized image, drawn per (image, epoch)
-    from hashed uniforms.
+    from hashed uniforms (so a rerun or a lost task redraws the same values).
 
     Inverse affine mapping about the image centre with nearest-neighbour sampling;
-    coordinates outside the image clamp to the edge.
+    coordinates outside the image clamp to the edge. The draws are Spark columns;
+    the resampling is NumPy over Arrow batches.
     """
     key = F.col("image_id")
-    d = (images.withColumn("_hex", F.hex("pixels"))
+    d = (images
          .withColumn("shear", (md5_unit(seed, epoch, key, "shear") * 2 - 1) * shear)
          .withColumn("zoom_x", F.lit(zoom[0]) + md5_unit(seed, epoch, key, "zx") * (zoom[1] - zoom[0]))
          .withColumn("zoom_y", F.lit(zoom[0]) + md5_unit(seed, epoch, key, "zy") * (zoom[1] - zoom[0]))
          .withColumn("flipped", md5_unit(seed, epoch, key, "flip") < 0.5))
-    cen = (side - 1) / 2.0
-
-    def warp(i, j):
-        jj = F.when(F.col("flipped"), side - 1 - j).otherwise(j)
-        y = (i - cen) / F.col("zoom_y")
-        x = (jj - cen) / F.col("zoom_x") + F.col("shear") * y
-        gi = F.least(F.greatest(F.round(y + cen), F.lit(0)), F.lit(side - 1))
-        gj = F.least(F.greatest(F.round(x + cen), F.lit(0)), F.lit(side - 1))
-        return gi, gj
-
-    out = d.withColumn("augmented", _grid_from_pixels(d, warp, side))
+    warp = _augment_udf(side)
+    out = d.withColumn("augmented", warp("pixels", "height", "width", "channels", "shear", "zoom_x", "zoom_y", "flipped"))
     return out.select("image_id", F.lit(epoch).alias("epoch"), "shear", "zoom_x", "zoom_y", "flipped", "augmented")
 
 
