@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.classifier import SentimentModel
 from tidewell.operators.messages import (
     MESSAGE_COLUMNS, decode_messages, earliest_per_post, valid_messages,
 )
-from tidewell.operators.timeline import window_means
+from tidewell.operators.timeline import replay_late_windows
 from tidewell.plans.classifier import train_model
 from tidewell.session import work_dir
 from tidewell.sources.tables import read_table, table_path
@@ -97,22 +97,7 @@ def late_post_windows(spark: SparkSession, data_dir: str, batch_seconds: int = 6
     )
     rows = arrivals.join(score_by_id, arrivals["id"] == score_by_id["_sid"], "left").drop("_sid")
     rows = rows.withColumn("batch", F.floor(F.unix_micros("arrival") / F.lit(batch_seconds * 1_000_000)))
-    per_batch = rows.groupBy("batch").agg(F.max("posted_at").alias("_max"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch", (F.max("_max").over(w) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark")
-    )
-    flagged = rows.join(marks, "batch").withColumn("w", F.window("posted_at", size))
-    flagged = flagged.withColumn(
-        "late", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))
-    )
-    kept = window_means(flagged.where(~F.col("late")), "posted_at", size)
-    dropped = flagged.where("late").groupBy(F.col("w.start").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("late_dropped")
-    )
-    return kept.join(dropped, "window_start", "left").withColumn(
-        "late_dropped", F.coalesce("late_dropped", F.lit(0).cast("bigint"))
-    )
+    return replay_late_windows(rows, "batch", delay_seconds, size)
 
 
 # SQL statement of what the window-means job returns (DuckDB dialect), used in tests.
