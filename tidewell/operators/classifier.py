@@ -32,13 +32,13 @@ def _index_terms(seq_col: str = "seq"):
 def with_mean_vectors(encoded: DataFrame, matrix: DataFrame, seq_col: str = "seq", out: str = "_emb") -> DataFrame:
     """Adds the mean embedding of the sequence's known words (zeros when there are none).
 
-    The matrix (one row per index, bounded by the vocabulary cap) travels as a
-    single broadcast array row, so a lookup is an O(1) array index, not a join.
+    The matrix (one row per index, bounded by the vocabulary cap) is a scalar
+    subquery array computed once, so a lookup is an O(1) array index, not a join.
     """
-    rows = matrix.agg(F.array_sort(F.collect_list(F.struct("idx", "vector"))).alias("_m")).select(
-        F.transform("_m", lambda r: r["vector"]).alias("_m"))
+    rows = matrix.agg(F.transform(F.array_sort(F.collect_list(F.struct("idx", "vector"))),
+                                  lambda r: r["vector"])).scalar()
+    joined = encoded.withColumn("_m", rows)
     dim = F.size(F.get(F.col("_m"), 0))
-    joined = encoded.crossJoin(F.broadcast(rows))
     vecs = F.transform(F.filter(F.col(seq_col), lambda i: i > 0), lambda i: F.get(F.col("_m"), i))
     zeros = F.array_repeat(F.lit(0.0), dim)
     total = F.aggregate(vecs, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))

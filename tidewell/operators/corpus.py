@@ -55,10 +55,12 @@ def frequency_from_counts(tf: DataFrame) -> DataFrame:
 
 
 def df_window(df_table: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5) -> DataFrame:
-    """Terms with min_df <= df <= max_df_ratio * N; ``n_docs`` is a one-row (n) table."""
-    return df_table.crossJoin(F.broadcast(n_docs)).where(
-        (F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio) * F.col("n"))
-    )
+    """Terms with min_df <= df <= max_df_ratio * N, with N as column ``n``.
+
+    ``n_docs`` is a one-row (n) table, used as a scalar subquery (a value, not a join).
+    """
+    n = n_docs.select("n").scalar()
+    return df_table.withColumn("n", n).where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_ratio) * n))
 
 
 def prune_dictionary(tokens: DataFrame, n_docs: DataFrame, min_df: int = 30, max_df_ratio: float = 0.5,

@@ -141,15 +141,11 @@ def top_posters(raw: DataFrame, k: int = 20) -> DataFrame:
     per_user = per_post.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.max("screen_name").alias("screen_name")
     )
-    total = with_user.select("id").distinct().agg(F.count(F.lit(1)).alias("_total"))
+    total = with_user.select("id").distinct().agg(F.count(F.lit(1))).scalar()
     order = [F.col("posts").desc(), F.col("user_id").asc()]
     top = per_user.orderBy(*order).limit(k)
-    ranked = top.crossJoin(F.broadcast(total)).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*order)).cast("int")
-    )
-    return ranked.select(
-        "rank", "user_id", "screen_name", "posts", (F.col("posts") / F.col("_total")).alias("share")
-    )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "user_id", "screen_name", "posts", (F.col("posts") / total).alias("share"))
 
 
 def posts_by_country(raw: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ def table_stats(df: DataFrame, col: str = "sentiment") -> DataFrame:
 def standardize(df: DataFrame, col: str = "sentiment", out: str = "z") -> DataFrame:
     """z = (x - mean) / sample deviation over the whole table; null when the deviation is 0/null.
 
-    The statistics are a one-row aggregate joined to every row; Spark broadcasts
-    that single row (a nested-loop join against one row, no shuffle of the input).
+    The statistics are a scalar subquery: one partial-then-final aggregate over the
+    table, computed once (the second reference reuses it) and shipped to every
+    task as a value; no join, no shuffle of the rows.
     """
-    stats = table_stats(df, col)
-    z = F.when(F.col("_sd") != 0, (F.col(col) - F.col("_mean")) / F.col("_sd"))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, z).drop("_mean", "_sd")
+    stats = df.agg(F.struct(F.avg(col).alias("m"), F.stddev_samp(col).alias("sd")).alias("s")).scalar()
+    z = F.when(stats["sd"] != 0, (F.col(col) - stats["m"]) / stats["sd"])
+    return df.withColumn(out, z)
 
 
 def sentiment_zscores(scored: DataFrame) -> DataFrame:
@@ -129,10 +130,8 @@ def user_sentiment_summary(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         (F.sum("_sum") / F.sum("_rows")).alias("mean_sentiment"),
     )
-    total = rows.select("id").distinct().agg(F.count(F.lit(1)).alias("_total"))
-    return per_user.crossJoin(F.broadcast(total)).select(
-        "user_id", "posts", "mean_sentiment", (F.col("posts") / F.col("_total")).alias("share")
-    )
+    total = rows.select("id").distinct().agg(F.count(F.lit(1))).scalar()
+    return per_user.select("user_id", "posts", "mean_sentiment", (F.col("posts") / total).alias("share"))
 
 
 def window_means(df: DataFrame, ts: str = "posted_at", size: str = "10 seconds") -> DataFrame:
