@@ -36,3 +36,14 @@ def test_classifier_with_word_vectors_round_trips(spark, sf001, tmp_path):
     model.save(str(tmp_path / "mv"))
     after = {r.text: r.sentiment for r in SentimentModel.load(spark, str(tmp_path / "mv")).score(texts).collect()}
     assert before == after
+
+
+def test_confusion_matches_evaluation(spark, sf001):
+    conf = classifier.classifier_confusion(spark, sf001).collect()
+    evaluation = {r.split: r for r in classifier.train_sentiment_classifier(spark, sf001).collect()}
+    for split in ("train", "test"):
+        rows = [r for r in conf if r.split == split]
+        total = sum(r.rows for r in rows)
+        hits = sum(r.rows for r in rows if r.label == r.predicted)
+        assert total == evaluation[split].n_rows
+        assert abs(hits / total - evaluation[split].accuracy) < 1e-12

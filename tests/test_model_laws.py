@@ -85,3 +85,10 @@ def test_prepared_and_flipped_images_match_brute_force(spark, data_root):
             if k in flipped:
                 assert np.allclose(np.array(flipped[k]).reshape(16, 16, 3), want[:, ::-1, :], atol=1e-6)
         assert set(flipped) == {k for k in valid if raw[k].path.split("/")[0] == "Training"}
+
+
+def test_crosstab_counts_every_clustered_document(spark, data_root):
+    sf = f"{data_root}/sf0.1"
+    cross = corpus.cluster_topic_crosstab(spark, sf).collect()
+    assert sum(r.documents for r in cross) == corpus.cluster_documents(spark, sf).count()
+    assert all(0 <= r.top_topic < 6 and 0 <= r.cluster < 7 for r in cross)

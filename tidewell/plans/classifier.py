@@ -191,3 +191,10 @@ SELECT ix.idx, coalesce(vec.vector, list_transform(range(50), lambda i: 0.0::FLO
        vec.vector IS NOT NULL AND ix.idx > 0 AS found
 FROM ix LEFT JOIN vocab ON vocab.idx = ix.idx LEFT JOIN vec ON vec.word = vocab.word
 """
+
+
+def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split (train, test): rows by true label and predicted label (probability > 0.5)."""
+    _, scored = train_model(spark, data_dir)
+    predicted = (F.col("sentiment") > 0.5).cast("int")
+    return scored.groupBy("split", F.col("label"), predicted.alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))

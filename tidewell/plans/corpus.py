@@ -264,3 +264,15 @@ CONCAT_CLUSTER_CORPUS_SQL = "WITH " + _CLEAN_DOCS + """,
 c AS (SELECT catalog_id, text, (('0x' || substr(md5(catalog_id), 1, 8))::UBIGINT % 7)::INT AS cluster FROM clean)
 SELECT cluster, string_agg(lower(text), ' ' ORDER BY catalog_id) AS text FROM c GROUP BY cluster
 """
+
+
+def cluster_topic_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per (K-means cluster, LDA top topic): whether the two groupings agree.
+
+    Both models are fitted on the same TF-IDF vectors; a cluster whose documents
+    share one top topic is a grouping both methods find.
+    """
+    clusters = cluster_documents(spark, data_dir).select("catalog_id", "cluster")
+    topics = lda_topics_tfidf(spark, data_dir).select("catalog_id", "top_topic")
+    return clusters.join(topics, "catalog_id").groupBy("cluster", "top_topic").agg(
+        F.count(F.lit(1)).alias("documents"))
