@@ -69,3 +69,39 @@ def test_helpers(spark):
     toks = spark.createDataFrame([("d1", 1, "b"), ("d1", 2, "a"), ("d2", 1, "a"), ("d2", 2, "b"), ("d2", 3, "c")],
                                  "catalog_id string, pos int, token string")
     assert [(r.term, r["count"], r.rank) for r in C.top_terms(toks, 2).orderBy("rank").collect()] == [("b", 2, 1), ("a", 2, 2)]
+
+
+def test_small_operators(spark):
+    import datetime as dt
+
+    from tidewell.operators.timeline import preview
+    from tidewell.session import shuffle_partitions_for
+
+    df = spark.createDataFrame([(i, f"t{i}") for i in range(10)], "k int, v string")
+    assert [r.k for r in preview(df, "k", 3).collect()] == [0, 1, 2]
+    assert [r.k for r in preview(df, "k", 2, last=True).collect()] == [9, 8]
+    titles = spark.createDataFrame(
+        [("A Snow Day", dt.date(2012, 1, 1), 1, "x"), ("snowfall", dt.date(2015, 1, 1), 2, None),
+         ("Snow Queen", dt.date(2008, 1, 1), 1, "y")], "title string, date date, cluster int, subtitles_text string")
+    got = C.select_corpus(titles, contains="Snow", after_year=2009, cluster=1, not_null="subtitles_text").collect()
+    assert [r.title for r in got] == ["A Snow Day"]
+    assert shuffle_partitions_for(10) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
+    assert shuffle_partitions_for(500 * 1024 ** 3) == 500
+
+
+def test_builtin_redelivery_filter_keeps_one_copy(spark, tmp_path):
+    import datetime as dt
+
+    from tidewell.sources.posts import POST_MESSAGE_SCHEMA, read_post_stream
+    from tidewell.streaming.bus import drop_redeliveries
+
+    t0 = dt.datetime(2026, 4, 13, 3, 0, 0)
+    # Made-up messages for the test: id 1 redelivered two minutes later.
+    rows = [("m1", "1", b"{}", t0), ("m2", "2", b"{}", t0), ("m3", "1", b"{}", t0 + dt.timedelta(minutes=2))]
+    spark.createDataFrame(rows, POST_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / "a"))
+    stream = drop_redeliveries(read_post_stream(spark, str(tmp_path / "in" / "*"), schema=POST_MESSAGE_SCHEMA))
+    q = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.attr_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["1", "2"]

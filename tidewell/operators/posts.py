@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.timefmt import format_time, parse_post_time
+from tidewell.functions.timefmt import format_time, parse_post_time, time_bucket
 
 
 def resolve_text(raw: DataFrame) -> Column:
@@ -68,7 +68,7 @@ def to_messages(raw: DataFrame, lang: str = "en") -> DataFrame:
 
     Nulls are written as JSON null (``ignoreNullFields`` off), so every message has all four fields.
     """
-    fields = raw.where(F.col("lang") == lang).select(
+    fields = filter_lang(raw, lang).select(
         F.col("id").cast("string").alias("key"),
         resolve_text(raw).alias("text"),
         F.col("user.id").alias("user_id"),
@@ -124,7 +124,7 @@ def hashtag_frequency(raw: DataFrame) -> DataFrame:
 def hourly_volume(raw: DataFrame) -> DataFrame:
     """Distinct posts and deliveries per UTC hour and language (null language is a group)."""
     timed = raw.select(
-        "id", "lang", F.date_trunc("hour", parse_post_time(F.col("created_at"))).alias("hour")
+        "id", "lang", time_bucket(parse_post_time(F.col("created_at")), "hour").alias("hour")
     ).where(F.col("hour").isNotNull())
     per_id = timed.groupBy("hour", "lang", "id").agg(F.count(F.lit(1)).alias("_n"))
     return per_id.groupBy("hour", "lang").agg(

@@ -9,12 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.timefmt import hour_ranges_predicate
-
-
-def table_stats(df: DataFrame, col: str = "sentiment") -> DataFrame:
-    """One row: mean and sample deviation of ``col`` over every row."""
-    return df.agg(F.avg(col).alias("_mean"), F.stddev_samp(col).alias("_sd"))
+from tidewell.functions.timefmt import hour_ranges_predicate, time_bucket
 
 
 def standardize(df: DataFrame, col: str = "sentiment", out: str = "z") -> DataFrame:
@@ -58,7 +53,7 @@ def sentiment_timeline(scored: DataFrame, hours, grain: str = "minute", window_r
     z = standardize(scored.select("id", "text", "sentiment", "posted_at"))
     picked = z.where(hour_ranges_predicate(F.col("posted_at"), hours))
     distinct_rows = picked.select(
-        "text", "id", "sentiment", "z", F.date_trunc(grain, "posted_at").alias("minute")
+        "text", "id", "sentiment", "z", time_bucket(F.col("posted_at"), grain).alias("minute")
     ).distinct()
     per_minute = distinct_rows.groupBy("minute").agg(
         F.round(F.avg("z"), 4).alias("avg_sentiment"),
@@ -86,7 +81,7 @@ def hourly_sentiment(scored: DataFrame) -> DataFrame:
     COUNT(DISTINCT) expansion and a hot id is combined map-side.
     """
     distinct_rows = scored.select("id", "text", "user_id", "sentiment", "posted_at").distinct()
-    per_id = distinct_rows.groupBy(F.date_trunc("hour", "posted_at").alias("hour"), "id").agg(
+    per_id = distinct_rows.groupBy(time_bucket(F.col("posted_at"), "hour").alias("hour"), "id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("sentiment").alias("_sum")
     )
     return per_id.groupBy("hour").agg(

@@ -9,7 +9,7 @@ from tidewell.functions.text import clean_post
 from tidewell.operators import vocab as V
 from tidewell.operators import wordvec as WV
 from tidewell.operators.classifier import SentimentModel, evaluate, fit_classifier
-from tidewell.operators.posts import resolve_text
+from tidewell.operators.posts import dedupe_posts_by_id, filter_lang, resolve_text
 from tidewell.operators.timeline import label_score
 from tidewell.session import work_dir
 from tidewell.sources.labeled import by_position, labeled_posts
@@ -109,8 +109,8 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, use_vectors:
 def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """English deliveries reduced to one row per post id with the resolved text."""
     raw = read_table(spark, data_dir, "raw_posts")
-    en = raw.where(F.col("lang") == "en").select("id", resolve_text(raw).alias("text"))
-    return en.groupBy("id").agg(F.min("text").alias("text"))
+    en = filter_lang(raw, "en").select("id", resolve_text(raw).alias("text"))
+    return dedupe_posts_by_id(en, ["text"])
 
 
 def score_posts_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
