@@ -105,3 +105,11 @@ def test_builtin_redelivery_filter_keeps_one_copy(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.attr_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["1", "2"]
+
+
+def test_command_line_runner_writes_the_job_result(spark, sf001, tmp_path):
+    from tidewell.__main__ import find_job, main
+
+    assert find_job("hourly_sentiment").__name__ == "hourly_sentiment"
+    assert main(["hourly_sentiment", sf001, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == find_job("hourly_sentiment")(spark, sf001).count()
