@@ -111,11 +111,10 @@ def track(raw: DataFrame, tracked) -> DataFrame:
 def hashtag_frequency(raw: DataFrame) -> DataFrame:
     """Per lower-cased tag: distinct posts carrying it and the earliest post time among them."""
     tagged = raw.select(
-        "id",
-        parse_post_time(F.col("created_at")).alias("created"),
-        F.explode(F.array_distinct(lower_tags(raw))).alias("tag"),
+        "id", "created_at", F.explode(F.array_distinct(lower_tags(raw))).alias("tag"),
     ).where(F.col("tag").isNotNull())
-    per_post = tagged.groupBy("tag", "id").agg(F.min("created").alias("created"))
+    # Times are parsed after the explode, only for rows that carry a tag.
+    per_post = tagged.groupBy("tag", "id").agg(F.min(parse_post_time(F.col("created_at"))).alias("created"))
     return per_post.groupBy("tag").agg(
         F.count(F.lit(1)).alias("posts"), F.min("created").alias("first_seen")
     )
