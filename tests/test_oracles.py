@@ -67,6 +67,7 @@ CASES = [
     ("publish_post_messages", posts.publish_post_messages, posts.PUBLISH_POST_MESSAGES_SQL),
     ("one_hot_windows", charmodel.one_hot_windows, charmodel.ONE_HOT_WINDOWS_SQL),
     ("plateau_report", runs.plateau_report, runs.PLATEAU_REPORT_SQL),
+    ("late_post_windows", bus.late_post_windows, bus.LATE_POST_WINDOWS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.

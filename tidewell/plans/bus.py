@@ -130,3 +130,22 @@ PARSE_POST_MESSAGES_SQL = "WITH " + _SQL_VALID_MESSAGES + "SELECT * FROM valid"
 DEDUP_POST_MESSAGES_SQL = "WITH " + _SQL_VALID_MESSAGES + """
 SELECT DISTINCT ON (attr_id) * FROM valid ORDER BY attr_id, publish_time, message_id
 """
+
+LATE_POST_WINDOWS_SQL = "WITH " + _SQL_VALID_MESSAGES + """,
+dd AS (SELECT DISTINCT ON (attr_id) * FROM valid ORDER BY attr_id, publish_time, message_id),
+sc AS (SELECT id AS sid, avg(sentiment) AS sentiment FROM scored_posts GROUP BY id),
+rw AS (SELECT dd.posted_at, dd.publish_time, sc.sentiment,
+              floor(epoch_us(dd.publish_time) / 60000000) AS batch
+       FROM dd LEFT JOIN sc ON sc.sid = dd.id::VARCHAR),
+pb AS (SELECT batch, max(posted_at) AS mx FROM rw GROUP BY batch),
+wm AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wmark FROM pb),
+fl AS (SELECT rw.*, to_timestamp(floor(epoch(rw.posted_at) / 10) * 10) AS window_start,
+              coalesce(to_timestamp(floor(epoch(rw.posted_at) / 10) * 10 + 10) <= wm.wmark, false) AS late
+       FROM rw JOIN wm USING (batch)),
+kept AS (SELECT window_start, to_timestamp(floor(avg(floor(epoch(posted_at))))) AS posted_at,
+                avg(sentiment) AS sentiment, count(*) AS n_posts
+         FROM fl WHERE NOT late GROUP BY window_start),
+dr AS (SELECT window_start, count(*) AS late_dropped FROM fl WHERE late GROUP BY window_start)
+SELECT kept.window_start, kept.posted_at, kept.sentiment, kept.n_posts, coalesce(dr.late_dropped, 0) AS late_dropped
+FROM kept LEFT JOIN dr USING (window_start)
+"""
