@@ -176,3 +176,20 @@ def test_watermarked_stream_drops_what_the_replay_drops(spark, tmp_path):
     # Every window the stream has closed matches the replay (the last ones stay open).
     assert streamed and all(replay[w][:2] == v for w, v in streamed.items())
     assert streamed[T0] == (replay[T0][0], replay[T0][1])
+
+
+def test_window_stream_restart_emits_each_window_once(spark, tmp_path):
+    schema = "id string, text string, user_id string, sentiment double, posted_at timestamp"
+    first = [(str(i), "t", "u", i / 40.0, T0 + dt.timedelta(seconds=2 * i)) for i in range(20)]
+    second = [(str(i), "t", "u", i / 40.0, T0 + dt.timedelta(seconds=2 * i)) for i in range(20, 40)]
+    src, out, ck = tmp_path / "scored", str(tmp_path / "w"), str(tmp_path / "ck")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "a"))
+    bus.run_window_stream(spark, str(src), out, ck)
+    # The job stops; new rows land; the restarted job resumes from its checkpoint.
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(src / "b"))
+    bus.run_window_stream(spark, str(src), out, ck)
+    emitted = [r.window_start for r in spark.read.parquet(out).collect()]
+    assert len(emitted) == len(set(emitted)) and emitted
+    everything = spark.createDataFrame(first + second, schema)
+    final = sorted(tuple(r) for r in bus.drain_windows(spark, everything, out).collect())
+    assert final == sorted(tuple(r) for r in tl.window_means(everything).collect())
