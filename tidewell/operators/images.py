@@ -178,6 +178,8 @@ class LinearCodec:
 
     @classmethod
     def fit(cls, train: DataFrame, k: int = 32) -> "LinearCodec":
+        if train.isEmpty():
+            raise ValueError("no training images to fit the codec on")
         vec = train.select(array_to_vector("features").alias("v"))
         centred = StandardScaler(withMean=True, withStd=False, inputCol="v", outputCol="c").fit(vec)
         mean = centred.mean.toArray()

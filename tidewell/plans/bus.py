@@ -31,7 +31,9 @@ def parse_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/decoded")
-    return spark.read.parquet(f"{base}/decoded").where(F.col("status") == "valid").select(*MESSAGE_COLUMNS)
+    schema = staged.schema  # explicit, so an input with no rows (no files written) still reads back
+    return spark.read.schema(schema).parquet(f"{base}/decoded").where(F.col("status") == "valid").select(
+        *MESSAGE_COLUMNS)
 
 
 def dedup_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def dedup_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "dedup_stream")
     bus.run_dedup_stream(spark, table_path(data_dir, "post_messages"), f"{base}/messages",
                          f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/messages").select(*MESSAGE_COLUMNS)
+    schema = dedup_messages_batch(spark, data_dir).schema
+    return spark.read.schema(schema).parquet(f"{base}/messages").select(*MESSAGE_COLUMNS)
 
 
 def score_post_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -74,6 +74,8 @@ def train_model(spark: SparkSession, data_dir: str, use_vectors: bool = False) -
     (from the word-vector table through the embedding matrix).
     """
     rows = V.with_split(read_labeled_posts(spark, data_dir), SPLIT_SEED).where(F.col("split") != "unused")
+    if rows.where(F.col("split") == "train").isEmpty():
+        raise ValueError("no labelled rows fall in the training split; nothing to fit")
     vocab = V.fit_vocabulary(rows.where(F.col("split") == "train"), VOCAB_SIZE)
     vocab = vocab.select("word", "idx").checkpoint(eager=True)
     matrix = None

@@ -106,6 +106,8 @@ def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_topics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-topic LDA on raw counts of unpruned tokens, two passes."""
     arrays = TP.token_arrays(_docs(spark, data_dir))
+    if arrays.where(F.size("tokens") > 0).isEmpty():
+        return spark.createDataFrame([], _MIXTURE_SCHEMA)
     _, vectors = TP.count_vectors(arrays)
     data = TP.nonempty(vectors).checkpoint(eager=True)
     model = TP.fit_lda(data, k=6, max_iter=2, seed=0)
