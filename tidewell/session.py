@@ -7,6 +7,7 @@ on shared storage (HDFS, S3, ...) so a lost executor or a restarted driver finds
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,9 +49,14 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs assume (UTC session zone, AQE)."""
+    """Apply the settings the jobs assume, but leave what the cluster has set itself.
+
+    The UTC session zone is needed for right results and is always set.
+    """
+    given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if key == "spark.sql.session.timeZone" or not given.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 
@@ -71,6 +77,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> SparkSession:
+    """In local mode, where one machine does everything, give a session without a work folder its own.
+
+    On a cluster nothing is set: the folder must be shared, and only the cluster knows one.
+    """
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    if local and not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewell-"))
+    return spark
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/tidewell/{name}/{uuid.uuid4().hex}"
