@@ -70,7 +70,7 @@ class WordIndex:
         return [w[0] if isinstance(w, tuple) else " " + w for w in self._ids]
 
 
-def slices(batches, max_chars: int = 24_000_000):
+def slices(batches, max_chars: int = 8_000_000):
     """Group the (doc_id, text) rows of Arrow batches into lists of about ``max_chars`` characters."""
     ids, rows, size = [], [], 0
     for batch in batches:

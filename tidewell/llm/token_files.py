@@ -140,7 +140,7 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
         bits = bits_for(tokenizer.get_vocab_size())
         shard = TaskContext.get().partitionId()
         path, writer = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.ids", None
-        for doc_ids, rows in slices(batches, 8_000_000):
+        for doc_ids, rows in slices(batches):
             if writer is None:
                 system, inner = filesystem(path)
                 system.create_dir(inner.rpartition("/")[0], recursive=True)
