@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe, exact_dedup, mixing, quality_rules, token_files
+from tidewell.llm import bpe, exact_dedup, mixing, quality_model, quality_rules, secret_scan, token_files
 from tidewell.session import work_dir
 from tidewell.sources.tables import read_table
 
@@ -63,3 +63,24 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, data_dir, "documents"), rotating_weights, share=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from ``labels.quality`` outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.classify(read_table(spark, data_dir, "documents"), labels)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def scan_documents(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document. ``ledger`` continues an earlier scan's ledger; by default a new one starts."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"), ledger or work_dir(spark, "ledger"))
+    base = F.filter("findings", lambda x: x["place"] < len(secret_scan.BASE_RULES))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [F.size(F.filter("findings", lambda x, kind=rule.kind: x["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
+              for rule in secret_scan.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"), "blob")
