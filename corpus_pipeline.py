@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe, exact_dedup, mixing, quality_rules
+from tidewell.llm import bpe, exact_dedup, jaccard_join, mixing, quality_rules
 from tidewell.llm.common import stage
 from tidewell.llm.jobs import RANK_FILE, rotating_weights, tokenizer_file
 from tidewell.sources.tables import read_table
@@ -31,6 +31,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return keep(docs, exact_dedup.exact_groups(docs).where("kept")).dropDuplicates(["doc_id"])
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document, the one of smallest doc_id, of each group of similar documents."""
+    return keep(docs, jaccard_join.similar_groups(docs).where("doc_id = component_id"))
+
+
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated as often as the source mix takes them."""
     copies = mixing.mix(docs, rotating_weights).select(F.col("doc_id").alias("of"), "copies").where("copies > 0").distinct()
@@ -46,6 +51,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 STAGES = [
     ("quality rules", apply_quality_rules),
     ("exact dedup", drop_exact_copies),
+    ("near copies", drop_near_copies),
     ("source mix", mix_to_targets),
     ("token ids", encode_tokens),
 ]

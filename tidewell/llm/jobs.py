@@ -12,7 +12,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe, exact_dedup, mixing, quality_model, quality_rules, secret_scan, token_files
+from tidewell.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    token_files,
+)
 from tidewell.session import work_dir
 from tidewell.sources.tables import read_table
 
@@ -44,6 +53,11 @@ def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
 
 
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree by 75% or more."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), n=5, percent=75)
+
+
 def write_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token files and describe each document from the files."""
     definition = tokenizer_file(TOKENIZER_FILE, tokenizer_dir).decode()
