@@ -4,8 +4,8 @@ Two sets that are similar enough share an element among the first few of each, i
 fixed order of all elements. Rare elements come first here, by a sketch of how often each
 occurs, so passages that many documents share rarely bring documents together.
 
-Documents with the same prefix elements and size form one group, and groups that share a
-prefix element form a family: no link leaves a family. Families are then expanded and
+Documents with the same prefix elements and size form one group. Groups whose prefixes have
+enough in common form a family: no link leaves a family. Families are then expanded and
 their members' whole sets compared, first with a few pivots, which settles near-copies
 in one pass however many there are, then what is still apart with the rest, in blocks.
 """
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tidewell.llm.common import stage, texts
 from tidewell.llm.components import components
 
-SLOTS = 1 << 22
+SLOTS = 1 << 24
+FEW = 16
 BLOCK = 512
 PIVOTS = 16
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -68,34 +69,39 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
-    """For each of SLOTS hash slots, the magnitude (log2) of how often its shingles occur in all documents.
+    """For each of SLOTS hash slots, how often its shingles occur in all documents, on a scale of 256 steps.
 
-    The result has a fixed size. Partial sketches are added up in two levels, so no
-    task reads more than a share of them.
+    The scale is exact below 64 and logarithmic above. The result has a fixed size.
+    Partial sketches are added up in two levels, so no task reads more than a share.
     """
     parts = 64
 
     def count(batches):
         counts = np.zeros(SLOTS, np.uint32)
         for batch in batches:
-            found = [_slots(shingles(text.as_py(), n)) for text in batch.column(1)]
-            counts += np.bincount(np.concatenate(found), minlength=SLOTS).astype(np.uint32) if found else 0
+            for at in range(0, len(batch), 1000):
+                found = [_slots(shingles(text.as_py(), n)) for text in batch.column(1)[at:at + 1000]]
+                slots, times = np.unique(np.concatenate(found), return_counts=True)
+                counts[slots] += times.astype(np.uint32)
         for part, values in enumerate(counts.reshape(parts, -1)):
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [zlib.compress(values.tobytes(), 1)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(zlib.decompress(x), np.uint32).astype(np.uint64) for x in rows["counts"])
+        total = np.zeros(SLOTS // parts, np.uint64)
+        for x in rows["counts"]:
+            total += np.frombuffer(zlib.decompress(x), np.uint32)
         total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [zlib.compress(total.tobytes(), 1)]})
 
     schema = "part long, counts binary"
     partial = texts(docs).mapInArrow(count, schema).withColumn("salt", F.spark_partition_id() % 256)
     once = partial.groupBy("part", "salt").applyInPandas(add, schema)
-    rows = once.groupBy("part").applyInPandas(add, schema).collect()  # SLOTS numbers in all
-    counts = np.zeros((parts, SLOTS // parts), np.uint32)
-    for row in rows:
-        counts[row["part"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
-    return np.log2(counts.ravel() + 1.0).astype(np.uint8)
+    classes = np.zeros((parts, SLOTS // parts), np.uint8)
+    for row in once.groupBy("part").applyInPandas(add, schema).toLocalIterator():  # SLOTS numbers in all
+        counts = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
+        steps = np.where(counts < 64, counts, 64 + 7 * np.log2(np.maximum(counts, 64) / 64))
+        classes[row["part"]] = np.minimum(steps, 255).astype(np.uint8)
+    return classes.ravel()
 
 
 def prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -188,14 +194,38 @@ def compare(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("family", "x", "y").applyInPandas(run, "a long, b long")
 
 
-def family_members(found: DataFrame) -> DataFrame:
+def candidates(found: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups that connect every two groups with similar documents.
+
+    An element that at most FEW groups have in their prefix lists its pairs. Two sets
+    share at most the elements common to their prefixes and what follows one of them, so a
+    pair with too few common elements goes. Each group with a more frequent element is
+    linked to one group that has it; how many such elements two groups share is not
+    known, so the pair filter counts as many as possible.
+    """
+    spark = found.sparkSession
+    elements = found.where("prefix is not null").select("doc_id", "size", F.explode("prefix").alias("element"))
+    shared = stage(spark, elements.groupBy("element").agg(F.count("*").alias("times"), F.min("doc_id").alias("hub"))
+                   .where("times > 1").withColumnRenamed("element", "of"), "shared")
+    alike = stage(spark, elements.join(shared, F.col("element") == F.col("of")).drop("of"), "alike")
+    often = alike.where(F.col("times") > FEW)
+    counts = often.groupBy(F.col("doc_id").alias("d")).agg(F.count("*").alias("often"))
+    rare = alike.where(F.col("times") <= FEW).join(counts, F.col("doc_id") == F.col("d"), "left").select(
+        "element", "doc_id", "size", F.coalesce("often", F.lit(0)).alias("often"))
+    rare = stage(spark, rare, "rare")
+    a, b = (rare.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "often")]) for side in "ab")
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = a.join(b, "element").where(F.col("doc_id_a") > F.col("doc_id_b")).where(100 * small >= percent * large)
+    needed = F.ceil(percent * (small + large) / (100 + percent)) - F.ceil(percent * large / 100) + 1
+    pairs = pairs.groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "often_a", "often_b").agg(F.count("*").alias("common"))
+    pairs = pairs.where(F.col("common") + F.least("often_a", "often_b") >= needed)
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).union(often.select("doc_id", "hub"))
+
+
+def family_members(found: DataFrame, percent: int) -> DataFrame:
     """(doc_id, family, members, whole, size) of one document per distinct set, for families of two sets or more."""
     spark = found.sparkSession
-    elements = found.where("prefix is not null").select("doc_id", F.explode("prefix").alias("element"))
-    shared = stage(spark, elements.groupBy("element").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                   .where("hub < last").select(F.col("element").alias("of"), "hub"), "shared")
-    together = elements.join(shared, F.col("element") == F.col("of")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    families = components(together)
+    families = components(candidates(found, percent))
     groups = found.where("prefix is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
     sets = found.where("size > 0").groupBy("whole", "size", "key").agg(F.min("doc_id").alias("doc_id"))
     members = stage(spark, sets.join(groups, "key").join(families, "node").select(
@@ -260,7 +290,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     found = stage(spark, prefixes(docs, n, percent), "prefixes")
-    joined = components(links(docs, family_members(found), n, percent))
+    joined = components(links(docs, family_members(found, percent), n, percent))
     # equal sets are similar: all their documents follow the first one
     sets = found.where("size > 0").groupBy("whole", "size").agg(F.min("doc_id").alias("holder"))
     sets = sets.join(joined, F.col("holder") == F.col("node"), "left").select(

@@ -120,9 +120,33 @@ class ShardReader:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
+    """The tokenizer and the number of text bytes that each id stands for."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    vocab = tokenizer.get_vocab(with_added_tokens=False)  # spelt with one character for each byte
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    lengths[list(vocab.values())] = [len(token) for token in vocab]
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return tokenizer, lengths
+
+
+def encode_words(words: list[str], tokenizer, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after another, and the number of ids of each.
+
+    Words with a leading space are encoded joined, many in a call; as ids stand for whole
+    bytes, the byte lengths tell where each word ends. Other words are encoded one by one.
+    """
+    joins = np.array([w[:1] == " " and w[1:2] != " " for w in words], bool)
+    # a new text begins at every 2000th word and wherever the next word cannot follow
+    begins = np.flatnonzero(~joins | (np.arange(len(words)) % 2000 == 0)).tolist()
+    joined = ["".join(words[a:b]) for a, b in zip(begins, [*begins[1:], len(words)], strict=True)]
+    found = [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch(joined, add_special_tokens=False)]
+    ids = np.concatenate(found) if found else np.empty(0, np.uint32)
+    ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in words])
+    at = np.searchsorted(np.cumsum(lengths[ids]), ends, "right")
+    return ids, np.diff(at, prepend=0)
 
 
 def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | None = 0,
@@ -136,11 +160,11 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
     attempt and only the manifest makes a file count, so retried tasks do no harm.
     """
     def run(batches):
-        tokenizer = _tokenizer(definition)
+        tokenizer, token_bytes = _tokenizer(definition)
         bits = bits_for(tokenizer.get_vocab_size())
         shard = TaskContext.get().partitionId()
         path, writer = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.ids", None
-        for doc_ids, rows in slices(batches):
+        for doc_ids, rows in slices(batches, 20_000_000):
             if writer is None:
                 system, inner = filesystem(path)
                 system.create_dir(inner.rpartition("/")[0], recursive=True)
@@ -148,13 +172,10 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
             words = WordIndex()
             numbered = [words.add(text) for text in rows]
             rows.clear()
-            ids, lengths, distinct = [], [], words.words()
-            for at in range(0, len(distinct), 20_000):
-                found = [x.ids for x in tokenizer.encode_batch(distinct[at:at + 20_000], add_special_tokens=False)]
-                lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-                ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(lengths[-1].sum())))
-            lengths = np.concatenate([*lengths, [0 if end_id is None else 1]])
-            flat = np.concatenate([*ids, [end_id or 0]]).astype(np.uint32)
+            distinct = words.words()
+            ids, lengths = encode_words(distinct, tokenizer, token_bytes)
+            lengths = np.append(lengths, 0 if end_id is None else 1)
+            flat = np.append(ids, np.uint32(end_id or 0))
             starts = np.cumsum(lengths) - lengths
             for at in range(0, len(numbered), 500):
                 some = [np.append(w, len(distinct)) for w in numbered[at:at + 500]]
