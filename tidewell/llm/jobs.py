@@ -19,6 +19,7 @@ from tidewell.llm import (
     mixing,
     quality_model,
     quality_rules,
+    repeated_spans,
     secret_scan,
     token_files,
 )
@@ -98,3 +99,11 @@ def scan_documents(spark: SparkSession, data_dir: str, ledger: str | None = None
               for rule in secret_scan.BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"), "blob")
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

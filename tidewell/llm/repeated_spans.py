@@ -10,16 +10,14 @@ first rounds sort sampled positions only:
     length with the smallest hash. Windows with the same anchor form a run. Anchors
     whose rank is unique drop out with all their windows, which is most of the text.
 2.  Runs are ranked by all they cover. Equal runs repeat as a whole.
-3.  One run of each remaining kind lists its single windows, which are ranked by the
-    pair (rank of the first half, rank of the second half).
+3.  Of the other runs around a repeated anchor, one of each kind lists its single windows,
+    which are ranked by the pair (rank of the first half, rank of the second half).
 
 Ranks are 64-bit hashes of content, so they agree across tasks without a global count.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,12 +64,12 @@ def doubled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return _mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def runs(ranks: Ranks, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, last window, anchor rank) of each run of windows with the same anchor."""
-    part = length // 4
+def runs(ranks: Ranks, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, last window, anchor rank, whether the anchor recurs in the run) of each run."""
+    part = max(1, length // 4)
     count = ranks.size - length + 1
     if count <= 0:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     own = ranks.of(np.arange(ranks.size - part + 1), part)
     # smallest rank within each window, by doubling the width of the minimum
     width, reach, least = length - part + 1, 1, own
@@ -79,9 +77,17 @@ def runs(ranks: Ranks, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     if reach < width:
-        least = np.minimum(least[:len(own) - width + 1], least[width - reach:])
-    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    return starts, np.append(starts[1:], count) - 1, least[starts]
+        least = np.minimum(least[:count], least[width - reach:])
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    last, anchor = np.append(first[1:], count) - 1, least[first]
+    # places of all anchors, by rank and position: does a run hold a second one?
+    known, number = np.unique(anchor, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    places = np.flatnonzero(known[at] == own)
+    span = ranks.size + 1
+    keys = np.append(np.sort(at[places] * span + places), [np.iinfo(np.int64).max] * 2)
+    second = keys[np.searchsorted(keys, number * span + first) + 1]
+    return first, last, anchor, second <= number * span + last + width - 1
 
 
 def _as_long(x: np.ndarray) -> pa.Array:
@@ -89,17 +95,100 @@ def _as_long(x: np.ndarray) -> pa.Array:
 
 
 def anchored(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, last, anchor, run) of all runs; ``run`` ranks everything the run covers."""
+    """(doc_id, first, last, anchor, recurs, run) of all runs; ``run`` ranks everything the run covers."""
     def run(batches):
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ranks = Ranks(text.as_py().encode("utf-8", "replace"))
-                first, last, anchor = runs(ranks, length)
-                if len(first):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), doc_id)), pa.array(first.astype(np.int32)),
-                         pa.array(last.astype(np.int32)), _as_long(anchor), _as_long(ranks.of(first, last - first + length))],
-                        ["doc_id", "first", "last", "anchor", "run"])
+            for at in range(0, len(batch), 500):
+                found, ids = [], []
+                for doc_id, text in zip(batch.column(0)[at:at + 500].to_pylist(), batch.column(1)[at:at + 500], strict=True):
+                    ranks = Ranks(text.as_py().encode("utf-8", "replace"))
+                    first, last, anchor, recurs = runs(ranks, length)
+                    found.append((first, last, anchor, recurs, ranks.of(first, last - first + length)))
+                    ids.append(np.full(len(first), doc_id))
+                first, last, anchor, recurs, covered = map(np.concatenate, zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(first, pa.int64()), pa.array(last, pa.int64()),
+                     _as_long(anchor), pa.array(recurs), _as_long(covered)],
+                    ["doc_id", "first", "last", "anchor", "recurs", "run"])
 
     return texts(docs).where("doc_id is not null").mapInArrow(
-        run, "doc_id long, first int, last int, anchor long, run long")
+        run, "doc_id long, first long, last long, anchor long, recurs boolean, run long")
+
+
+def single_windows(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """(doc_id, at, rank, alone) of every window of the runs in ``kinds`` (doc_id, first, last, alone)."""
+    half = length // 2
+
+    def run(batches):
+        for batch in batches:
+            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                ranks = Ranks(text.as_py().encode("utf-8", "replace"))
+                wanted = wanted.as_py()
+                first = np.array([w["first"] for w in wanted])
+                counts = np.array([w["last"] for w in wanted]) - first + 1
+                at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+                rank = doubled(ranks.of(at, half), ranks.of(at + half, length - half))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), doc_id)), pa.array(at), _as_long(rank),
+                     pa.array(np.repeat([w["alone"] for w in wanted], counts))], ["doc_id", "at", "rank", "alone"])
+
+    lists = kinds.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("first", "last", "alone")).alias("wanted"))
+    read = texts(docs).join(lists, F.col("doc_id") == F.col("of")).select("doc_id", "text", "wanted")
+    return read.mapInArrow(run, "doc_id long, at long, rank long, alone boolean")
+
+
+def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, first, last): ranges of positions at which a string of ``length`` bytes starts that occurs elsewhere too."""
+    spark = docs.sparkSession
+    found = stage(spark, anchored(docs, length), "runs")
+    repeated = stage(spark, found.groupBy("anchor").agg(
+        (F.count("*") + F.count_if("recurs")).alias("times"), F.min("run").alias("low"), F.max("run").alias("high"))
+        .where("times > 1").select(F.col("anchor").alias("of"), ((F.col("low") == F.col("high")) & (F.col("times") > 1)).alias("same")),
+        "anchors")
+    alive = stage(spark, found.join(repeated, F.col("anchor") == F.col("of")).select(
+        "doc_id", "first", "last", "anchor", "run", "same"), "runs")
+    kinds = stage(spark, alive.groupBy("anchor", "run", "same").agg(
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "kinds")
+    listed = kinds.where("not same or times = 1").select("one.*", (F.col("times") == 1).alias("alone"))
+    windows = stage(spark, single_windows(docs, listed, length), "windows")
+    again = windows.groupBy(F.col("rank").alias("of")).agg(F.count("*").alias("times")).where("times > 1")
+    single = windows.where("alone").join(again, F.col("rank") == F.col("of")).select(
+        "doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    whole = kinds.where("times > 1").select(F.col("anchor").alias("a"), F.col("run").alias("r"))
+    return alive.join(whole, (F.col("anchor") == F.col("a")) & (F.col("run") == F.col("r"))).select(
+        "doc_id", "first", "last").union(single)
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """One row per document: (doc_id, n_bytes, spans, kept), texts as UTF-8 bytes.
+
+    Every byte goes that lies in a string of ``length`` bytes which also starts anywhere
+    else, in the same document or another; overlapping occurrences count. ``spans`` lists
+    the removed (start, end), ``kept`` holds the remaining bytes. Null texts are empty. Rows
+    without a doc_id are left out; an empty table gives an empty result.
+    """
+    def run(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                sizes, spans, kept = [], [], []
+                for text, wanted in zip(batch.column(1)[at:at + 500], batch.column(2)[at:at + 500], strict=True):
+                    data = text.as_py().encode("utf-8", "replace")
+                    edges = np.zeros(len(data) + 1, np.int64)
+                    for w in wanted.as_py() or ():
+                        edges[w["first"]] += 1
+                        edges[w["last"] + length] -= 1
+                    gone = np.cumsum(edges[:-1]) > 0
+                    bounds = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False]))))
+                    sizes.append(len(data))
+                    spans.append([{"start": a, "end": b} for a, b in bounds.reshape(-1, 2).tolist()])
+                    kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
+                kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[at:at + 500], pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+                    ["doc_id", "n_bytes", "spans", "kept"])
+
+    lists = repeated_windows(docs, length).groupBy(F.col("doc_id").alias("of")).agg(
+        F.collect_list(F.struct("first", "last")).alias("wanted"))
+    read = texts(docs).where("doc_id is not null").join(lists, F.col("doc_id") == F.col("of"), "left")
+    return read.select("doc_id", "text", "wanted").mapInArrow(
+        run, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
