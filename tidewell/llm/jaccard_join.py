@@ -37,8 +37,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str, n: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's n-word shingles, A-Z lower-cased.
+def ordered_shingles(text: str, n: int) -> np.ndarray:
+    """64-bit hashes of a text's n-word shingles in text order, A-Z lower-cased.
 
     Words are separated by ASCII white space. A text of fewer words is one shingle, one
     without words has none.
@@ -55,7 +55,12 @@ def shingles(text: str, n: int) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total = _mixed(total * _MULTIPLIER + hashes[i:len(words) - n + 1 + i])
-    return np.unique(total)
+    return total
+
+
+def shingles(text: str, n: int) -> np.ndarray:
+    """The sorted distinct shingle hashes of a text."""
+    return np.unique(ordered_shingles(text, n))
 
 
 def _digest(hashes: np.ndarray) -> int:

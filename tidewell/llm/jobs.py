@@ -21,6 +21,7 @@ from tidewell.llm import (
     quality_rules,
     repeated_spans,
     secret_scan,
+    shared_passages,
     token_files,
 )
 from tidewell.session import work_dir
@@ -107,3 +108,8 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, nearly or exactly, with another."""
+    return shared_passages.shared_passages(read_table(spark, data_dir, "documents"), words=50, n=5, percent=75)
