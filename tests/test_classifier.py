@@ -19,7 +19,7 @@ def test_heldout_accuracy_beats_majority(spark, sf001, tmp_path):
 
 def test_saved_model_scores_match(spark, sf001, tmp_path):
     model, _ = classifier.train_model(spark, sf001)
-    texts = spark.createDataFrame([("God I hate the north",), ("god I love this",), ("",), (None,)], "text string")
+    texts = spark.createDataFrame([("What a dull rainy evening",), ("such a lovely finale",), ("",), (None,)], "text string")
     before = {r.text: r.sentiment for r in model.score(texts).collect()}
     model.save(str(tmp_path / "m"))
     after = {r.text: r.sentiment for r in SentimentModel.load(spark, str(tmp_path / "m")).score(texts).collect()}
@@ -31,7 +31,7 @@ def test_classifier_with_word_vectors_round_trips(spark, sf001, tmp_path):
     model, scored = classifier.train_model(spark, sf001, use_vectors=True)
     evaluation = {r.split: r for r in evaluate(scored).collect()}
     assert set(evaluation) == {"train", "test"}
-    texts = spark.createDataFrame([("god I love this",), ("awful boring mess",)], "text string")
+    texts = spark.createDataFrame([("such a lovely finale",), ("awful boring mess",)], "text string")
     before = {r.text: r.sentiment for r in model.score(texts).collect()}
     model.save(str(tmp_path / "mv"))
     after = {r.text: r.sentiment for r in SentimentModel.load(spark, str(tmp_path / "mv")).score(texts).collect()}

@@ -54,7 +54,7 @@ def test_join_generation_matches_broadcast_generation(spark):
     model = CM.backoff_model(windows, 3).checkpoint(eager=True)
     seeds = spark.createDataFrame([("s1", "the cat "), ("s2", "zzzz"), ("s3", "")], "seed_id string, seed string")
     small = {r.seed_id: r.generated for r in CM.generate(seeds, model, n_chars=30, max_order=3).collect()}
-    joined = {r.seed_id: r.generated for r in CM.generate(seeds, model, n_chars=30, max_order=3, max_model_rows=0).collect()}
+    joined = {r.seed_id: r.generated for r in CM.generate_by_joins(seeds, model, n_chars=30, max_order=3).collect()}
     assert small == joined
     assert all(len(v) == 30 for v in small.values())
 

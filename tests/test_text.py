@@ -25,17 +25,17 @@ def test_word_index_tokens_keep_apostrophes(spark):
 
 
 def test_fit_and_encode_golden(spark):
-    texts = spark.createDataFrame([(1, "hello machine learning"), (2, "test")], "id long, text string")
+    texts = spark.createDataFrame([(1, "slow river crossing"), (2, "test")], "id long, text string")
     vocab = fit_vocabulary(texts, size=5)
-    assert {r.word: r.idx for r in vocab.collect()} == {"hello": 1, "machine": 2, "learning": 3, "test": 4}
-    rows = spark.createDataFrame([(1, "hello machine learning"), (2, "lol"), (3, None), (3, "lol")],
+    assert {r.word: r.idx for r in vocab.collect()} == {"slow": 1, "river": 2, "crossing": 3, "test": 4}
+    rows = spark.createDataFrame([(1, "slow river crossing"), (2, "lol"), (3, None), (3, "lol")],
                                  "id long, text string")
     enc = encode_sequences(rows, vocab, maxlen=5, clean=False)
     got = sorted(((r.id, r.text, tuple(r.seq)) for r in enc.collect()), key=lambda t: (t[0], str(t[1])))
-    assert got[0] == (1, "hello machine learning", (0, 0, 1, 2, 3))
+    assert got[0] == (1, "slow river crossing", (0, 0, 1, 2, 3))
     assert all(seq == (0, 0, 0, 0, 0) for _, _, seq in got[1:])
     assert enc.count() == 4
-    two = encode_sequences(spark.createDataFrame([("hello machine lol learning",)], "text string"), vocab, maxlen=2, clean=False)
+    two = encode_sequences(spark.createDataFrame([("slow river lol crossing",)], "text string"), vocab, maxlen=2, clean=False)
     assert two.first().seq == [2, 3]
 
 
@@ -95,10 +95,10 @@ def test_tfidf_idf_value(spark):
 
 
 def test_title_variants_and_key(spark):
-    df = spark.createDataFrame([("A Royal Winter (Winterfest)[229]",), ("The Frost Ledger (Candlefest)[12]",)], "t string")
+    df = spark.createDataFrame([("Harbour Lights (Regatta)[229]",), ("The Frost Ledger (Candlefest)[12]",)], "t string")
     nb, np_ = title_variants(F.col("t"))
     got = [tuple(r) for r in df.select(nb, np_).collect()]
-    assert got == [("A Royal Winter (Winterfest)", "A Royal Winter"), ("The Frost Ledger (Candlefest)", "The Frost Ledger")]
+    assert got == [("Harbour Lights (Regatta)", "Harbour Lights"), ("The Frost Ledger (Candlefest)", "The Frost Ledger")]
     assert df.select(search_key(F.lit("Éte 2: Snow!"))).first()[0] == "éte2snow"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 import string
 
 from pyspark.sql import Column
@@ -51,17 +53,32 @@ def code_points(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(.)"), 1)
 
 
-# Entities decoded in extracted HTML text: the XML five plus the non-breaking space.
-HTML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                 ("&nbsp;", " "), ("&amp;", "&"))
+# Named HTML entities and their characters; a non-breaking space counts as a space.
+HTML_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"nbsp": " ", "apos": "'"}
+
+
+def decode_entities(text: Column) -> Column:
+    """Named, decimal and hexadecimal HTML entities as characters; unknown ones stay as they are."""
+    pattern = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+    names = F.create_map(*[F.lit(x) for pair in HTML_ENTITIES.items() for x in pair])
+
+    def character(entity: Column) -> Column:
+        digits = F.regexp_extract(entity, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+        code = F.when(entity.rlike("^&#[xX]"), F.conv(digits, 16, 10)).when(entity.startswith("&#"), digits).try_cast("int")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        number = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.coalesce(number, F.try_element_at(names, F.regexp_extract(entity, "^&(.*);$", 1)), entity)
+
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("entity"))
+    decoded = F.array_join(F.transform(parts, lambda p: F.concat(
+        p["before"], F.when(p["entity"].isNull(), "").otherwise(character(p["entity"])))), "")
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def html_text(fragment: Column) -> Column:
-    """Tags removed, common entities decoded, Unicode whitespace stripped at both ends."""
-    t = F.regexp_replace(fragment, r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    return strip_unicode(t)
+    """Tags removed, entities decoded, Unicode whitespace stripped at both ends."""
+    return strip_unicode(decode_entities(F.regexp_replace(fragment, r"<[^>]*>", "")))
 
 
 def has_keyword_pair(tokens: Column, keywords) -> Column:

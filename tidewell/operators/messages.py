@@ -31,7 +31,10 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     """
     raw_text = F.col("payload").cast("string")
     staged = msgs.withColumn("_s", raw_text).withColumn("_ok_utf8", F.is_valid_utf8(F.col("_s")))
-    staged = staged.withColumn("v", F.when(F.col("_ok_utf8"), F.try_parse_json(F.col("_s"))))
+    # the parser stops after the first value; text after it breaks one of these two wrappings
+    alone = (F.try_parse_json(F.concat(F.lit("["), "_s", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "_s", F.lit("}"))).isNotNull())
+    staged = staged.withColumn("v", F.when(F.col("_ok_utf8") & alone, F.try_parse_json(F.col("_s"))))
     v = F.col("v")
     kind = F.schema_of_variant(v)
     id_type = _json_type(v, "$.id")

@@ -60,7 +60,7 @@ def clean_subtitle_text(content: Column, df: DataFrame, out: str = "text") -> Da
 def clean_subtitle_files(files: DataFrame) -> DataFrame:
     """(file_name, content) rows to (catalog_id, text): id is the file name without '.srt'."""
     ids = files.select(
-        F.regexp_replace("file_name", r"\.srt$", "").alias("catalog_id"), F.col("content")
+        F.regexp_replace("file_name", r"\.srt(\.gz)?$", "").alias("catalog_id"), F.col("content")
     )
     return clean_subtitle_text(F.col("content"), ids).select("catalog_id", "text")
 

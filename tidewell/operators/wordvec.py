@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_vector_lines(lines: DataFrame, dim: int = 50) -> DataFrame:
     """Split ``line`` on single spaces: word, then numbers. Adds ``word``, ``vector``, ``valid``.
 
     A line is valid with exactly ``dim`` numbers that all parse as floats.
     """
     parts = F.split(F.col("line"), " ", -1)
-    nums = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda x: x.try_cast("float"))
+    nums = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda x: F.when(x.rlike(NUMBER), x.try_cast("float")))
     staged = lines.select("line_no", "line", F.get(parts, 0).alias("word"), nums.alias("vector"),
                           (F.size(parts) - 1).alias("_n"))
     valid = (F.col("_n") == dim) & F.forall("vector", lambda x: x.isNotNull()) & F.col("word").isNotNull()

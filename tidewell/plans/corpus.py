@@ -114,13 +114,15 @@ def lda_topics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.topic_mixtures(model, data)
 
 
-def cluster_documents(spark: SparkSession, data_dir: str, names=TP.CLUSTER_NAMES) -> DataFrame:
-    """K-means (k = 7, seeded) on TF-IDF vectors, with cluster names from ``names``."""
+def cluster_documents(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
+    """K-means (k = 7, seeded) on TF-IDF vectors; ``names`` by cluster id, by default each centre's heaviest term."""
     vecs = _tfidf_vectors(spark, data_dir)
     if not vecs.vocabulary:
         return spark.createDataFrame([], "catalog_id STRING, cluster INT, cluster_name STRING")
     data = TP.nonempty(vecs.vectors).checkpoint(eager=True)
     model = TP.fit_kmeans(data, k=N_CLUSTERS, max_iter=1000, seed=7)
+    if names is None:
+        names = [vecs.vocabulary[int(centre.argmax())] for centre in model.clusterCenters()]
     return TP.name_clusters(model.transform(data), names)
 
 

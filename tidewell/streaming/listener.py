@@ -52,15 +52,17 @@ def run_listener(spark: SparkSession, source: str, message_dir: str, checkpoint:
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    received = english = batches = 0
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get("received")
-        if metrics:
-            received += int(metrics["received"] or 0)
-            english += int(metrics["english"] or 0)
-            batches += 1
-    return ListenerRun(batches=batches, received=received, english=english)
+    # a query keeps only its latest progress entries, so they are gathered while it runs
+    counts: dict[int, tuple[int, int]] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            metrics = (progress.get("observedMetrics") or {}).get("received")
+            if metrics:
+                counts[progress["batchId"]] = (int(metrics["received"] or 0), int(metrics["english"] or 0))
+    return ListenerRun(batches=len(counts), received=sum(r for r, _ in counts.values()),
+                       english=sum(e for _, e in counts.values()))
 
 
 def read_messages(spark: SparkSession, message_dir: str) -> DataFrame:
