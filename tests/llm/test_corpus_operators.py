@@ -22,7 +22,7 @@ from tidewell.llm import (
     shared_passages,
     token_files,
 )
-from tidewell.llm.jobs import RANK_FILE, TOKENIZER_FILE, rotating_weights, tokenizer_file
+from tidewell.llm.jobs import RANK_FILE, TOKENIZER_FILE, rotating_weights, scan_documents, tokenizer_file
 from tidewell.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -239,3 +239,13 @@ def test_repeated_strings_are_removed_as_by_brute_force(docs, rows, empty, lengt
         assert bytes(found[doc_id].kept) == bytes(b for b, g in zip(text, gone, strict=True) if not g)
         assert sum(s.end - s.start for s in found[doc_id].spans) == sum(gone)
     assert repeated_spans.remove_repeats(empty).count() == 0
+
+
+def test_scan_job_counts_and_lists_spans(spark, tmp_path):
+    made = spark.createDataFrame([(1, "x token=abcdef1 passwd: qwerty"), (2, None)], "doc_id long, text string")  # made up
+    made.write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = scan_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = "assign:2:15,assign:16:30"
+    assert (first.n_assign, first.n_access, first.n_hex, first.spans) == (2, 0, 0, spans)
+    assert first.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert (second.n_assign, second.spans, second.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())

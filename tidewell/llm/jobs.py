@@ -96,8 +96,10 @@ def scan_documents(spark: SparkSession, data_dir: str, ledger: str | None = None
     def listed(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter("findings", lambda x, kind=rule.kind: x["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-              for rule in secret_scan.BASE_RULES]
+    def count(kind: str):
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(rule.kind) for rule in secret_scan.BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"), "blob")
 
