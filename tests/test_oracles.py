@@ -67,7 +67,9 @@ CASES = [
     ("publish_post_messages", posts.publish_post_messages, posts.PUBLISH_POST_MESSAGES_SQL),
     ("one_hot_windows", charmodel.one_hot_windows, charmodel.ONE_HOT_WINDOWS_SQL),
     ("plateau_report", runs.plateau_report, runs.PLATEAU_REPORT_SQL),
-    ("late_post_windows", bus.late_post_windows, bus.LATE_POST_WINDOWS_SQL),
+    ("window_sentiment_means_late", bus.window_sentiment_means_late, bus.WINDOW_SENTIMENT_MEANS_LATE_SQL),
+    ("keyword_pair_titles", titles.keyword_pair_titles, titles.KEYWORD_PAIR_TITLES_SQL),
+    ("top_title_lemmas", titles.top_title_lemmas, titles.TOP_TITLE_LEMMAS_SQL),
 ]
 
 # Jobs whose results are empty below a corpus size (df >= 30): also compared at sf0.1.
@@ -78,8 +80,8 @@ LARGE_CASES = [
     ("vocab_coverage", corpus.vocab_coverage, corpus.VOCAB_COVERAGE_SQL),
 ]
 
-TABLES = ("scored_posts", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs", "images",
-          "subtitle_files", "word_vectors", "post_messages", "listing_pages", "title_catalog")
+TABLES = ("scored_posts", "scored_arrivals", "word_lemmas", "raw_posts", "labeled_posts", "subtitle_assets", "run_histories", "epoch_logs",
+          "images", "subtitle_files", "word_vectors", "post_messages", "listing_pages", "title_catalog")
 
 
 def _norm(v):

@@ -155,27 +155,15 @@ def test_listener_counts_every_row_and_resumes(spark, tmp_path):
     assert all(m.key == str(m.id) and m.posted_at == "2026-04-13 03:00:07" for m in msgs)
 
 
-def test_watermarked_stream_drops_what_the_replay_drops(spark, tmp_path):
-    # Three landings, one micro-batch each; the second holds one late and one on-time row.
-    base = [(f"a{i}", "t", "u", 0.1 * (i % 5), T0 + dt.timedelta(seconds=s)) for i, s in enumerate(range(1, 26, 3))]
-    late = [("late", "t", "u", 0.9, T0 + dt.timedelta(seconds=5)), ("ok", "t", "u", 0.7, T0 + dt.timedelta(seconds=21))]
-    last = [(f"c{i}", "t", "u", 0.5, T0 + dt.timedelta(seconds=s)) for i, s in enumerate(range(40, 90, 7))]
-    schema = "id string, text string, user_id string, sentiment double, posted_at timestamp"
-    src = tmp_path / "scored"
-    for k, rows in enumerate((base, late, last)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / f"part{k}"))
-        # One file per landing, read in order by the stream.
-        bus.run_window_stream(spark, str(src), str(tmp_path / "w"), str(tmp_path / "ck"), delay="0 seconds",
-                              max_files_per_trigger=1)
-    streamed = {r.window_start: (r.n_posts, round(r.sentiment, 9)) for r in spark.read.parquet(str(tmp_path / "w")).collect()}
-    all_rows = [(*r, k) for k, rows in enumerate((base, late, last)) for r in rows]
-    replay_in = spark.createDataFrame(all_rows, schema + ", batch int")
-    replay = {r.window_start: (r.n_posts, round(r.sentiment, 9), r.late_dropped)
-              for r in tl.replay_late_windows(replay_in, "batch", 0).collect()}
-    assert replay[T0][2] == 1 and replay[T0 + dt.timedelta(seconds=20)][2] == 0
-    # Every window the stream has closed matches the replay (the last ones stay open).
-    assert streamed and all(replay[w][:2] == v for w, v in streamed.items())
-    assert streamed[T0] == (replay[T0][0], replay[T0][1])
+def test_posts_after_their_window_has_closed_are_dropped(spark, tmp_path):
+    def row(block, second, sentiment):
+        return T0 + dt.timedelta(seconds=second), sentiment, T0 + dt.timedelta(hours=6 * block)
+
+    # the second file closes the first window; the third may still add to it, the fourth may not
+    rows = [row(0, 1, 0.2), row(1, 30, 0.5), row(2, 2, 0.4), row(3, 3, 0.9), row(3, 55, 1.0)]
+    means = bus.late_window_means(spark, spark.createDataFrame(rows, bus.WINDOW_ROW_SCHEMA), str(tmp_path / "late"))
+    found = {(r.window_start - T0).seconds: (r.n_posts, round(r.sentiment, 9)) for r in means.collect()}
+    assert found == {0: (2, 0.3), 30: (1, 0.5), 50: (1, 1.0)}
 
 
 def test_window_stream_restart_emits_each_window_once(spark, tmp_path):

@@ -126,3 +126,9 @@ def test_resolve_titles_rules(spark):
     )
     got = {r.title_id: r.catalog_id for r in resolve_titles(titles, catalog).collect()}
     assert got == {1: None, 2: "tt3", 3: None, 4: "tt1"}
+
+
+def test_inflected_words_find_their_lemma_among_the_words(spark):
+    words = ["love", "loved", "run", "running", "make", "making", "evening", "even", "snow", "snows", "walked", "carried", "carry"]
+    found = {r.word: r.lemma for r in C.lemma_table(spark.createDataFrame([(w,) for w in words], "word string")).collect()}
+    assert found == {"loved": "love", "running": "run", "making": "make", "snows": "snow", "carried": "carry"}

@@ -11,6 +11,7 @@ pipeline are saved together, so serving encodes exactly as training did.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.vocab import encode_sequences
+from tidewell.operators.vocab import encode_sequences, word_numbers
 
 MAXLEN = 50
 PROB_CLIP = 1e-7
@@ -53,8 +54,13 @@ class SentimentModel:
     maxlen: int = MAXLEN
     matrix: DataFrame | None = None
 
+    @cached_property
+    def numbers(self) -> dict[str, int]:
+        """The word index, read once however many batches are scored."""
+        return word_numbers(self.vocab)
+
     def encode(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        return encode_sequences(df, self.vocab, self.maxlen, text_col=text_col)
+        return encode_sequences(df, self.numbers, self.maxlen, text_col=text_col)
 
     def score_encoded(self, encoded: DataFrame, out: str = "sentiment") -> DataFrame:
         with_terms = encoded.withColumn("_terms", _index_terms())

@@ -138,11 +138,16 @@ def drop_tokens(tokens: DataFrame, words) -> DataFrame:
     return tokens.where(~F.col("token").isin(list(words)))
 
 
-# Suffix rules tried in order to reduce an inflected word to a candidate lemma.
-LEMMA_SUFFIX_RULES = (("ies", "y"), ("ing", ""), ("ed", ""), ("es", ""), ("s", ""))
+# Endings and what takes their place, tried in order: loved -> love, walked -> walk, running -> run.
+LEMMA_SUFFIX_RULES = (
+    ("ies", "y"), ("ied", "y"), ("ing", "e"), ("ing", ""), ("ed", "e"), ("ed", ""),
+    *((letter * 2 + ending, letter) for ending in ("ing", "ed") for letter in "bdgklmnprt"), ("es", ""), ("s", ""))
+# Words that only look inflected.
+LEMMA_EXCEPTIONS = ("being", "ceiling", "christmas", "during", "evening", "morning", "news", "sing", "thing", "wedding")
 
 
-def lemma_table(words: DataFrame, rules=LEMMA_SUFFIX_RULES, min_stem: int = 3) -> DataFrame:
+def lemma_table(words: DataFrame, rules=LEMMA_SUFFIX_RULES, exceptions=LEMMA_EXCEPTIONS,
+                min_length: int = 3) -> DataFrame:
     """(word, lemma) derived from the corpus itself: a suffix rule applies only when the
     stripped form is itself a word of the corpus (so 'snows' -> 'snow' only if 'snow' occurs).
 
@@ -150,10 +155,10 @@ def lemma_table(words: DataFrame, rules=LEMMA_SUFFIX_RULES, min_stem: int = 3) -
     the words some rule reduces. Joins are on the distinct vocabulary, not on rows.
     """
     vocab = words.select("word").distinct()
-    cands = vocab.select(
+    cands = vocab.where(~F.col("word").isin(list(exceptions))).select(
         "word",
         F.posexplode(F.array(*[
-            F.when(F.col("word").endswith(suf) & (F.length("word") - len(suf) >= min_stem),
+            F.when(F.col("word").endswith(suf) & (F.length("word") - len(suf) + len(rep) >= min_length),
                    F.concat(F.expr(f"substring(word, 1, length(word) - {len(suf)})"), F.lit(rep)))
             for suf, rep in rules
         ])).alias("rule", "stem"),

@@ -145,27 +145,3 @@ def window_means(df: DataFrame, ts: str = "posted_at", size: str = "10 seconds")
 def preview(df: DataFrame, key: str, n: int = 5, last: bool = False) -> DataFrame:
     """First (or last) n rows by ``key``; a top-k, not a full sort."""
     return df.orderBy(F.col(key).desc() if last else F.col(key).asc()).limit(n)
-
-
-def replay_late_windows(rows: DataFrame, batch_col: str = "batch", delay_seconds: int = 0,
-                        size: str = "10 seconds", ts: str = "posted_at") -> DataFrame:
-    """Window means as a watermarked append-mode stream emits them, replayed in batch.
-
-    ``batch_col`` orders the micro-batches rows arrive in. The watermark seen by
-    batch b is the largest ``ts`` of earlier batches minus ``delay_seconds``; a row
-    whose window has ended by then (end <= watermark) is dropped, as Spark drops it.
-    Per-batch maxima form a small table (one row per micro-batch), so the running
-    watermark needs no global sort of rows. Adds ``late_dropped`` per window.
-    """
-    per_batch = rows.groupBy(batch_col).agg(F.max(ts).alias("_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        batch_col, (F.max("_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds))).alias("_wm")
-    )
-    flagged = rows.join(marks, batch_col).withColumn("_w", F.window(ts, size))
-    flagged = flagged.withColumn("_late", F.coalesce(F.col("_w.end") <= F.col("_wm"), F.lit(False)))
-    kept = window_means(flagged.where(~F.col("_late")), ts, size)
-    dropped = flagged.where("_late").groupBy(F.col("_w.start").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("late_dropped"))
-    return kept.join(dropped, "window_start", "left").withColumn(
-        "late_dropped", F.coalesce("late_dropped", F.lit(0).cast("bigint")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,22 +49,31 @@ def fit_vocabulary(texts: DataFrame, size: int = 25000, text_col: str = "text",
     )
 
 
-def encode_sequences(df: DataFrame, vocab: DataFrame, maxlen: int = 50, text_col: str = "text",
+def word_numbers(vocab: DataFrame) -> dict[str, int]:
+    """The word index as a dictionary; the vocabulary's size cap bounds it."""
+    return {row["word"]: row["idx"] for row in vocab.select("word", "idx").toLocalIterator()}
+
+
+def encode_sequences(df: DataFrame, vocab: DataFrame | dict[str, int], maxlen: int = 50, text_col: str = "text",
                      clean: bool = True, out: str = "seq") -> DataFrame:
     """Adds ``seq``: the last ``maxlen`` known word indices, left-padded with 0.
 
-    Distinct texts are encoded once: tokens are exploded with their position,
-    joined to the vocabulary (bounded by its size cap, so broadcast), and
-    regrouped by text -- the regroup reuses the distinct's hash partitioning, so it
-    adds no shuffle. Rows join back on the text; a text with no known word gets
-    all zeros and keeps its row.
+    Texts are cleaned and split JVM-side; Arrow batches of words are then looked up in
+    the word index, which travels with the tasks. Nothing is shuffled. A null text or
+    one with no known word gets all zeros.
     """
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    source = clean_post(F.col("_text")) if clean else F.col("_text")
-    exploded = texts.select("_text", F.posexplode(word_index_tokens(source)).alias("_pos", "word"))
-    known = exploded.join(F.broadcast(vocab.select("word", "idx")), "word")
-    ids = known.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("_pos", "idx"))).alias("_ids"))
-    ids = ids.select("_text", F.transform("_ids", lambda s: s["idx"]).alias("_ids"))
-    padded = F.concat(F.array_repeat(F.lit(0), maxlen), F.coalesce(F.col("_ids"), F.array().cast("array<int>")))
-    encoded = df.join(ids, df[text_col] == ids["_text"], "left")
-    return encoded.withColumn(out, F.slice(padded, -maxlen, maxlen)).drop("_text", "_ids")
+    numbers = vocab if isinstance(vocab, dict) else word_numbers(vocab)
+
+    @F.pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        def one(words) -> np.ndarray:
+            known = [numbers[w] for w in words if w in numbers] if words is not None else []
+            sequence = np.zeros(maxlen, np.int32)
+            if known:
+                sequence[-len(known[-maxlen:]):] = known[-maxlen:]
+            return sequence
+
+        return pd.Series([one(words) for words in texts], dtype=object)
+
+    source = clean_post(F.col(text_col)) if clean else F.col(text_col)
+    return df.withColumn(out, encode(word_index_tokens(source)))

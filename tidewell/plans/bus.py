@@ -9,7 +9,6 @@ from tidewell.operators.classifier import SentimentModel
 from tidewell.operators.messages import (
     MESSAGE_COLUMNS, decode_messages, earliest_per_post, valid_messages,
 )
-from tidewell.operators.timeline import replay_late_windows
 from tidewell.plans.classifier import train_model
 from tidewell.session import work_dir
 from tidewell.sources.tables import read_table, table_path
@@ -66,7 +65,9 @@ def score_post_stream(spark: SparkSession, data_dir: str, model_path: str | None
     bus.run_scoring_stream(spark, table_path(data_dir, "post_messages"), loaded, f"{base}/scored",
                            f"{base}/ids", f"{base}/quarantine", f"{base}/checkpoints/scoring")
     bus.run_window_stream(spark, f"{base}/scored", f"{base}/windows", f"{base}/checkpoints/windows")
-    return bus.read_scored(spark, f"{base}/scored")
+    scored = bus.read_scored(spark, f"{base}/scored")
+    bus.drain_windows(spark, scored, f"{base}/windows")
+    return scored
 
 
 def window_sentiment_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,26 +82,18 @@ def window_sentiment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus.drain_windows(spark, read_table(spark, data_dir, "scored_posts"), f"{base}/windows")
 
 
-def late_post_windows(spark: SparkSession, data_dir: str, batch_seconds: int = 60,
-                      delay_seconds: int = 0, size: str = "10 seconds") -> DataFrame:
-    """Window means as a stream emits them when posts arrive in publish order, dropping late posts.
+def late_post_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window means of the bus posts in order of publication, without posts that come after their window has closed.
 
-    The stream is the deduplicated bus (post time and publish time per post),
-    scored from the stored scores of the same post id (null when unscored).
-    Replays arrival in micro-batches of ``batch_seconds`` of publish time. The
-    watermark seen by batch b is the largest post time of earlier batches minus
-    ``delay_seconds``; a row whose window has ended by then is dropped, as a
-    watermarked append-mode aggregation drops it. Per-batch maxima form a small
-    time-bounded table, so the running watermark needs no global sort of rows.
+    Redelivered posts count once. The classifier that scores the live stream gives the scores.
     """
-    scored = read_table(spark, data_dir, "scored_posts")
-    score_by_id = scored.groupBy(F.col("id").alias("_sid")).agg(F.avg("sentiment").alias("sentiment"))
-    arrivals = dedup_messages_batch(spark, data_dir).select(
-        F.col("id").cast("string").alias("id"), "posted_at", F.col("publish_time").alias("arrival")
-    )
-    rows = arrivals.join(score_by_id, arrivals["id"] == score_by_id["_sid"], "left").drop("_sid")
-    rows = rows.withColumn("batch", F.floor(F.unix_micros("arrival") / F.lit(batch_seconds * 1_000_000)))
-    return replay_late_windows(rows, "batch", delay_seconds, size)
+    model = train_model(spark, data_dir)[0]
+    return bus.late_window_means(spark, model.score(dedup_messages_batch(spark, data_dir)), work_dir(spark, "late_posts"))
+
+
+def window_sentiment_means_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window means of scored posts that reach the table in several files, without late rows."""
+    return bus.late_window_means(spark, read_table(spark, data_dir, "scored_arrivals"), work_dir(spark, "late_arrivals"))
 
 
 # SQL statement of what the window-means job returns (DuckDB dialect), used in tests.
@@ -134,21 +127,12 @@ DEDUP_POST_MESSAGES_SQL = "WITH " + _SQL_VALID_MESSAGES + """
 SELECT DISTINCT ON (attr_id) * FROM valid ORDER BY attr_id, publish_time, message_id
 """
 
-LATE_POST_WINDOWS_SQL = "WITH " + _SQL_VALID_MESSAGES + """,
-dd AS (SELECT DISTINCT ON (attr_id) * FROM valid ORDER BY attr_id, publish_time, message_id),
-sc AS (SELECT id AS sid, avg(sentiment) AS sentiment FROM scored_posts GROUP BY id),
-rw AS (SELECT dd.posted_at, dd.publish_time, sc.sentiment,
-              floor(epoch_us(dd.publish_time) / 60000000) AS batch
-       FROM dd LEFT JOIN sc ON sc.sid = dd.id::VARCHAR),
-pb AS (SELECT batch, max(posted_at) AS mx FROM rw GROUP BY batch),
-wm AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wmark FROM pb),
-fl AS (SELECT rw.*, to_timestamp(floor(epoch(rw.posted_at) / 10) * 10) AS window_start,
-              coalesce(to_timestamp(floor(epoch(rw.posted_at) / 10) * 10 + 10) <= wm.wmark, false) AS late
-       FROM rw JOIN wm USING (batch)),
-kept AS (SELECT window_start, to_timestamp(floor(avg(floor(epoch(posted_at))))) AS posted_at,
-                avg(sentiment) AS sentiment, count(*) AS n_posts
-         FROM fl WHERE NOT late GROUP BY window_start),
-dr AS (SELECT window_start, count(*) AS late_dropped FROM fl WHERE late GROUP BY window_start)
-SELECT kept.window_start, kept.posted_at, kept.sentiment, kept.n_posts, coalesce(dr.late_dropped, 0) AS late_dropped
-FROM kept LEFT JOIN dr USING (window_start)
+# A window takes rows up to the file after the first one with a post at or past the window's end.
+WINDOW_SENTIMENT_MEANS_LATE_SQL = """
+WITH a AS (SELECT *, floor(epoch(publish_time) / 21600) AS block, floor(epoch(posted_at) / 10) * 10 AS w FROM scored_arrivals),
+f AS (SELECT block, max(epoch(posted_at)) AS latest FROM a GROUP BY block),
+c AS (SELECT block, max(latest) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS closed FROM f)
+SELECT to_timestamp(w) AS window_start, to_timestamp(floor(avg(floor(epoch(posted_at))))) AS posted_at,
+       avg(sentiment) AS sentiment, count(*) AS n_posts
+FROM a JOIN c USING (block) WHERE closed IS NULL OR w + 10 > closed GROUP BY w
 """

@@ -150,6 +150,7 @@ def run_window_stream(spark: SparkSession, scored_source: str, window_dir: str,
     query.awaitTermination()
 
 
+WINDOW_ROW_SCHEMA = "posted_at TIMESTAMP, sentiment DOUBLE, publish_time TIMESTAMP"
 WINDOW_SCHEMA = "window_start TIMESTAMP, posted_at TIMESTAMP, sentiment DOUBLE, n_posts BIGINT"
 
 
@@ -158,16 +159,40 @@ def drain_windows(spark: SparkSession, scored: DataFrame, window_dir: str, size:
 
     The watermark only moves with data, so the last windows of a finite input
     stay in state. Draining computes exactly those windows (the ones not yet in
-    the sink) from the scored rows, writes them once next to the sink, and
-    returns the whole window table.
+    the sink, or there with fewer rows because some came late) from the scored rows,
+    writes them once next to the sink, and returns the whole window table.
     """
     emitted = spark.read.schema(WINDOW_SCHEMA).parquet(window_dir)
     missing = window_means(scored, "posted_at", size).join(
-        emitted.select("window_start"), "window_start", "left_anti"
+        emitted.select("window_start", "n_posts"), ["window_start", "n_posts"], "left_anti"
     )
     drained = window_dir.rstrip("/") + "_drained"
     missing.write.mode("overwrite").parquet(drained)
-    return emitted.unionByName(spark.read.schema(WINDOW_SCHEMA).parquet(drained))
+    added = spark.read.schema(WINDOW_SCHEMA).parquet(drained)
+    return emitted.join(added.select("window_start"), "window_start", "left_anti").unionByName(added)
+
+
+def late_window_means(spark: SparkSession, rows: DataFrame, base: str, size: str = "10 seconds",
+                      block_seconds: int = 6 * 3600) -> DataFrame:
+    """Window means of rows (posted_at, sentiment, publish_time) that arrive in files, late rows dropped.
+
+    A file holds one block of publish times. The stream reads the files in time order, one
+    in each micro-batch, with no allowed lateness, and appends every window once, when a
+    later post has closed it. Windows that nothing closes take all their rows at the end.
+    """
+    blocks, files, windows = f"{base}/blocks", f"{base}/files", f"{base}/windows"
+    rows = rows.select("posted_at", "sentiment", "publish_time")
+    rows.withColumn("block", F.floor(F.unix_seconds("publish_time") / block_seconds)).write.partitionBy("block").parquet(blocks)
+    stored = spark.read.schema(f"{WINDOW_ROW_SCHEMA}, block BIGINT").parquet(blocks)
+    rows.limit(0).write.parquet(files)  # the source exists even without rows
+    for block in sorted(r["block"] for r in stored.select("block").distinct().toLocalIterator()):  # as many as the time span has
+        stored.where(F.col("block") == block).drop("block").coalesce(1).write.mode("append").parquet(files)
+    run_window_stream(spark, files, windows, f"{base}/checkpoint", delay="0 seconds", size=size, max_files_per_trigger=1)
+    last = stored.agg(F.max("posted_at")).scalar()
+    still_open = window_means(stored, "posted_at", size).where(F.col("window_start") + F.expr(f"INTERVAL {size}") > last)
+    still_open.write.parquet(f"{windows}_drained")
+    return spark.read.schema(WINDOW_SCHEMA).parquet(windows).unionByName(
+        spark.read.schema(WINDOW_SCHEMA).parquet(f"{windows}_drained"))
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
