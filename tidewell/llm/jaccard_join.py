@@ -209,22 +209,29 @@ def candidates(found: DataFrame, percent: int) -> DataFrame:
     known, so the pair filter counts as many as possible.
     """
     spark = found.sparkSession
-    elements = found.where("prefix is not null").select("doc_id", "size", F.explode("prefix").alias("element"))
-    shared = stage(spark, elements.groupBy("element").agg(F.count("*").alias("times"), F.min("doc_id").alias("hub"))
-                   .where("times > 1").withColumnRenamed("element", "of"), "shared")
-    alike = stage(spark, elements.join(shared, F.col("element") == F.col("of")).drop("of"), "alike")
+    heads = found.where("prefix is not null").select("doc_id", "size", "prefix")
+    elements = heads.select("doc_id", "size", F.explode("prefix").alias("element"))
+    shared = stage(spark, elements.groupBy("element").agg(
+        F.count("*").alias("times"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("times > 1"), "shared")
+    # two holders are known at once; only elements with more are looked up in the prefixes again
+    twos = shared.where("times = 2 and low < high").select(F.col("high").alias("a"), F.col("low").alias("b"))
+    more = stage(spark, shared.where("times > 2").select(F.col("element").alias("of"), "times", F.col("low").alias("hub")), "more")
+    alike = stage(spark, elements.join(more, F.col("element") == F.col("of")).drop("of"), "alike")
     often = alike.where(F.col("times") > FEW)
-    counts = often.groupBy(F.col("doc_id").alias("d")).agg(F.count("*").alias("often"))
-    rare = alike.where(F.col("times") <= FEW).join(counts, F.col("doc_id") == F.col("d"), "left").select(
-        "element", "doc_id", "size", F.coalesce("often", F.lit(0)).alias("often"))
-    rare = stage(spark, rare, "rare")
-    a, b = (rare.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "often")]) for side in "ab")
+    rare = alike.where(F.col("times") <= FEW)
+    a, b = (rare.select("element", F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab")
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    pairs = a.join(b, "element").where(F.col("doc_id_a") > F.col("doc_id_b")).where(100 * small >= percent * large)
+    near = 100 * small >= percent * large
+    pairs = twos.union(a.join(b, "element").where(F.col("a") > F.col("b")).where(near).select("a", "b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
+    counts = often.groupBy(F.col("doc_id").alias("d")).agg(F.count("*").alias("often"))
+    about = stage(spark, heads.join(counts, F.col("doc_id") == F.col("d"), "left").select(
+        "doc_id", "size", F.coalesce("often", F.lit(0)).alias("often")), "about")
+    for side in "ab":
+        pairs = pairs.join(about.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "often")]), side)
     needed = F.ceil(percent * (small + large) / (100 + percent)) - F.ceil(percent * large / 100) + 1
-    pairs = pairs.groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "often_a", "often_b").agg(F.count("*").alias("common"))
-    pairs = pairs.where(F.col("common") + F.least("often_a", "often_b") >= needed)
-    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).union(often.select("doc_id", "hub"))
+    pairs = pairs.where(near).where(F.col("common") + F.least("often_a", "often_b") >= needed)
+    return pairs.select("a", "b").union(often.select("doc_id", "hub"))
 
 
 def family_members(found: DataFrame, percent: int) -> DataFrame:
