@@ -67,6 +67,9 @@ CASES = [
     ("publish_post_messages", posts.publish_post_messages, posts.PUBLISH_POST_MESSAGES_SQL),
     ("one_hot_windows", charmodel.one_hot_windows, charmodel.ONE_HOT_WINDOWS_SQL),
     ("plateau_report", runs.plateau_report, runs.PLATEAU_REPORT_SQL),
+    ("compare_experiment_settings", runs.compare_experiment_settings, runs.COMPARE_EXPERIMENT_SETTINGS_SQL),
+    ("optimizer_ranking", runs.optimizer_ranking, runs.OPTIMIZER_RANKING_SQL),
+    ("retweet_spread", posts.retweet_spread, posts.RETWEET_SPREAD_SQL),
     ("window_sentiment_means_late", bus.window_sentiment_means_late, bus.WINDOW_SENTIMENT_MEANS_LATE_SQL),
     ("keyword_pair_titles", titles.keyword_pair_titles, titles.KEYWORD_PAIR_TITLES_SQL),
     ("top_title_lemmas", titles.top_title_lemmas, titles.TOP_TITLE_LEMMAS_SQL),

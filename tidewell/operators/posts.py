@@ -120,6 +120,28 @@ def hashtag_frequency(raw: DataFrame) -> DataFrame:
     )
 
 
+def retweet_spread(raw: DataFrame) -> DataFrame:
+    """Per retweeted post: retweets, accounts, the busiest account's share, first and last retweet.
+
+    ``captured`` tells whether the retweeted post was delivered itself. Redeliveries collapse
+    first, then counts per account, so neither a viral post nor a bot burdens one task.
+    """
+    retweets = raw.where(F.col("retweeted_status.id").isNotNull()).select(
+        F.col("retweeted_status.id").alias("retweeted_id"), "id", F.col("user.id").alias("user_id"),
+        parse_post_time(F.col("created_at")).alias("created"))
+    once = retweets.groupBy("retweeted_id", "id").agg(F.max("user_id").alias("user_id"), F.min("created").alias("created"))
+    accounts = once.groupBy("retweeted_id", "user_id").agg(
+        F.count("*").alias("n"), F.min("created").alias("first"), F.max("created").alias("last"))
+    spread = accounts.groupBy("retweeted_id").agg(
+        F.sum("n").alias("retweets"), F.count("user_id").alias("accounts"),
+        F.max(F.when(F.col("user_id").isNotNull(), F.col("n"))).alias("busiest"),
+        F.min("first").alias("first_retweet"), F.max("last").alias("last_retweet"))
+    delivered = raw.select(F.col("id").alias("own_id")).distinct()
+    return spread.join(delivered, F.col("retweeted_id") == F.col("own_id"), "left").select(
+        "retweeted_id", "retweets", "accounts", (F.col("busiest") / F.col("retweets")).alias("busiest_share"),
+        "first_retweet", "last_retweet", F.col("own_id").isNotNull().alias("captured"))
+
+
 def hourly_volume(raw: DataFrame) -> DataFrame:
     """Distinct posts and deliveries per UTC hour and language (null language is a group)."""
     timed = raw.select(

@@ -88,6 +88,41 @@ def experiment_curves(lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_settings(curves: DataFrame, hidden: int = 512, dropout: float = 0.7, layers: int = 2) -> DataFrame:
+    """Mean loss curves per value of one setting while the others stay at the base values.
+
+    ``curves`` is the result of :func:`experiment_curves`. Names like 'p00_data_25pct_5' compare data
+    sizes. Null and NaN losses are left out of the means.
+    """
+    parts = F.split(F.substring_index("experiment", "_", 1), r"\.")
+    same = {"hidden": F.col("hidden") == hidden, "dropout": F.col("dropout") == dropout, "layers": F.col("layers") == layers}
+    size = F.regexp_extract("experiment", r"^p\d+_data_(.+)_[^_]+$", 1)
+    choices = [
+        ("dropout", same["hidden"] & same["layers"], F.concat_ws(".", F.get(parts, 1), F.get(parts, 2))),
+        ("layers", same["hidden"] & same["dropout"], F.col("layers").cast("string")),
+        ("hidden units", same["dropout"] & same["layers"], F.get(parts, 0)),
+        ("data", size != "", size),
+    ]
+    member = F.explode(F.array_compact(F.array(*[
+        F.when(taken, F.struct(F.lit(name).alias("comparison"), value.alias("setting"))) for name, taken, value in choices])))
+    return curves.select(member.alias("m"), "epoch", "loss", "val_loss").groupBy("m.comparison", "m.setting", "epoch").agg(
+        F.count("*").alias("experiments"),
+        *[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in ("loss", "val_loss")]).select(
+        "comparison", "setting", "epoch", "experiments", "loss", "val_loss")
+
+
+def rank_optimizers(rows: DataFrame) -> DataFrame:
+    """Optimizers by the mean of their runs' best validation accuracy, with how soon runs reach it."""
+    valid = rows.where((F.col("metric") == "val_acc") & ~F.isnan("value"))
+    best = valid.groupBy("run_file", "optimizer").agg(
+        F.max("value").alias("best"), F.max_by("epoch", F.struct("value", -F.col("epoch"))).alias("best_epoch"))
+    means = best.groupBy("optimizer").agg(
+        F.count("*").alias("runs"), F.round(F.avg("best"), 9).alias("mean_best"), F.max("best").alias("top_best"),
+        F.avg("best_epoch").alias("mean_best_epoch"))
+    place = F.row_number().over(Window.orderBy(F.desc("mean_best"), "optimizer"))  # one row per optimizer
+    return means.select(place.alias("rank"), "optimizer", "runs", "mean_best", "top_best", "mean_best_epoch")
+
+
 def checkpoint_epochs(lines: DataFrame, period: int = 5) -> DataFrame:
     """Lines where weights would be saved: a new lowest val_loss, or every ``period``-th epoch.
 

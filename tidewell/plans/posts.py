@@ -42,6 +42,11 @@ def hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.hourly_volume(_raw(spark, data_dir))
 
 
+def retweet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each retweeted post spread, and whether one account did most of it."""
+    return P.retweet_spread(_raw(spark, data_dir))
+
+
 def top_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty accounts with the most distinct posts."""
     return P.top_posters(_raw(spark, data_dir), 20)
@@ -109,6 +114,16 @@ WITH t AS (SELECT id, lang, date_trunc('hour', {_PARSED_CREATED_AT}) AS hour FRO
 SELECT hour, lang, count(DISTINCT id) AS posts, count(*) AS deliveries FROM t WHERE hour IS NOT NULL GROUP BY hour, lang
 """
 
+RETWEET_SPREAD_SQL = f"""
+WITH r AS (SELECT retweeted_status.id AS retweeted_id, id, max("user".id) AS user_id, min({_PARSED_CREATED_AT}) AS created
+           FROM raw_posts WHERE retweeted_status.id IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT retweeted_id, max(n) AS busiest FROM (SELECT retweeted_id, user_id, count(*) AS n FROM r
+      WHERE user_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1)
+SELECT retweeted_id, count(*) AS retweets, count(DISTINCT user_id) AS accounts, any_value(busiest) / count(*) AS busiest_share,
+       min(created) AS first_retweet, max(created) AS last_retweet, retweeted_id IN (SELECT id FROM raw_posts) AS captured
+FROM r LEFT JOIN u USING (retweeted_id) GROUP BY retweeted_id
+"""
+
 TOP_POSTERS_SQL = """
 WITH u AS (SELECT "user".id AS user_id, "user".screen_name AS screen_name, id FROM raw_posts WHERE "user" IS NOT NULL),
 t AS (SELECT count(DISTINCT id) AS n FROM u),

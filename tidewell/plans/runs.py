@@ -23,6 +23,16 @@ def experiment_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.experiment_curves(read_epoch_logs(spark, data_dir))
 
 
+def compare_experiment_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss curves side by side for each dropout, layer count, hidden size and data size, all else equal."""
+    return R.compare_settings(experiment_curves(spark, data_dir))
+
+
+def optimizer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optimizers ranked by the validation accuracy their runs reach."""
+    return R.rank_optimizers(normalize_runs(spark, data_dir))
+
+
 def checkpoint_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines where a run would save weights: new lowest val_loss or every fifth epoch."""
     return R.checkpoint_epochs(read_epoch_logs(spark, data_dir))
@@ -140,6 +150,28 @@ SELECT lt.experiment, lt.epoch, lt.v.loss AS loss, lt.v.val_loss AS val_loss,
 FROM lt JOIN ok USING (experiment)
 """
 
+COMPARE_EXPERIMENT_SETTINGS_SQL = f"""
+WITH c AS ({EXPERIMENT_CURVES_SQL}),
+s AS (SELECT *, string_split(split_part(experiment, '_', 1), '.') AS p FROM c),
+m AS (SELECT 'dropout' AS comparison, p[2] || '.' || p[3] AS setting, * FROM s WHERE hidden = 512 AND layers = 2
+      UNION ALL SELECT 'layers', layers::VARCHAR, * FROM s WHERE hidden = 512 AND dropout = 0.7
+      UNION ALL SELECT 'hidden units', p[1], * FROM s WHERE dropout = 0.7 AND layers = 2
+      UNION ALL SELECT 'data', split_part(experiment, '_', 3), * FROM s
+      WHERE regexp_matches(experiment, '^p[0-9]+_data_[^_]+_[^_]+$'))
+SELECT comparison, setting, epoch, count(*) AS experiments, avg(loss) FILTER (WHERE NOT isnan(loss)) AS loss,
+       avg(val_loss) FILTER (WHERE NOT isnan(val_loss)) AS val_loss
+FROM m GROUP BY ALL
+"""
+
+OPTIMIZER_RANKING_SQL = _NORMALIZED + """,
+v AS (SELECT * FROM n WHERE metric = 'val_acc' AND NOT isnan(value)),
+t AS (SELECT run_file, max(value) AS best FROM v GROUP BY run_file),
+b AS (SELECT run_file, optimizer, best, min(epoch) AS best_epoch FROM v JOIN t USING (run_file) WHERE value = best GROUP BY ALL),
+o AS (SELECT optimizer, count(*) AS runs, round(avg(best), 9) AS mean_best, max(best) AS top_best,
+             avg(best_epoch) AS mean_best_epoch FROM b GROUP BY optimizer)
+SELECT row_number() OVER (ORDER BY mean_best DESC, optimizer NULLS FIRST)::INT AS rank, * FROM o
+"""
+
 PLATEAU_REPORT_SQL = _NORMALIZED.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + """,
 sq AS (SELECT run_file, metric, epoch, value,
               row_number() OVER (PARTITION BY run_file, metric ORDER BY epoch) AS rn
