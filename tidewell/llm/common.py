@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -33,6 +34,36 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return load_stage(spark, path)
 
 
+FILTER_BITS = 1 << 27
+
+
+class KeyFilter:
+    """Tells keys that may be in a table's column from keys that are not.
+
+    One bit for each remainder of the key: 16 MB however large the table is. A key that is in
+    the table always passes, so the filter only spares a join rows without a partner.
+    """
+
+    def __init__(self, keys: DataFrame, column: str) -> None:
+        slot = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+        rows = keys.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for row in rows.toLocalIterator():
+            part = np.frombuffer(row["bits"], np.uint8)
+            bits[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
+        self._packed = zlib.compress(bits.tobytes(), 1)
+
+    def test(self):
+        """A function that tells for an array of keys which of them pass."""
+        bits = np.frombuffer(zlib.decompress(self._packed), np.uint8)
+
+        def passes(keys: np.ndarray) -> np.ndarray:
+            slots = keys & (FILTER_BITS - 1)
+            return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+        return passes
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``flat[start:start + length]`` over all given ranges."""
     ends = np.cumsum(lengths)

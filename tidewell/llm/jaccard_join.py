@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import stage, texts
+from tidewell.llm.common import KeyFilter, stage, texts
 from tidewell.llm.components import components
 
 SLOTS = 1 << 24
@@ -99,7 +99,8 @@ def frequency_classes(docs: DataFrame, n: int) -> np.ndarray:
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [zlib.compress(total.tobytes(), 1)]})
 
     schema = "part long, counts binary"
-    partial = texts(docs).mapInArrow(count, schema).withColumn("salt", F.spark_partition_id() % 256)
+    # about as many groups as each of them has members
+    partial = texts(docs).mapInArrow(count, schema).withColumn("salt", F.floor(F.sqrt(F.spark_partition_id())))
     once = partial.groupBy("part", "salt").applyInPandas(add, schema)
     classes = np.zeros((parts, SLOTS // parts), np.uint8)
     for row in once.groupBy("part").applyInPandas(add, schema).toLocalIterator():  # SLOTS numbers in all
@@ -216,6 +217,19 @@ def candidates(found: DataFrame, percent: int) -> DataFrame:
     # two holders are known at once; only elements with more are looked up in the prefixes again
     twos = shared.where("times = 2 and low < high").select(F.col("high").alias("a"), F.col("low").alias("b"))
     more = stage(spark, shared.where("times > 2").select(F.col("element").alias("of"), "times", F.col("low").alias("hub")), "more")
+    wanted = KeyFilter(more, "of")
+
+    def look_up(batches):
+        passes = wanted.test()
+        for batch in batches:
+            prefix = batch.column(2)
+            element = prefix.flatten().to_numpy()
+            rows = np.repeat(np.arange(len(batch)), prefix.value_lengths().to_numpy())
+            hit = passes(element)
+            found = batch.select(["doc_id", "size"]).take(pa.array(rows[hit]))
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(element[hit])], ["doc_id", "size", "element"])
+
+    elements = heads.mapInArrow(look_up, "doc_id long, size long, element long")
     alike = stage(spark, elements.join(more, F.col("element") == F.col("of")).drop("of"), "alike")
     often = alike.where(F.col("times") > FEW)
     rare = alike.where(F.col("times") <= FEW)
@@ -243,7 +257,7 @@ def family_members(found: DataFrame, percent: int) -> DataFrame:
     members = stage(spark, sets.join(groups, "key").join(families, "node").select(
         "doc_id", F.col("component").alias("family"), "whole", "size"), "members")
     counts = members.groupBy(F.col("family").alias("f")).agg(F.count("*").alias("members")).where("members > 1")
-    return members.join(counts, F.col("family") == F.col("f")).drop("f")
+    return stage(spark, members.join(counts, F.col("family") == F.col("f")).drop("f"), "families")
 
 
 def _block(total: str):
@@ -264,7 +278,14 @@ def links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFram
 
     spark = docs.sparkSession
     wanted = members.select(F.col("doc_id").alias("of"), "family", "members", "whole")
-    read = texts(docs).join(wanted, F.col("doc_id") == F.col("of")).select("doc_id", "family", "members", "text")
+    chosen = KeyFilter(members, "doc_id")
+
+    def choose(batches):
+        passes = chosen.test()
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch.column(0).to_numpy())))
+
+    read = texts(docs).where("doc_id is not null").mapInArrow(choose, "doc_id long, text string").join(wanted, F.col("doc_id") == F.col("of")).select("doc_id", "family", "members", "text")
     sets = stage(spark, read.mapInArrow(run, "doc_id long, family long, members long, shingles binary"), "sets")
     columns = ["family", "x", "y", "side", "doc_id", "shingles"]
     small = sets.where(F.col("members") <= BLOCK).withColumns({"x": F.lit(0), "y": F.lit(0), "side": F.lit(2)})
