@@ -118,6 +118,18 @@ def test_similarity_groups_equal_brute_force(docs, rows, empty, monkeypatch, blo
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_similar_documents_of_one_prefix_are_linked_without_outside_links(spark):
+    words = [f"word{i}" for i in range(40)]
+    # the shingles that differ are frequent, so they come after the prefix
+    frequent = [" ".join([*words[-4:], last]) for last in ("here", "there")]
+    made = [" ".join([*words, last]) for last in ("here", "there")] + frequent * 5
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").coalesce(1)
+    found = jaccard_join.prefixes(docs, 5, 75).where("doc_id < 2").collect()
+    assert len({r.key for r in found}) == 1 and len({r.whole for r in found}) == 2
+    groups = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert groups == {0: 0, 1: 0} | {i: 2 + i % 2 for i in range(2, 12)}
+
+
 def test_rule_measures_equal_brute_force_and_clean_documents_stay(docs, rows, empty):
     found = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
     for doc_id, text in rows:

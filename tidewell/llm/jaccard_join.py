@@ -254,8 +254,9 @@ def family_members(found: DataFrame, percent: int) -> DataFrame:
     families = components(candidates(found, percent))
     groups = found.where("prefix is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
     sets = found.where("size > 0").groupBy("whole", "size", "key").agg(F.min("doc_id").alias("doc_id"))
-    members = stage(spark, sets.join(groups, "key").join(families, "node").select(
-        "doc_id", F.col("component").alias("family"), "whole", "size"), "members")
+    # a group without links to others may still hold different sets: it is a family of its own
+    members = stage(spark, sets.join(groups, "key").join(families, "node", "left").select(
+        "doc_id", F.coalesce("component", "node").alias("family"), "whole", "size"), "members")
     counts = members.groupBy(F.col("family").alias("f")).agg(F.count("*").alias("members")).where("members > 1")
     return stage(spark, members.join(counts, F.col("family") == F.col("f")).drop("f"), "families")
 
