@@ -202,6 +202,26 @@ def test_shared_passages_are_found_and_others_left_alone(docs, rows, empty):
     assert shared_passages.shared_passages(empty).count() == 0
 
 
+def test_edited_passages_are_found_as_by_brute_force(spark):
+    rng = random.Random(8)
+    made = []
+    for _ in range(150):  # made-up passages with up to two words changed, each between other words
+        passage = prose(rng, 50).split()
+        edited = list(passage)
+        for at in rng.sample(range(50), 2):
+            edited[at] = "edited"
+        made += [" ".join([prose(rng, 40), *p, prose(rng, 40)]) for p in (passage, edited)]
+    sets = [[tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)] for t in made]
+    wanted = set()
+    for d, own in enumerate(sets):
+        hit = [x in set(sets[d ^ 1]) for x in own]
+        if any(100 * sum(hit[i:i + 46]) >= 75 * 46 for i in range(len(hit) - 45)):
+            wanted.add(d)
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert len(wanted) > 100
+    assert {r.doc_id for r in shared_passages.shared_passages(docs).collect()} == wanted
+
+
 def test_secret_spans_equal_python_matches_and_rescans_read_nothing(spark, docs, empty):
     # made-up credentials
     texts = ["password = abc123xyz, token:ab", 'api_key": "k-12345678" secret: token: abcdef', "AKIA" + "Z9" * 8 + " AKIA12",
