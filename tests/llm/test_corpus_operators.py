@@ -222,6 +222,17 @@ def test_edited_passages_are_found_as_by_brute_force(spark):
     assert {r.doc_id for r in shared_passages.shared_passages(docs).collect()} == wanted
 
 
+def test_passages_are_found_behind_documents_that_quote_a_part(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 50).split()
+    # made-up texts: many quote 30 words of the passage, two have all of it
+    made = [" ".join([prose(rng, 60), *passage[at:at + 30], prose(rng, 60)]) for at in [0, 10, 20] * 10]
+    made[14:14] = [" ".join([prose(rng, 60), *passage, prose(rng, 60)]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = shared_passages.shared_passages(docs).collect()
+    assert {(r.doc_id, r.partner_id) for r in found} == {(14, 15), (15, 14)}
+
+
 def test_secret_spans_equal_python_matches_and_rescans_read_nothing(spark, docs, empty):
     # made-up credentials
     texts = ["password = abc123xyz, token:ab", 'api_key": "k-12345678" secret: token: abcdef', "AKIA" + "Z9" * 8 + " AKIA12",
