@@ -16,30 +16,47 @@ from tidewell.llm.jobs import RANK_FILE, rotating_weights, tokenizer_file
 from tidewell.sources.tables import read_table
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which no two rows share: the doc_id, or a new number where that is null or repeated."""
+    spark = docs.sparkSession
+    repeated = docs.groupBy(F.col("doc_id").alias("of")).count().where("count > 1 and of is not null").select("of")
+    repeated = stage(spark, repeated, "repeated_ids")
+    new = F.xxhash64(F.monotonically_increasing_id(), F.lit("row"))
+    keyed = docs.withColumn("new", new).join(repeated, F.col("doc_id") == F.col("of"), "left").withColumn(
+        "row_key", F.when(F.col("of").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.col("new")))
+    return stage(spark, keyed.select(*docs.columns, "row_key"), "keyed")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The documents with their row_key in place of the doc_id."""
+    return docs.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
 def keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``, with their own columns."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose row_key is a doc_id in ``kept``, with their own columns."""
+    return docs.join(kept.select(F.col("doc_id").alias("of")), F.col("row_key") == F.col("of"), "left_semi")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the rules keep. Rows without a doc_id cannot be addressed and go."""
-    return keep(docs, quality_rules.judge(docs).where("kept"))
+    """Documents that the rules keep, each with a key of its own for the steps that follow."""
+    docs = with_keys(docs)
+    return keep(docs, quality_rules.judge(by_key(docs)).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text; a row that is stored twice stays once."""
-    return keep(docs, exact_dedup.exact_groups(docs).where("kept")).dropDuplicates(["doc_id"])
+    """One document of each text."""
+    return keep(docs, exact_dedup.exact_groups(by_key(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one of smallest doc_id, of each group of similar documents."""
-    return keep(docs, jaccard_join.similar_groups(docs).where("doc_id = component_id"))
+    """One document, the one of smallest key, of each group of similar documents."""
+    return keep(docs, jaccard_join.similar_groups(by_key(docs)).where("doc_id = component_id"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated as often as the source mix takes them."""
-    copies = mixing.mix(docs, rotating_weights).select(F.col("doc_id").alias("of"), "copies").where("copies > 0").distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("of")).withColumn(
+    copies = mixing.mix(by_key(docs), rotating_weights).select(F.col("doc_id").alias("of"), "copies").where("copies > 0")
+    return docs.join(copies, F.col("row_key") == F.col("of")).withColumn(
         "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewell.llm import (
     bpe,
     exact_dedup,
@@ -292,3 +293,14 @@ def test_scan_job_counts_and_lists_spans(spark, tmp_path):
     assert (first.n_assign, first.n_access, first.n_hex, first.spans) == (2, 0, 0, spans)
     assert first.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
     assert (second.n_assign, second.spans, second.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_pipeline_keeps_different_texts_of_one_id_and_texts_without_id(spark):
+    rng = random.Random(11)
+    made = [prose(rng, 80) for _ in range(5)]
+    ids = [1, 1, None, None, 2]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in [*zip(ids, made, strict=True), (1, made[0])]],
+                                 "doc_id long, text string, source string")
+    for apply in (corpus_pipeline.apply_quality_rules, corpus_pipeline.drop_exact_copies):
+        docs = apply(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(zip(ids, made, strict=True))
