@@ -21,6 +21,7 @@ from tidewell.llm.common import WordIndex, gather, slices, texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODED = "doc_id long, n_tokens long, ids binary"
+NAMES = ["doc_id", "n_tokens", "ids", "decoded"]
 NONE = np.iinfo(np.int32).max
 
 
@@ -169,27 +170,35 @@ def encode_words(words: list[str], table: MergeTable, splitter) -> tuple[np.ndar
     return flat, ends[bounds[:-1]], np.diff(ends[bounds])
 
 
-def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_ids(ids: bytes, table: MergeTable) -> bytes:
+    numbers = np.frombuffer(ids, "<u4")
+    return gather(table.bytes, table.starts[numbers], table.lengths[numbers]).tobytes()
+
+
+def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Encode every text: (doc_id, n_tokens, ids), ids as little-endian unsigned 32-bit integers.
 
-    ``rank_file`` is the content of a rank file (base64 token and rank per line); it
-    travels with the task. Null and empty texts have no tokens. Repeated rows and null
-    ids pass through. No special tokens are recognised or added.
+    With ``decoded``, the bytes that the ids decode to follow, without a second pass. ``rank_file``
+    is the content of a rank file (base64 token and rank per line); it travels with the task. Null and
+    empty texts have no tokens. Repeated rows and null ids pass through. No special tokens are recognised
+    or added. An empty table gives an empty result; a very long text is encoded whole, by its distinct words.
     """
     def run(batches):
         table, splitter = merge_table(rank_file), regex.compile(pattern)
-        for ids, rows in slices(batches):
+        for ids, rows in slices(batches, 4_000_000):
             words = WordIndex()
             numbered = [words.add(text) for text in rows]
             rows.clear()
             flat, starts, lengths = encode_words(words.words(), table, splitter)
             for at in range(0, len(ids), 1000):
-                out = [gather(flat, starts[w], lengths[w]).astype("<u4") for w in numbered[at:at + 1000]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at:at + 1000], pa.int64()), pa.array([len(x) for x in out], pa.int64()),
-                     pa.array([x.tobytes() for x in out], pa.binary())], ["doc_id", "n_tokens", "ids"])
+                out = [gather(flat, starts[w], lengths[w]).astype("<u4").tobytes() for w in numbered[at:at + 1000]]
+                columns = [pa.array(ids[at:at + 1000], pa.int64()), pa.array([len(x) // 4 for x in out], pa.int64()),
+                           pa.array(out, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([decode_ids(x, table) for x in out], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, NAMES[:len(columns)])
 
-    return texts(docs).mapInArrow(run, ENCODED)
+    return texts(docs).mapInArrow(run, ENCODED + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -197,11 +206,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     def run(batches):
         table = merge_table(rank_file)
         for batch in batches:
-            out = []
-            for ids in batch.column(2):
-                ids = np.frombuffer(ids.as_py() or b"", "<u4")
-                out.append(gather(table.bytes, table.starts[ids], table.lengths[ids]).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())],
-                                             ["doc_id", "n_tokens", "ids", "decoded"])
+            out = [decode_ids(ids.as_py() or b"", table) for ids in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], NAMES)
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, ENCODED + ", decoded binary")

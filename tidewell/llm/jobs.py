@@ -37,9 +37,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
-    ranks = tokenizer_file(RANK_FILE, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.encode(documents, tokenizer_file(RANK_FILE, tokenizer_dir), decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
