@@ -72,6 +72,7 @@ CASES = [
     ("retweet_spread", posts.retweet_spread, posts.RETWEET_SPREAD_SQL),
     ("window_sentiment_means_late", bus.window_sentiment_means_late, bus.WINDOW_SENTIMENT_MEANS_LATE_SQL),
     ("keyword_pair_titles", titles.keyword_pair_titles, titles.KEYWORD_PAIR_TITLES_SQL),
+    ("hourly_talking_points", sentiment.hourly_talking_points, sentiment.HOURLY_TALKING_POINTS_SQL),
     ("top_title_lemmas", titles.top_title_lemmas, titles.TOP_TITLE_LEMMAS_SQL),
 ]
 
@@ -80,6 +81,7 @@ LARGE_CASES = [
     ("prune_dictionary", corpus.prune_dictionary, corpus.PRUNE_DICTIONARY_SQL),
     ("bag_of_words", corpus.bag_of_words, corpus.BAG_OF_WORDS_SQL),
     ("tfidf_weights", corpus.tfidf_weights, corpus.TFIDF_WEIGHTS_SQL),
+    ("similar_films", corpus.similar_films, corpus.SIMILAR_FILMS_SQL),
     ("vocab_coverage", corpus.vocab_coverage, corpus.VOCAB_COVERAGE_SQL),
 ]
 

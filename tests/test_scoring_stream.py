@@ -28,11 +28,11 @@ def test_scoring_stream_restart_and_batch_parity(spark, sf001, tmp_path):
     second = [_message(i, i, f"a{i}") for i in range(20, 30)] + [_message(5, 40, "r5"), _message(21, 41, "r21")]
     src = tmp_path / "bus"
     spark.createDataFrame(first, POST_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / "1"))
-    dirs = {k: str(tmp_path / k) for k in ("scored", "ids", "quarantine", "ckpt")}
-    bus.run_scoring_stream(spark, str(src / "*"), loaded, dirs["scored"], dirs["ids"], dirs["quarantine"], dirs["ckpt"])
+    dirs = {k: str(tmp_path / k) for k in ("scored", "quarantine", "ckpt")}
+    bus.run_scoring_stream(spark, str(src / "*"), loaded, dirs["scored"], dirs["quarantine"], dirs["ckpt"])
     # Messages land while the job is stopped; the restarted job scores only those.
     spark.createDataFrame(second, POST_MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / "2"))
-    bus.run_scoring_stream(spark, str(src / "*"), loaded, dirs["scored"], dirs["ids"], dirs["quarantine"], dirs["ckpt"])
+    bus.run_scoring_stream(spark, str(src / "*"), loaded, dirs["scored"], dirs["quarantine"], dirs["ckpt"])
     streamed = bus.read_scored(spark, dirs["scored"])
     rows = streamed.collect()
     assert sorted(int(r.id) for r in rows) == list(range(30))

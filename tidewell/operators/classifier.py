@@ -10,15 +10,18 @@ pipeline are saved together, so serving encodes exactly as training did.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tidewell.operators.vocab import encode_sequences, word_numbers
 
@@ -115,3 +118,19 @@ def evaluate(scored: DataFrame, group_col: str = "split", prob: str = "sentiment
     return scored.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg(hit).alias("accuracy"), F.avg(ll).alias("log_loss")
     )
+
+
+@dataclass
+class BatchPredictor:
+    """A caller's own model in place of a ``SentimentModel``, for tables and streams alike.
+
+    ``load`` runs once in each Python worker and returns the function that gives an array of texts their
+    probabilities of being positive. A null text is scored like an empty one.
+    """
+
+    load: Callable[[], Callable[[np.ndarray], np.ndarray]]
+    batch_size: int = 1000
+
+    def score(self, df: DataFrame, text_col: str = "text", out: str = "sentiment") -> DataFrame:
+        predict = predict_batch_udf(self.load, return_type=DoubleType(), batch_size=self.batch_size)
+        return df.withColumn(out, predict(F.coalesce(F.col(text_col), F.lit(""))))

@@ -8,6 +8,8 @@ keeps a hot key (a bot account, a trending tag) from landing whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,3 +188,61 @@ def posts_by_country(raw: DataFrame) -> DataFrame:
 def dedupe_posts_by_id(df: DataFrame, cols) -> DataFrame:
     """One row per id; copies of an id share these columns, so the smallest value is taken."""
     return df.groupBy("id").agg(*[F.min(c).alias(c) for c in cols])
+
+
+def tag_sentiment(raw: DataFrame, model, lang: str = "en") -> DataFrame:
+    """(hour, tag, posts, sentiment): distinct posts of one language with a tag, and the mean score of their texts.
+
+    ``model`` adds ``sentiment`` to a table of texts. Redeliveries collapse before the texts are scored, and
+    posts before they are counted, so a trending tag does not burden one task. Posts without a time are left out.
+    """
+    tags = F.array_sort(F.array_distinct(F.array_compact(lower_tags(raw))))
+    hour = time_bucket(parse_post_time(F.col("created_at")), "hour")
+    tagged = filter_lang(raw, lang).select("id", hour.alias("hour"), resolve_text(raw).alias("text"), tags.alias("tags")).where(
+        F.col("hour").isNotNull() & (F.size("tags") > 0)).distinct()
+    scored = model.score(tagged).select("hour", "id", "text", "sentiment", F.explode("tags").alias("tag")).distinct()
+    per_post = scored.groupBy("hour", "tag", "id").agg(F.sum("sentiment").alias("total"), F.count("*").alias("texts"))
+    return per_post.groupBy("hour", "tag").agg(
+        F.count("*").alias("posts"), (F.sum("total") / F.sum("texts")).alias("sentiment"))
+
+
+def account_links(raw: DataFrame) -> DataFrame:
+    """(user_id, linked_id): accounts and the other accounts whose posts they retweeted, each pair once."""
+    posts = raw.where(F.col("user.id").isNotNull())
+    retweets = posts.where(F.col("retweeted_status.id").isNotNull()).select(
+        F.col("user.id").alias("user_id"), F.col("retweeted_status.id").alias("retweeted")).distinct()
+    owners = posts.select("id", F.col("user.id").alias("linked_id")).distinct()
+    return retweets.join(owners, F.col("retweeted") == F.col("id")).where("user_id <> linked_id").select(
+        "user_id", "linked_id").distinct()
+
+
+def influence(raw: DataFrame, follow: float = 0.85, precision: float = 1e-4) -> DataFrame:
+    """(user_id, retweeted_by, score) of every account: how likely a reader who follows retweets ends up there.
+
+    A reader goes on to a random account that the present one retweeted with probability ``follow``, else, or
+    where it retweeted none, to any account. The scores add up to 1. Leaving out the accounts without links on the way
+    scales all scores alike, so each round only passes on what the links carry; scores only grow, and the
+    rounds end once all that is still to come is below ``precision`` of the smallest score.
+    """
+    links = account_links(raw).checkpoint()
+    shares = links.join(links.groupBy("user_id").agg((follow / F.count("*")).alias("part")), "user_id").checkpoint()
+    accounts = raw.select(F.col("user.id").alias("user_id")).where("user_id is not null").distinct()
+    accounts = accounts.join(links.groupBy(F.col("linked_id").alias("user_id")).agg(F.count("*").alias("retweeted_by")), "user_id", "left")
+    accounts = accounts.select("user_id", F.coalesce("retweeted_by", F.lit(0)).alias("retweeted_by"))
+    step = accounts.select("user_id", F.lit(1.0).alias("passed"))
+    reached = [step]
+    while True:
+        step = shares.join(step, "user_id").groupBy(F.col("linked_id").alias("user_id")).agg(
+            F.sum(F.col("part") * F.col("passed")).alias("passed")).checkpoint()
+        reached.append(step)
+        if (step.agg(F.sum("passed")).first()[0] or 0.0) * follow / (1 - follow) < precision:
+            break
+        if len(reached) == 10:
+            reached = [_summed(reached).checkpoint()]
+    total = _summed(reached).checkpoint()
+    return accounts.join(total, "user_id").select(
+        "user_id", "retweeted_by", (F.col("passed") / total.agg(F.sum("passed")).scalar()).alias("score"))
+
+
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts).groupBy("user_id").agg(F.sum("passed").alias("passed"))

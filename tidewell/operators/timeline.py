@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.functions.text import clean_post, word_index_tokens
 from tidewell.functions.timefmt import hour_ranges_predicate, time_bucket
 
 
@@ -142,6 +143,39 @@ def window_means(df: DataFrame, ts: str = "posted_at", size: str = "10 seconds")
     ).select(F.col("w.start").alias("window_start"), "posted_at", "sentiment", "n_posts")
 
 
+def talking_points(scored: DataFrame, hours, k: int = 10) -> DataFrame:
+    """(hour, rank, word, posts, weight, sentiment): the words that set each of ``hours`` apart from the others.
+
+    A word weighs the hour's posts with it times the logarithm of how rare it is among all posts. A post
+    counts once in an hour, with the words of all its stored texts; a null text has none. Repeats collapse
+    per post first, so a word that everybody uses is never counted by a single task.
+    """
+    rows = scored.where(hour_ranges_predicate(F.col("posted_at"), hours)).select(
+        time_bucket(F.col("posted_at"), "hour").alias("hour"), "id", "sentiment", "text")
+    posts = rows.select("hour", "id").distinct().agg(F.count("*")).scalar()
+    words = F.array_distinct(word_index_tokens(clean_post(F.col("text"))))
+    said = rows.select("hour", "id", "sentiment", F.explode(words).alias("word")).distinct()
+    per_post = said.groupBy("hour", "word", "id").agg(F.sum("sentiment").alias("total"), F.count("sentiment").alias("scores"))
+    per_hour = per_post.groupBy("hour", "word").agg(
+        F.count("*").alias("posts"), (F.sum("total") / F.sum("scores")).alias("sentiment"))
+    everywhere = F.sum("posts").over(Window.partitionBy("word"))
+    weighed = per_hour.withColumn("weight", F.round(F.col("posts") * F.log(posts / everywhere), 6)).where("weight > 0")
+    order = Window.partitionBy("hour").orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "hour", "rank", "word", "posts", "weight", "sentiment")
+
+
+def score_changes(rescored: DataFrame) -> DataFrame:
+    """(hour, posts, old_sentiment, new_sentiment, changed) from posts with a stored and a new score.
+
+    ``changed`` counts the posts whose label differs between the columns ``sentiment`` and ``new_sentiment``.
+    """
+    labels = [label_score(F.col(score))[0] for score in ("sentiment", "new_sentiment")]
+    return rescored.groupBy(time_bucket(F.col("posted_at"), "hour").alias("hour")).agg(
+        F.count("*").alias("posts"), F.avg("sentiment").alias("old_sentiment"),
+        F.avg("new_sentiment").alias("new_sentiment"), F.count_if(labels[0] != labels[1]).alias("changed"))
+
+
 def preview(df: DataFrame, key: str, n: int = 5, last: bool = False) -> DataFrame:
     """First (or last) n rows by ``key``; a top-k, not a full sort."""
     return df.orderBy(F.col(key).desc() if last else F.col(key).asc()).limit(n)

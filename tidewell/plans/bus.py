@@ -9,10 +9,12 @@ from tidewell.operators.classifier import SentimentModel
 from tidewell.operators.messages import (
     MESSAGE_COLUMNS, decode_messages, earliest_per_post, valid_messages,
 )
+from tidewell.operators.timeline import sentiment_timeline
 from tidewell.plans.classifier import train_model
+from tidewell.plans.sentiment import BROADCAST_HOURS
 from tidewell.session import work_dir
-from tidewell.sources.tables import read_table, table_path
-from tidewell.streaming import bus
+from tidewell.sources.tables import read_table, stage_exists, table_path
+from tidewell.streaming import bus, listener
 
 
 def parse_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def score_post_stream(spark: SparkSession, data_dir: str, model_path: str | None
         train_model(spark, data_dir)[0].save(model_path)
     loaded = SentimentModel.load(spark, model_path)
     bus.run_scoring_stream(spark, table_path(data_dir, "post_messages"), loaded, f"{base}/scored",
-                           f"{base}/ids", f"{base}/quarantine", f"{base}/checkpoints/scoring")
+                           f"{base}/quarantine", f"{base}/checkpoints/scoring")
     bus.run_window_stream(spark, f"{base}/scored", f"{base}/windows", f"{base}/checkpoints/windows")
     scored = bus.read_scored(spark, f"{base}/scored")
     bus.drain_windows(spark, scored, f"{base}/windows")
@@ -74,7 +76,7 @@ def window_sentiment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second window means of the stored scored rows, as the second sink stores them.
 
     Streams the scored table through a watermarked window aggregation (each
-    window appended once), then drains the windows still open at the end.
+    window appended once), then adds the windows still open at the end.
     """
     base = work_dir(spark, "window_means")
     source = table_path(data_dir, "scored_posts")
@@ -96,6 +98,42 @@ def window_sentiment_means_late(spark: SparkSession, data_dir: str) -> DataFrame
     return bus.late_window_means(spark, read_table(spark, data_dir, "scored_arrivals"), work_dir(spark, "late_arrivals"))
 
 
+def run_broadcast(spark: SparkSession, source: str, model: SentimentModel, base: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take the posts that have arrived at ``source`` through all steps of the live project; returns the scored table.
+
+    Each step reads the table that the one before appends to and keeps its own checkpoint, so
+    a later call with the same ``base`` goes on where this one or a crashed one ended.
+    ``messages`` holds the bus messages as JSON, ``scored`` each post once, ``windows`` the ten-second means.
+    """
+    listener.run_listener(spark, source, f"{base}/messages", f"{base}/checkpoints/messages",
+                          max_files_per_trigger=max_files_per_trigger)
+    bus.run_published_scoring(spark, f"{base}/messages", model, f"{base}/scored", f"{base}/checkpoints/scored",
+                              max_files_per_trigger)
+    bus.run_window_stream(spark, f"{base}/scored", f"{base}/windows", f"{base}/checkpoints/windows", delay="1 day",
+                          max_files_per_trigger=max_files_per_trigger)
+    scored = bus.read_scored(spark, f"{base}/scored")
+    bus.drain_windows(spark, scored, f"{base}/windows")
+    return scored
+
+
+def broadcast_report(spark: SparkSession, data_dir: str, model_path: str | None = None, base: str | None = None,
+                     max_files_per_trigger: int | None = None, hours=BROADCAST_HOURS) -> DataFrame:
+    """The live project end to end: raw posts to bus messages, scored posts and the timeline of the broadcast night.
+
+    ``base`` names the folder of an earlier run that is to go on; by default a new one starts. Without a
+    ``model_path`` the classifier is trained on the labelled file first.
+    """
+    base = base or work_dir(spark, "broadcast")
+    if model_path is None:
+        model_path = f"{base}/model"
+        if not stage_exists(spark, f"{model_path}/vocabulary"):
+            train_model(spark, data_dir)[0].save(model_path)
+    scored = run_broadcast(spark, table_path(data_dir, "raw_posts"), SentimentModel.load(spark, model_path), base,
+                           max_files_per_trigger)
+    return sentiment_timeline(scored, hours)
+
+
 # SQL statement of what the window-means job returns (DuckDB dialect), used in tests.
 WINDOW_SENTIMENT_MEANS_SQL = """
 WITH w AS (SELECT to_timestamp(floor(epoch(posted_at) / 10) * 10) AS window_start, sentiment, epoch(posted_at) AS s

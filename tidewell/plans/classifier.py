@@ -9,8 +9,9 @@ from tidewell.functions.text import clean_post
 from tidewell.operators import vocab as V
 from tidewell.operators import wordvec as WV
 from tidewell.operators.classifier import SentimentModel, evaluate, fit_classifier
-from tidewell.operators.posts import dedupe_posts_by_id, filter_lang, resolve_text
-from tidewell.operators.timeline import label_score
+from tidewell.operators.posts import dedupe_posts_by_id, filter_lang, resolve_text, tag_sentiment
+from tidewell.operators.timeline import label_score, score_changes
+from tidewell.plans.sql import SQL_CLEAN_TEXT, SQL_TOKENS
 from tidewell.session import work_dir
 from tidewell.sources.labeled import by_position, labeled_posts
 from tidewell.sources.tables import read_table
@@ -124,6 +125,27 @@ def score_posts_batch(spark: SparkSession, data_dir: str, model_path: str | None
     return scored.select("id", "sentiment", label.alias("label"), score.alias("score"))
 
 
+def hashtag_sentiment(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Posts and mean score per hour and hashtag of the English feed, by default with a newly trained classifier."""
+    return tag_sentiment(read_table(spark, data_dir, "raw_posts"), model or train_model(spark, data_dir)[0])
+
+
+def rescore_stored_posts(spark: SparkSession, data_dir: str, model=None, out: str | None = None) -> DataFrame:
+    """Score all stored posts again and show per hour how far the new scores depart from the stored ones.
+
+    ``model`` is a ``SentimentModel``, a caller's own model in a ``BatchPredictor``, or by default a newly
+    trained classifier. The posts with their new scores go to a table of their own at ``out``; the stored table stays as it is.
+    Rows stored twice count once; a post stored with two scores counts twice.
+    """
+    base = work_dir(spark, "rescored")
+    stored = read_table(spark, data_dir, "scored_posts")
+    model = model or train_model(spark, data_dir)[0]
+    model.score(stored.distinct(), out="new_sentiment").write.parquet(f"{base}/both")
+    both = spark.read.parquet(f"{base}/both")
+    both.withColumn("sentiment", F.col("new_sentiment")).select(*stored.columns).write.parquet(out or f"{base}/posts")
+    return score_changes(both)
+
+
 # SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 READ_LABELED_POSTS_SQL = """
 SELECT id, text, CASE sentiment WHEN 0 THEN 0 WHEN 4 THEN 1 END AS label
@@ -136,29 +158,14 @@ u AS (SELECT id, ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT / 42
 SELECT id, CASE WHEN u < 0.675 THEN 'train' WHEN u < 0.9 THEN 'test' ELSE 'unused' END AS split FROM u
 """
 
-# Unicode whitespace as Python's str.isspace() sees it, spelled out for engines whose \s is ASCII-only.
-_SQL_WS = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-
-_SQL_CLEAN_TEXT = (
-    "regexp_replace(regexp_replace(lower(replace(regexp_replace(regexp_replace(regexp_replace(text, "
-    f"'http[^{_SQL_WS}]+', '', 'g'), '@[A-Za-z0-9]+', '', 'g'), '#[A-Za-z0-9]+', '', 'g'), 'RT', '')), "
-    f"'^[{_SQL_WS}]+', ''), '[{_SQL_WS}]+$', '')"
-)
-
-CLEAN_POST_TEXT_SQL = f"SELECT id, text, {_SQL_CLEAN_TEXT} AS clean_text FROM labeled_posts"
-
-# Word-index tokens: punctuation except the apostrophe, tab and newline become spaces.
-_SQL_TOKENS = (
-    "list_filter(string_split(regexp_replace(lower({src}), "
-    "'[!\"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~\\t\\n]', ' ', 'g'), ' '), lambda x: x <> '')"
-)
+CLEAN_POST_TEXT_SQL = f"SELECT id, text, {SQL_CLEAN_TEXT} AS clean_text FROM labeled_posts"
 
 _SQL_VOCAB = f"""
 rows AS (SELECT id, text, CASE sentiment WHEN 0 THEN 0 WHEN 4 THEN 1 END AS label FROM labeled_posts
          WHERE sentiment IN (0, 4)),
 train AS (SELECT * FROM rows
           WHERE ('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::UBIGINT / 4294967296.0 < 0.675),
-tk AS (SELECT id, text, {_SQL_TOKENS.format(src="text")} AS toks FROM train),
+tk AS (SELECT id, text, {SQL_TOKENS.format(src="text")} AS toks FROM train),
 occ AS (SELECT id, text, generate_subscripts(toks, 1) AS pos, unnest(toks) AS word FROM tk),
 cnt AS (SELECT word, count(*) AS count, min((id, text, pos)) AS first FROM occ GROUP BY word),
 vocab AS (SELECT word, row_number() OVER (ORDER BY count DESC, first ASC)::INT AS idx, count FROM cnt
@@ -168,7 +175,7 @@ vocab AS (SELECT word, row_number() OVER (ORDER BY count DESC, first ASC)::INT A
 FIT_POST_VOCABULARY_SQL = "WITH " + _SQL_VOCAB + "SELECT word, idx, count FROM vocab"
 
 ENCODE_POST_SEQUENCES_SQL = "WITH " + _SQL_VOCAB + f""",
-enc AS (SELECT id, text, label, {_SQL_TOKENS.format(src=_SQL_CLEAN_TEXT)} AS toks FROM rows),
+enc AS (SELECT id, text, label, {SQL_TOKENS.format(src=SQL_CLEAN_TEXT)} AS toks FROM rows),
 m AS (SELECT map(list(word), list(idx)) AS m FROM vocab),
 ids AS (SELECT id, text, label, list_filter(list_transform(toks, lambda x: m[x]), lambda v: v IS NOT NULL) AS ids
         FROM enc, m)

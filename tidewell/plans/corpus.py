@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.hashing import md5_text_u32
 from tidewell.operators import corpus as C
 from tidewell.operators import topics as TP
+from tidewell.operators.neighbours import nearest_documents
 from tidewell.operators.subtitles import clean_subtitle_files as _clean
 from tidewell.sources.tables import read_table
 
@@ -54,6 +55,11 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.tfidf(C.document_tokens(docs), _n_docs(docs))
 
 
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five films with the most similar dialogue to each film's."""
+    return nearest_documents(tfidf_weights(spark, data_dir).checkpoint(), "catalog_id", 5)
+
+
 def vocab_coverage(spark: SparkSession, data_dir: str, probes=COVERAGE_PROBES) -> DataFrame:
     """Whether each probe word survived dictionary pruning, with its document frequency."""
     docs = _docs(spark, data_dir)
@@ -280,3 +286,11 @@ def cluster_topic_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = lda_topics_tfidf(spark, data_dir).select("catalog_id", "top_topic")
     return clusters.join(topics, "catalog_id").groupBy("cluster", "top_topic").agg(
         F.count(F.lit(1)).alias("documents"))
+
+SIMILAR_FILMS_SQL = f"""
+WITH w AS ({TFIDF_WEIGHTS_SQL}),
+p AS (SELECT a.catalog_id, b.catalog_id AS other_id, round(sum(a.weight * b.weight), 9) AS similarity
+      FROM w a JOIN w b ON a.term = b.term AND a.catalog_id <> b.catalog_id GROUP BY ALL)
+SELECT catalog_id, row_number() OVER (PARTITION BY catalog_id ORDER BY similarity DESC, other_id) AS rank, other_id, similarity
+FROM p QUALIFY rank <= 5
+"""

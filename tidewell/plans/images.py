@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.hashing import hashed_normal
+from tidewell.operators import image_model as VAE
 from tidewell.operators import images as IM
+from tidewell.operators.nearest_images import nearest_images
 from tidewell.session import work_dir
 from tidewell.sources.tables import read_table
 
 CODE_SIZE = 32
+PIXELS = IM.FEATURES
 SHUFFLE_SEED = "1"
 
 
@@ -82,55 +83,77 @@ def sample_latent_images(spark: SparkSession, data_dir: str, n: int = 64) -> Dat
     return IM.latent_samples(spark, codec, n)
 
 
-def _latents(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0, fitted=None) -> tuple:
-    prepared, codec = fitted or _codec(spark, data_dir, k)
-    codes = codec.encode(prepared).join(prepared.select("image_id", "split", "features"), "image_id")
-    logvar = F.array(*[F.lit(float(2.0 * math.log(max(s, 1e-12)))) for s in codec.code_std])
-    eps = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda i: hashed_normal("eps", F.lit(epoch), F.col("image_id"), i))
-    training = F.col("split") == "Training"
-    z = F.when(training, IM.reparameterize(F.col("code"), F.col("logvar"), F.col("eps"), True)).otherwise(F.col("code"))
-    lat = codes.withColumn("logvar", logvar).withColumn("eps", eps).withColumn("z", F.transform(z, lambda v: v.cast("float")))
-    return lat, codec
+def _fitted(spark: SparkSession, data_dir: str, epochs: int) -> tuple[DataFrame, VAE.ImageModel]:
+    """Prepared features and a model trained on the training images."""
+    prepared = _prepared(spark, data_dir).checkpoint(eager=True)
+    return prepared, VAE.fit(prepared.where(F.col("split") == "Training"), CODE_SIZE, epochs, PIXELS)
 
 
-def reparameterize_latents(spark: SparkSession, data_dir: str, epoch: int = 0) -> DataFrame:
-    """Per image: latent draw mu + eps * exp(logvar / 2) for training images, mu for test images."""
-    lat, _ = _latents(spark, data_dir, CODE_SIZE, epoch)
-    return lat.select("image_id", "split", F.col("code").alias("mu"), "logvar", "z")
+def _latents(prepared: DataFrame, model: VAE.ImageModel, epoch: int) -> DataFrame:
+    """(image_id, split, mu, logvar, z): in training the code is drawn around the mean, in testing it is the mean."""
+    eps = F.transform(F.sequence(F.lit(0), F.lit(CODE_SIZE - 1)),
+                      lambda i: hashed_normal("eps", F.lit(epoch), F.col("image_id"), i))
+    latents = model.latents(prepared).join(prepared.select("image_id", "split"), "image_id")
+    drawn = IM.reparameterize(F.col("mu"), F.col("logvar"), F.col("eps"), True)
+    return latents.withColumn("eps", eps).select(
+        "image_id", "split", "mu", "logvar", F.when(F.col("split") == "Training", drawn).otherwise(F.col("mu")).alias("z"))
 
 
-def _losses(spark: SparkSession, data_dir: str, k: int = CODE_SIZE, epoch: int = 0, fitted=None) -> DataFrame:
-    lat, codec = _latents(spark, data_dir, k, epoch, fitted)
-    decoded = codec.decode_codes(lat.select("image_id", "split", F.col("features").alias("x"), "code", "logvar", "z")
-                                 .withColumnRenamed("code", "mu"), code_col="z", clip=False)
-    return decoded.select(
-        "image_id", "split",
-        IM.vae_loss(F.col("x"), F.col("features"), F.col("mu"), F.col("logvar")).alias("loss"),
-    )
+def reparameterize_latents(spark: SparkSession, data_dir: str, epoch: int = 0, epochs: int = 20) -> DataFrame:
+    """Per image: mean and log-variance of its code, and the code drawn from them for training images, the mean for others."""
+    prepared, model = _fitted(spark, data_dir, epochs)
+    return _latents(prepared, model, epoch)
 
 
-def vae_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def vae_loss(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     """Per image: summed squared reconstruction error plus the KL term of its latent draw."""
-    return _losses(spark, data_dir)
+    prepared, model = _fitted(spark, data_dir, epochs)
+    codes = _latents(prepared, model, 0).drop("split").join(prepared.select("image_id", "split", F.col("features").alias("x")), "image_id")
+    decoded = IM.LinearCodec(model.bias, model.weights).decode_codes(codes, code_col="z", clip=False)
+    loss = IM.vae_loss(F.col("x"), F.col("features"), F.col("mu"), F.col("logvar"))
+    return decoded.select("image_id", "split", loss.alias("loss"))
+
 
+def epoch_loss(spark: SparkSession, data_dir: str, sizes=(8, 16, 32), epochs: int = 5) -> DataFrame:
+    """Per run (size of the image model's code), split and epoch of its training: mean loss over the examples.
+
+    The training loss is that during the epoch, the test loss that of the model after it.
+    """
+    prepared = _prepared(spark, data_dir).checkpoint(eager=True)
+    train, test = (prepared.where(F.col("split") == split) for split in ("Training", "Test"))
+    rows = []
+    for k in sizes:
+        for epoch, model, loss, count in VAE.training(train, k, epochs, PIXELS):
+            tested = VAE.draw_pictures(model, test, epoch, new=0).agg(F.sum("loss"), F.count("loss")).first()
+            rows += [(f"code{k}", split, epoch, total / n, n) for split, total, n in
+                     (("Training", loss, count), ("Test", *tested)) if n]
+    return spark.createDataFrame(rows, "run string, split string, epoch int, loss double, examples long")
 
-def epoch_loss(spark: SparkSession, data_dir: str, ranks=(8, 16, 32), epochs: int = 2) -> DataFrame:
-    """Per run (codec rank), split and epoch: summed per-image losses over the number of examples.
 
-    Features are prepared once and each rank's codec is fitted once; epochs differ
-    by their hashed noise draws.
+def image_model_study(spark: SparkSession, data_dir: str, epochs: int = 50, out: str | None = None) -> DataFrame:
+    """The image study end to end: train epoch by epoch, test on unseen images, save the model and pictures.
+
+    ``out`` (by default a new work folder) gets the trained ``model``, and after each epoch ``pictures/epoch=N``: the
+    test images beside their rebuilt versions, and 64 new images.
     """
+    out = out or work_dir(spark, "image_model")
+    prepared = _prepared(spark, data_dir).checkpoint(eager=True)
+    train, test = (prepared.where(F.col("split") == split) for split in ("Training", "Test"))
+    losses = []
+    for epoch, model, loss, count in VAE.training(train, CODE_SIZE, epochs, PIXELS):
+        losses.append((epoch, count, round(loss / count, 6) if count else None))
+        VAE.draw_pictures(model, test, epoch).write.partitionBy("kind").parquet(f"{out}/pictures/epoch={epoch}")
+    model.save(spark, f"{out}/model")
+    pictures = spark.read.parquet(f"{out}/pictures").groupBy("epoch").agg(
+        F.count("loss").alias("test_images"), F.round(F.avg("loss"), 6).alias("test_loss"))
+    trained = spark.createDataFrame(losses, "epoch int, train_images long, train_loss double")
+    return trained.join(pictures, "epoch").select("epoch", "train_images", "test_images", "train_loss", "test_loss")
+
+
+def nearest_training_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test image the most similar training image, of whatever class."""
     prepared = _prepared(spark, data_dir).checkpoint(eager=True)
-    out = None
-    for k in ranks:
-        fitted = _codec(spark, data_dir, k, prepared)
-        for e in range(epochs):
-            part = _losses(spark, data_dir, k, e, fitted).groupBy("split").agg(
-                (F.sum("loss") / F.count(F.lit(1))).alias("loss"), F.count(F.lit(1)).alias("examples")
-            ).select(F.lit(f"rank{k}").alias("run"), "split", F.lit(e).alias("epoch"), "loss", "examples")
-            out = part if out is None else out.unionByName(part)
-    return out
+    return nearest_images(prepared.where(F.col("split") == "Test"), prepared.where(F.col("split") == "Training"))
 
 
 # SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.

@@ -57,6 +57,11 @@ def posts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.posts_by_country(_raw(spark, data_dir))
 
 
+def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts scored by how widely those who retweet them are retweeted themselves."""
+    return P.influence(_raw(spark, data_dir))
+
+
 def publish_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listener job over the delivered posts: stream, flatten, keep English, publish.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewell.operators import timeline as tl
+from tidewell.plans.sql import SQL_CLEAN_TEXT, SQL_TOKENS
 from tidewell.sources.tables import read_table
 
 # The broadcast night: the hours the timeline covers (UTC hour starts).
@@ -69,6 +70,11 @@ def user_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.user_sentiment_summary(_scored(spark, data_dir))
 
 
+def hourly_talking_points(spark: SparkSession, data_dir: str, hours=BROADCAST_HOURS) -> DataFrame:
+    """The ten words that set each broadcast hour apart, with the mood of the posts that use them."""
+    return tl.talking_points(_scored(spark, data_dir), hours)
+
+
 # SQL statements of what these jobs return (DuckDB dialect, tables as views under their names), used in tests.
 SENTIMENT_ZSCORES_SQL = """
 WITH s AS (SELECT avg(sentiment) AS m, stddev_samp(sentiment) AS sd FROM scored_posts)
@@ -128,3 +134,15 @@ m AS (SELECT * FROM (VALUES (TIMESTAMPTZ '2026-04-13 01:30:00+00', 'opening'), (
       AS v(posted_at, label))
 SELECT m.posted_at, m.label, t.moving_mean FROM m LEFT JOIN t ON t.posted_at = m.posted_at
 """
+
+HOURLY_TALKING_POINTS_SQL = f"""
+WITH r AS (SELECT date_trunc('hour', posted_at) AS hour, id, sentiment, {SQL_CLEAN_TEXT} AS t FROM scored_posts
+           WHERE date_trunc('hour', posted_at) IN ({", ".join(f"TIMESTAMP '{hour}'" for hour in BROADCAST_HOURS)})),
+p AS (SELECT count(*) AS posts FROM (SELECT DISTINCT id, hour FROM r)),
+w AS (SELECT DISTINCT hour, id, sentiment, unnest({SQL_TOKENS.format(src="t")}) AS word FROM r),
+h AS (SELECT hour, word, count(DISTINCT id) AS posts, avg(sentiment) AS sentiment FROM w GROUP BY hour, word),
+n AS (SELECT word, sum(posts) AS everywhere FROM h GROUP BY word),
+s AS (SELECT hour, word, h.posts, round(h.posts * ln(p.posts / everywhere), 6) AS weight, sentiment FROM h JOIN n USING (word), p)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY weight DESC, word) AS rank, word, posts, weight, sentiment
+FROM s WHERE weight > 0 QUALIFY rank <= 10
+"""

@@ -1,128 +1,100 @@
 """Streams over the message bus: decode with quarantine, drop redeliveries, score, window.
 
-Micro-batches are processed with ``foreachBatch`` so every batch runs the same
-relational code as the batch jobs (decode, earliest-per-id, model scoring); the
-scores of a text are therefore identical in batch and stream.
-
-Exactly-once output: each micro-batch writes its rows under a ``batch=<id>``
-partition with dynamic partition overwrite, so a batch re-run after a failure
-replaces its own output and nothing else. Redeliveries are dropped twice over:
-within the batch (earliest publish_time, then smaller message_id) and against the
-ids already emitted by earlier batches inside the deduplication horizon (the
-lookup is pruned to that horizon, so it does not grow with the table).
+Every stream is a chain of the same operators as the batch jobs, so a text scores the same
+in both. Redeliveries are dropped by keyed state that keeps the first copy of each post.
+Results are appended through the file sink, whose log makes each batch count once, also for
+the stream that reads them next: a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.operators.messages import decode_messages, earliest_per_post, rejected_messages, valid_messages
+from tidewell.functions.timefmt import parse_plain_time
+from tidewell.operators.messages import MESSAGE_COLUMNS, decode_messages, rejected_messages, valid_messages
 from tidewell.operators.timeline import window_means
 from tidewell.sources.posts import POST_MESSAGE_SCHEMA, SCORED_POST_SCHEMA, read_post_stream
-from tidewell.sources.tables import split_stream_path, stage_exists
+from tidewell.sources.tables import split_stream_path
+from tidewell.streaming.listener import MESSAGE_FIELDS
+from tidewell.streaming.state import first_copies
 
-DEDUP_HORIZON_SECONDS = 15 * 60
+# Redeliveries come within minutes; a day also covers a bus that catches up after an outage.
+DEDUP_HORIZON_SECONDS = 24 * 3600
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
-    (
-        df.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "batch")
-        .parquet(path)
-    )
+def _append(rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start appending a stream's rows to the Parquet table at ``path``, by date if they have one."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if "date" in rows.columns:
+        writer = writer.partitionBy("date")
+    return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def _emitted_within_horizon(spark: SparkSession, ids_dir: str, batch_id: int, since) -> DataFrame | None:
-    """attr_ids emitted by other batches since ``since`` (pruned by publish date and time)."""
-    if not stage_exists(spark, ids_dir):
-        return None
-    seen = spark.read.parquet(ids_dir)
-    return seen.where(
-        (F.col("batch") != batch_id)
-        & (F.col("date") >= F.to_date(since))
-        & (F.col("publish_time") >= since)
-    ).select("attr_id")
+def _finish(*queries: StreamingQuery) -> None:
+    for query in queries:
+        query.awaitTermination()
 
 
-def dedup_batch(spark: SparkSession, decoded: DataFrame, ids_dir: str, batch_id: int,
-                horizon_seconds: int = DEDUP_HORIZON_SECONDS) -> DataFrame:
-    """Valid rows of one micro-batch, earliest per attr_id, minus ids emitted in the horizon."""
-    earliest = earliest_per_post(valid_messages(decoded))
-    first_time = earliest.agg(F.min("publish_time")).first()[0]
-    if first_time is None:
-        return earliest
-    since = F.lit(first_time) - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
-    seen = _emitted_within_horizon(spark, ids_dir, batch_id, since)
-    if seen is not None:
-        earliest = earliest.join(seen, "attr_id", "left_anti")
-    return earliest
+def _decoded_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    return decode_messages(read_post_stream(spark, source, max_files_per_trigger, POST_MESSAGE_SCHEMA, "parquet"))
 
 
-def _message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_post_stream(spark, source, max_files_per_trigger, POST_MESSAGE_SCHEMA, "parquet")
+def first_deliveries(messages: DataFrame, horizon_seconds: int = DEDUP_HORIZON_SECONDS) -> DataFrame:
+    """Valid messages without redeliveries: per post the earliest by publish_time, then message_id."""
+    return first_copies(messages, "attr_id", ["publish_time", "message_id"], "publish_time", horizon_seconds)
 
 
 def run_dedup_stream(spark: SparkSession, source: str, out_dir: str, quarantine_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Decoded, deduplicated messages appended to ``out_dir``; rejects to ``quarantine_dir``."""
+    decoded = _decoded_stream(spark, source, max_files_per_trigger)
+    kept = first_deliveries(valid_messages(decoded)).withColumn("date", F.to_date("publish_time"))
+    _finish(_append(kept, out_dir, f"{checkpoint}/kept"),
+            _append(rejected_messages(decoded), quarantine_dir, f"{checkpoint}/rejected"))
+
+
+def score_stream(posts: DataFrame, model) -> DataFrame:
+    """Rows of the scored table from a stream of (id, user_id, text, posted_at); ``model`` is a loaded ``SentimentModel``."""
+    return model.score(posts.select("id", "user_id", "text", "posted_at")).select(
+        F.col("id").cast("string").alias("id"), "text", F.col("user_id").cast("string").alias("user_id"),
+        "sentiment", "posted_at", F.to_date("posted_at").alias("date"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.transform(decode_messages).persist()
-        _write_batch(rejected_messages(decoded), quarantine_dir, batch_id)
-        kept = dedup_batch(spark, decoded, out_dir, batch_id)
-        _write_batch(kept.withColumn("date", F.to_date("publish_time")), out_dir, batch_id, ("date",))
-        mark_committed(spark, out_dir)
-        decoded.unpersist()
-
-    query = (
-        _message_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_scoring_stream(spark: SparkSession, source: str, model, scored_dir: str, ids_dir: str,
-                       quarantine_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """The live scoring job: decode, quarantine, drop redeliveries, score, append by date.
-
-    ``model`` is a loaded ``SentimentModel``: its vocabulary and pipeline are read
-    once when the job starts and shipped to executors inside each batch's plan.
-    """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.transform(decode_messages).persist()
-        _write_batch(rejected_messages(decoded), quarantine_dir, batch_id)
-        kept = dedup_batch(spark, decoded, ids_dir, batch_id).persist()
-        _write_batch(kept.select("attr_id", "publish_time", F.to_date("publish_time").alias("date")),
-                     ids_dir, batch_id, ("date",))
-        mark_committed(spark, ids_dir)
-        scored = model.score(kept.select("id", "user_id", "text", "posted_at"))
-        rows = scored.select(
-            F.col("id").cast("string").alias("id"), "text", F.col("user_id").cast("string").alias("user_id"),
-            "sentiment", "posted_at", F.to_date("posted_at").alias("date"),
-        )
-        _write_batch(rows, scored_dir, batch_id, ("date",))
-        kept.unpersist()
-        decoded.unpersist()
-
-    query = (
-        _message_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run_scoring_stream(spark: SparkSession, source: str, model, scored_dir: str, quarantine_dir: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """The live scoring job: decode, quarantine, drop redeliveries, score, append by date."""
+    decoded = _decoded_stream(spark, source, max_files_per_trigger)
+    _finish(_append(score_stream(first_deliveries(valid_messages(decoded)), model), scored_dir, f"{checkpoint}/scored"),
+            _append(rejected_messages(decoded), quarantine_dir, f"{checkpoint}/rejected"))
+
+
+def run_published_scoring(spark: SparkSession, message_dir: str, model, scored_dir: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Score the messages that the listener publishes, each post once however late or often it was delivered.
+
+    The listener's JSON table is this stream's source. Posts without a time are left out.
+    """
+    published = read_post_stream(spark, message_dir, max_files_per_trigger, "key STRING, value STRING", "json")
+    fields = published.select("key", F.from_json("value", MESSAGE_FIELDS).alias("post")).select("key", "post.*")
+    posts = fields.withColumn("posted_at", parse_plain_time(F.col("posted_at"))).where("posted_at is not null")
+    _finish(_append(score_stream(first_copies(posts, "key", ["posted_at"]), model), scored_dir, checkpoint))
 
 
 def read_scored(spark: SparkSession, scored_dir: str) -> DataFrame:
-    return spark.read.parquet(scored_dir).select(*SCORED_POST_SCHEMA.fieldNames())
+    return spark.read.schema(SCORED_POST_SCHEMA).parquet(scored_dir)
+
+
+WINDOW_ROW_SCHEMA = "posted_at TIMESTAMP, sentiment DOUBLE, publish_time TIMESTAMP"
+WINDOW_SCHEMA = "window_start TIMESTAMP, posted_at TIMESTAMP, sentiment DOUBLE, n_posts BIGINT"
+OPEN_WINDOWS = -1  # in place of a batch's number
+
+
+def _write_windows(windows: DataFrame, window_dir: str, batch_id: int) -> None:
+    """Put windows in the batch's own partition of the table, in place of what an interrupted run left there."""
+    windows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(window_dir)
 
 
 def run_window_stream(spark: SparkSession, scored_source: str, window_dir: str, checkpoint: str,
@@ -138,38 +110,26 @@ def run_window_stream(spark: SparkSession, scored_source: str, window_dir: str,
     else:
         reader = reader.option("recursiveFileLookup", "true")
     stream = reader.load(folder).withWatermark("posted_at", delay)
-    query = (
-        window_means(stream, "posted_at", size)
-        .writeStream.format("parquet")
-        .option("path", window_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _finish(window_means(stream, "posted_at", size).writeStream.foreachBatch(
+        lambda windows, batch_id: _write_windows(windows, window_dir, batch_id)).option(
+        "checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
 
 
-WINDOW_ROW_SCHEMA = "posted_at TIMESTAMP, sentiment DOUBLE, publish_time TIMESTAMP"
-WINDOW_SCHEMA = "window_start TIMESTAMP, posted_at TIMESTAMP, sentiment DOUBLE, n_posts BIGINT"
+def read_windows(spark: SparkSession, window_dir: str) -> DataFrame:
+    return spark.read.schema(WINDOW_SCHEMA).parquet(window_dir).drop("batch")
 
 
 def drain_windows(spark: SparkSession, scored: DataFrame, window_dir: str, size: str = "10 seconds") -> DataFrame:
-    """Close the windows still open at the end of a bounded replay.
+    """Add the windows that are still open when the input ends to the window table, and return it whole.
 
-    The watermark only moves with data, so the last windows of a finite input
-    stay in state. Draining computes exactly those windows (the ones not yet in
-    the sink, or there with fewer rows because some came late) from the scored rows,
-    writes them once next to the sink, and returns the whole window table.
+    The watermark only moves with data, so the last windows of a finite input stay in state.
+    They fill a partition of their own, which the next run's end replaces: by then the
+    stream has appended those that closed.
     """
-    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(window_dir)
-    missing = window_means(scored, "posted_at", size).join(
-        emitted.select("window_start", "n_posts"), ["window_start", "n_posts"], "left_anti"
-    )
-    drained = window_dir.rstrip("/") + "_drained"
-    missing.write.mode("overwrite").parquet(drained)
-    added = spark.read.schema(WINDOW_SCHEMA).parquet(drained)
-    return emitted.join(added.select("window_start"), "window_start", "left_anti").unionByName(added)
+    closed = spark.read.schema(f"{WINDOW_SCHEMA}, batch INT").parquet(window_dir).where(F.col("batch") != OPEN_WINDOWS)
+    still_open = window_means(scored, "posted_at", size).join(closed.select("window_start"), "window_start", "left_anti")
+    _write_windows(still_open, window_dir, OPEN_WINDOWS)
+    return read_windows(spark, window_dir)
 
 
 def late_window_means(spark: SparkSession, rows: DataFrame, base: str, size: str = "10 seconds",
@@ -190,19 +150,8 @@ def late_window_means(spark: SparkSession, rows: DataFrame, base: str, size: str
     run_window_stream(spark, files, windows, f"{base}/checkpoint", delay="0 seconds", size=size, max_files_per_trigger=1)
     last = stored.agg(F.max("posted_at")).scalar()
     still_open = window_means(stored, "posted_at", size).where(F.col("window_start") + F.expr(f"INTERVAL {size}") > last)
-    still_open.write.parquet(f"{windows}_drained")
-    return spark.read.schema(WINDOW_SCHEMA).parquet(windows).unionByName(
-        spark.read.schema(WINDOW_SCHEMA).parquet(f"{windows}_drained"))
-
-
-def mark_committed(spark: SparkSession, path: str) -> None:
-    """Write the _SUCCESS marker the horizon lookup checks before reading ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        fs.create(p, True).close()
+    _write_windows(still_open, windows, OPEN_WINDOWS)
+    return read_windows(spark, windows)
 
 
 def drop_redeliveries(stream: DataFrame, key: str = "attr_id", ts: str = "publish_time",
@@ -211,6 +160,6 @@ def drop_redeliveries(stream: DataFrame, key: str = "attr_id", ts: str = "publis
 
     ``dropDuplicatesWithinWatermark`` keeps the first copy a micro-batch sees and
     forgets a key once the watermark passes its horizon, so state stays bounded.
-    The scoring job uses ``dedup_batch`` instead, which keeps the earliest copy.
+    The scoring job uses ``first_deliveries`` instead, which keeps the earliest copy.
     """
     return stream.withWatermark(ts, horizon).dropDuplicatesWithinWatermark([key])
