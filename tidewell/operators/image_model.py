@@ -104,12 +104,14 @@ def train_epoch(model: ImageModel, images: DataFrame, epoch: int) -> tuple[Image
     names = ["row", *(f"s{i}" for i in range(k + 1))]
     added = images.select("image_id", "features").mapInArrow(run, ", ".join(["row int", *(f"{n} double" for n in names[1:])]))
     added = added.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:]))
-    sums = np.array(sorted(map(tuple, added.collect())))[:, 1:]
+    rows = sorted(map(tuple, added.collect()))
+    sums = np.array(rows)[:, 1:] if rows else np.zeros((1, 2))
     loss, count = sums[-1, :2]
     if not count:
         return model, 0.0, 0
     spread = np.diag(np.append(count * np.exp(model.logvar), 0))
-    solved = np.linalg.solve(sums[pixels:-1] + spread, sums[:pixels].T).T
+    # einsum stays in this thread: a multithreaded product can hang in a process that has started a JVM
+    solved = np.einsum("pi,ij->pj", sums[:pixels], np.linalg.inv(sums[pixels:-1] + spread))
     return ImageModel(solved[:, :k], solved[:, k]), float(loss), int(count)
 
 

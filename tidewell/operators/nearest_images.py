@@ -38,8 +38,8 @@ def nearest_images(images: DataFrame, among: DataFrame, chunk_rows: int = 1024,
     columns = ["image_id", "class", "features"]
     own = F.xxhash64("image_id")
     left = images.select(*columns, F.pmod(own, F.lit(chunks)).alias("chunk"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"))
-    right = among.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).cast("long").alias("chunk"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block"))
+    right = among.select(*columns, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1))).alias("chunk"),
                          F.pmod(own, F.lit(blocks)).alias("block"))
     found = left.groupBy("chunk", "block").cogroup(right.groupBy("chunk", "block")).applyInArrow(run, FOUND)
     best = F.min(F.struct("distance", "nearest_id", "nearest_class")).alias("best")
