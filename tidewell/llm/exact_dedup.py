@@ -2,7 +2,7 @@
 
 A text's fingerprint is its bytes read as a number in a fixed base, modulo a Mersenne
 prime. Chunks are hashed independently and combined by shifting the left hash by the
-right chunk's length, so a huge document needs no more memory than one chunk. Rows with
+right chunk's length, so besides the text itself a huge document needs the memory of one chunk. Rows with
 equal fingerprints are then compared chunk by chunk: a group is one text exactly when
 the smallest and the largest chunk at every position agree, which Spark checks with
 partial aggregation however large the group is.
@@ -80,15 +80,10 @@ def fingerprints(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
 
 def differing(docs: DataFrame, members: DataFrame, chunk_chars: int = 65_536) -> DataFrame:
     """Of the fingerprints in ``members`` (doc_id, fingerprint, n_bytes), those that stand for several texts."""
-    text = F.translate("text", SPACES, "")
-    starts = F.sequence(F.lit(0), F.floor((F.greatest(F.length("text"), F.lit(1)) - 1) / chunk_chars).cast("int"))
-    chunks = (
-        texts(docs).join(members, "doc_id")
-        .select("fingerprint", "n_bytes", text.alias("text"))
-        .select("fingerprint", "n_bytes", "text", F.explode(starts).alias("chunk"))
-        .select("fingerprint", "n_bytes", "chunk",
-                F.substring(F.col("text"), F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars)).alias("part"))
-    )
+    # one pass cuts all chunks; empty texts have none and are equal
+    parts = F.regexp_extract_all(F.translate("text", SPACES, ""), F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))
+    chunks = texts(docs).join(members.distinct(), "doc_id").select(
+        "fingerprint", "n_bytes", F.posexplode(parts).alias("chunk", "part"))
     same = chunks.groupBy("fingerprint", "n_bytes", "chunk").agg(F.min("part").alias("a"), F.max("part").alias("b"))
     return same.where("a <> b").select("fingerprint", "n_bytes").distinct()
 

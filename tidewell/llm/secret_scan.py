@@ -42,11 +42,12 @@ MORE_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("url_login", r"[a-z]{3,10}://[^\s:/@]{1,100}:[^\s:/@]{3,100}@"),
 )
+STORED = "array<struct<start:int,end:int,rule:string>>"
 FINDINGS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
-def spans(text: Column, rule: Rule, place: int) -> Column:
-    """Leftmost, non-overlapping matches as (start, place, end, kind); code points, end exclusive.
+def spans(text: Column, rule: Rule) -> Column:
+    """Leftmost, non-overlapping matches as (start, end, rule); code points, end exclusive.
 
     The pieces between matches and the matches themselves alternate, so their lengths
     add up to the positions.
@@ -56,12 +57,12 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
         F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x)).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x)).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda x: F.length(x)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(STORED).alias("out"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
         end = begin + F.coalesce(part["size"], F.lit(0))
-        found = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        found = F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.key).alias("rule"))
         out = F.when(part["value"] >= rule.least, F.array_append(state["out"], found)).otherwise(state["out"])
         return F.struct(end.alias("at"), out.alias("out"))
 
@@ -72,8 +73,9 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = BASE_RULES + MO
     """One row per document: (doc_id, blob, findings), findings by start, then rule order.
 
     ``ledger`` is a folder on shared storage that later scans may pass again; it gains one
-    part for what this scan had to read. Null texts are empty and hold nothing. Repeated
-    rows and rows without a doc_id get the findings of their text like any other.
+    part for what this scan had to read. Findings of other versions of a rule stay in it, but
+    are not reported. Null texts are empty and hold nothing. Repeated rows and rows without a doc_id
+    get the findings of their text like any other. An empty table gives an empty result; texts are read whole.
     """
     spark = docs.sparkSession
     hashed = texts(docs).withColumn("blob", F.sha2("text", 256))
@@ -89,13 +91,18 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = BASE_RULES + MO
     unseen = blobs.select(F.col("blob").alias("wanted"), "holder", missing.alias("rules")).where(F.size("rules") > 0)
     # one document of each blob brings its text; the digest tells apart rows that share a doc_id
     read = hashed.join(unseen, F.col("doc_id").eqNullSafe(F.col("holder")) & (F.col("blob") == F.col("wanted")))
-    nothing = F.array().cast(FINDINGS)
-    found = [F.when(F.array_contains("rules", rule.key), spans(F.col("text"), rule, place)).otherwise(nothing)
-             for place, rule in enumerate(rules)]
+    found = [F.when(F.array_contains("rules", rule.key), spans(F.col("text"), rule)).otherwise(F.array().cast(STORED))
+             for rule in rules]
     save_stage(read.select("blob", "rules", F.concat(*found).alias("findings")), ledger, "append")
     known = load_stage(spark, ledger).select(F.col("blob").alias("of"), "findings").where(F.size("findings") > 0)
-    wanted = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.filter(
-        "findings", lambda x: x["kind"].isin([rule.kind for rule in rules]))))))
+    kinds = F.lit([rule.kind for rule in rules])
+
+    def report(x: Column) -> Column:
+        place = F.array_position(F.lit(keys), x["rule"]).cast("int") - 1
+        return F.struct(x["start"].alias("start"), place.alias("place"), x["end"].alias("end"), F.get(kinds, place).alias("kind"))
+
+    current = F.transform(F.filter("findings", lambda x: x["rule"].isin(keys)), report)
+    wanted = F.array_sort(F.array_distinct(F.flatten(F.collect_list(current))))
     by_blob = stage(spark, known.groupBy("of").agg(wanted.alias("findings")), "findings")
     return paths.join(by_blob, F.col("blob") == F.col("of"), "left").select(
-        "doc_id", "blob", F.coalesce("findings", nothing).alias("findings"))
+        "doc_id", "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))

@@ -47,6 +47,8 @@ def filesystem(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a URI such as ``hdfs://...``, ``s3://...`` or ``file:/...``, and the path in it."""
     if path.startswith("file:/") and not path.startswith("file://"):
         path = "file://" + path[5:]
+    if path.startswith("s3a://"):  # Spark's name for the same store
+        path = "s3://" + path[6:]
     return pyarrow.fs.FileSystem.from_uri(path)
 
 
