@@ -16,25 +16,40 @@ from tidewell.llm.jobs import RANK_FILE, rotating_weights, tokenizer_file
 from tidewell.sources.tables import read_table
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores after it as it takes to be no column of the table."""
+    taken = {column.lower() for column in docs.columns}
+    out = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        taken.add(name)
+        out.append(name)
+    return out
+
+
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which no two rows share: the doc_id, or a new number where that is null or repeated."""
+    """Add a last column that no two rows share: the doc_id, or a new number where that is null or repeated."""
     spark = docs.sparkSession
-    repeated = docs.groupBy(F.col("doc_id").alias("of")).count().where("count > 1 and of is not null").select("of")
+    key, of, new = unused(docs, "row_key", "of", "new")
+    repeated = docs.groupBy(F.col("doc_id").alias(of)).count().where((F.col("count") > 1) & F.col(of).isNotNull()).select(of)
     repeated = stage(spark, repeated, "repeated_ids")
-    new = F.xxhash64(F.monotonically_increasing_id(), F.lit("row"))
-    keyed = docs.withColumn("new", new).join(repeated, F.col("doc_id") == F.col("of"), "left").withColumn(
-        "row_key", F.when(F.col("of").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.col("new")))
-    return stage(spark, keyed.select(*docs.columns, "row_key"), "keyed")
+    number = F.xxhash64(F.monotonically_increasing_id(), F.lit("row"))
+    own = F.when(F.col(of).isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.col(new))
+    keyed = docs.withColumn(new, number).join(repeated, F.col("doc_id") == F.col(of), "left").select(*docs.columns, own.alias(key))
+    return stage(spark, keyed, "keyed")
 
 
 def by_key(docs: DataFrame) -> DataFrame:
-    """The documents with their row_key in place of the doc_id."""
-    return docs.withColumn("doc_id", F.col("row_key")).drop("row_key")
+    """The documents with their key, the last column, in place of the doc_id."""
+    key = docs.columns[-1]
+    return docs.withColumn("doc_id", F.col(key)).drop(key)
 
 
 def keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose row_key is a doc_id in ``kept``, with their own columns."""
-    return docs.join(kept.select(F.col("doc_id").alias("of")), F.col("row_key") == F.col("of"), "left_semi")
+    """The documents whose key is a doc_id in ``kept``, with their own columns."""
+    of, = unused(docs, "of")
+    return docs.join(kept.select(F.col("doc_id").alias(of)), F.col(docs.columns[-1]) == F.col(of), "left_semi")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,9 +70,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated as often as the source mix takes them."""
-    copies = mixing.mix(by_key(docs), rotating_weights).select(F.col("doc_id").alias("of"), "copies").where("copies > 0")
-    return docs.join(copies, F.col("row_key") == F.col("of")).withColumn(
-        "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    of, times, copy = unused(docs, "of", "times", "copy")
+    mixed = mixing.mix(by_key(docs), rotating_weights).where("copies > 0").select(
+        F.col("doc_id").alias(of), F.col("copies").alias(times))
+    return docs.join(mixed, F.col(docs.columns[-1]) == F.col(of)).select(
+        *docs.columns, F.explode(F.array_repeat(F.lit(1), F.col(times))).alias(copy)).drop(copy)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
