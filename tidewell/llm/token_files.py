@@ -151,6 +151,32 @@ def encode_words(words: list[str], tokenizer, lengths: np.ndarray) -> tuple[np.n
     return ids, np.diff(at, prepend=0)
 
 
+KEPT_WORDS = 500_000
+
+
+@lru_cache(maxsize=2)
+def _kept_words(definition: str) -> dict[str, bytes]:
+    """Ids of words that occurred more than once in a slice; a worker keeps them for its next slices."""
+    return {}
+
+
+def encode_distinct(words: list[str], counts: np.ndarray, definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, start, length) of every word, of which only those are encoded that this worker has not kept."""
+    kept = _kept_words(definition)
+    known = np.array([w in kept for w in words], bool)
+    fresh = np.flatnonzero(~known)
+    ids, sizes = encode_words([words[i] for i in fresh], *_tokenizer(definition))
+    old = [kept[words[i]] for i in np.flatnonzero(known)]
+    lengths = np.zeros(len(words), np.int64)
+    lengths[fresh], lengths[known] = sizes, [len(x) // 4 for x in old]
+    starts = np.zeros(len(words), np.int64)
+    starts[fresh] = np.cumsum(sizes) - sizes
+    starts[known] = len(ids) + np.cumsum(lengths[known]) - lengths[known]
+    for i in fresh[counts[fresh] > 1][:KEPT_WORDS - len(kept)].tolist():
+        kept[words[i]] = ids[starts[i]:starts[i] + lengths[i]].tobytes()
+    return np.concatenate((ids, np.frombuffer(b"".join(old), np.uint32))), starts, lengths
+
+
 def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | None = 0,
                  block_ids: int = 65_536) -> DataFrame:
     """Encode all texts with a ``tokenizers`` definition and write them in ascending doc_id order.
@@ -162,7 +188,7 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
     attempt and only the manifest makes a file count, so retried tasks do no harm.
     """
     def run(batches):
-        tokenizer, token_bytes = _tokenizer(definition)
+        tokenizer, _ = _tokenizer(definition)
         bits = bits_for(tokenizer.get_vocab_size())
         shard = TaskContext.get().partitionId()
         path, writer = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.ids", None
@@ -175,10 +201,10 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
             numbered = [words.add(text) for text in rows]
             rows.clear()
             distinct = words.words()
-            ids, lengths = encode_words(distinct, tokenizer, token_bytes)
-            lengths = np.append(lengths, 0 if end_id is None else 1)
-            flat = np.append(ids, np.uint32(end_id or 0))
-            starts = np.cumsum(lengths) - lengths
+            counts = np.bincount(np.concatenate(numbered), minlength=len(distinct))
+            flat, starts, lengths = encode_distinct(distinct, counts, definition)
+            lengths, starts = np.append(lengths, 0 if end_id is None else 1), np.append(starts, len(flat))
+            flat = np.append(flat, np.uint32(end_id or 0))
             for at in range(0, len(numbered), 500):
                 some = [np.append(w, len(distinct)) for w in numbered[at:at + 500]]
                 writer.add(doc_ids[at:at + 500], np.array([lengths[w].sum() for w in some], np.int64),
