@@ -8,7 +8,7 @@ from tidewell.functions.text import decode_entities
 from tidewell.operators.listings import extract_list_records
 from tidewell.operators.messages import decode_messages
 from tidewell.operators.subtitles import clean_subtitle_files
-from tidewell.operators.topics import count_vectors
+from tidewell.operators.topics import term_vectors
 from tidewell.operators.wordvec import parse_vector_lines
 from tidewell.streaming.listener import run_listener
 
@@ -46,10 +46,13 @@ def test_compressed_subtitles_keep_their_catalog_id(spark):
     assert {r.catalog_id for r in clean_subtitle_files(files).collect()} == {"tt01", "tt02"}
 
 
-def test_count_vectors_hold_every_term(spark):
-    arrays = spark.createDataFrame([("a", ["x", "y"]), ("b", ["z"]), ("c", [])], "catalog_id string, tokens array<string>")
-    vocabulary, _ = count_vectors(arrays)
-    assert set(vocabulary) == {"x", "y", "z"}
+def test_vectors_hold_every_term(spark):
+    weights = {("a", "x"): 1.0, ("a", "y"): 2.0, ("b", "z"): 3.0, ("b", "x"): 4.0}
+    vectors = term_vectors(spark.createDataFrame([(*k, w) for k, w in weights.items()], "catalog_id string, term string, weight double"))
+    place = {r.term: r.term_index for r in vectors.terms.collect()}
+    assert sorted(place) == ["x", "y", "z"] and sorted(place.values()) == [0, 1, 2] and vectors.size == 3
+    found = {r.catalog_id: r.features for r in vectors.vectors.collect()}
+    assert {(doc, term): found[doc][i] for doc in found for term, i in place.items() if found[doc][i]} == weights
 
 
 def test_listener_counts_rows_of_more_than_a_hundred_batches(spark, sf001, tmp_path):

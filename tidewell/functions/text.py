@@ -60,7 +60,7 @@ HTML_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"n
 def decode_entities(text: Column) -> Column:
     """Named, decimal and hexadecimal HTML entities as characters; unknown ones stay as they are."""
     pattern = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
-    names = F.create_map(*[F.lit(x) for pair in HTML_ENTITIES.items() for x in pair])
+    names = F.str_to_map(F.lit("\n".join(f"{name}={value}" for name, value in HTML_ENTITIES.items())), F.lit("\n"), F.lit("="))
 
     def character(entity: Column) -> Column:
         digits = F.regexp_extract(entity, r"^&#[xX]?([0-9a-fA-F]+);$", 1)

@@ -117,10 +117,14 @@ def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_posts_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Scores each distinct English post with the saved classifier at ``model_path``, or with one
-    trained on the labelled file when no path is given."""
-    model = SentimentModel.load(spark, model_path) if model_path else train_model(spark, data_dir)[0]
-    scored = model.score(english_posts(spark, data_dir))
+    """Scores each distinct English post with the saved classifier at ``model_path``.
+
+    Without a path, one is trained on the labelled file and saved first.
+    """
+    if model_path is None:
+        model_path = work_dir(spark, "batch_model")
+        train_model(spark, data_dir)[0].save(model_path)
+    scored = SentimentModel.load(spark, model_path).score(english_posts(spark, data_dir))
     label, score = label_score(F.col("sentiment"))
     return scored.select("id", "sentiment", label.alias("label"), score.alias("score"))
 

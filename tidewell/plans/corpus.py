@@ -73,21 +73,12 @@ def drop_person_names(spark: SparkSession, data_dir: str, names=PERSON_NAMES) ->
     return C.drop_tokens(corpus_tokens(spark, data_dir), names)
 
 
-def _tfidf_vectors(spark: SparkSession, data_dir: str):
-    docs = _docs(spark, data_dir)
-    idf = C.idf_table(C.document_tokens(docs), _n_docs(docs))
-    return TP.tfidf_vectors(TP.token_arrays(docs), idf)
-
-
 _MIXTURE_SCHEMA = "catalog_id STRING, topics ARRAY<DOUBLE>, top_topic INT"
 
 
 def _fitted_tfidf_lda(spark: SparkSession, data_dir: str):
-    vecs = _tfidf_vectors(spark, data_dir)
-    if not vecs.vocabulary:
-        return vecs, None, None
-    data = TP.nonempty(vecs.vectors).checkpoint(eager=True)
-    return vecs, data, TP.fit_lda(data, k=6, max_iter=10, seed=0)
+    vecs = TP.term_vectors(tfidf_weights(spark, data_dir))
+    return vecs, TP.fit_lda(vecs.vectors, k=6, max_iter=10, seed=0) if vecs.size else None
 
 
 def lda_topics_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,53 +86,56 @@ def lda_topics_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A corpus with no term in the document-frequency window has no weights and no rows.
     """
-    _, data, model = _fitted_tfidf_lda(spark, data_dir)
+    vecs, model = _fitted_tfidf_lda(spark, data_dir)
     if model is None:
         return spark.createDataFrame([], _MIXTURE_SCHEMA)
-    return TP.topic_mixtures(model, data)
+    return TP.topic_mixtures(model, vecs.vectors)
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest terms of each TF-IDF topic."""
-    vecs, _, model = _fitted_tfidf_lda(spark, data_dir)
+    vecs, model = _fitted_tfidf_lda(spark, data_dir)
     if model is None:
         return spark.createDataFrame([], "topic INT, rank INT, term STRING, weight DOUBLE")
-    return TP.topic_top_terms(model, vecs.vocabulary, 10)
+    return TP.topic_top_terms(model, vecs.terms, 10)
 
 
 def lda_topics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-topic LDA on raw counts of unpruned tokens, two passes."""
-    arrays = TP.token_arrays(_docs(spark, data_dir))
-    if arrays.where(F.size("tokens") > 0).isEmpty():
+    counts = C.term_counts(corpus_tokens(spark, data_dir)).select("catalog_id", "term", F.col("tf").cast("double").alias("weight"))
+    vecs = TP.term_vectors(counts.checkpoint())
+    if not vecs.size:
         return spark.createDataFrame([], _MIXTURE_SCHEMA)
-    _, vectors = TP.count_vectors(arrays)
-    data = TP.nonempty(vectors).checkpoint(eager=True)
-    model = TP.fit_lda(data, k=6, max_iter=2, seed=0)
-    return TP.topic_mixtures(model, data)
+    return TP.topic_mixtures(TP.fit_lda(vecs.vectors, k=6, max_iter=2, seed=0), vecs.vectors)
 
 
 def cluster_documents(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
     """K-means (k = 7, seeded) on TF-IDF vectors; ``names`` by cluster id, by default each centre's heaviest term."""
-    vecs = _tfidf_vectors(spark, data_dir)
-    if not vecs.vocabulary:
+    vecs = TP.term_vectors(tfidf_weights(spark, data_dir))
+    if not vecs.size:
         return spark.createDataFrame([], "catalog_id STRING, cluster INT, cluster_name STRING")
-    data = TP.nonempty(vecs.vectors).checkpoint(eager=True)
-    model = TP.fit_kmeans(data, k=N_CLUSTERS, max_iter=1000, seed=7)
+    model = TP.fit_kmeans(vecs.vectors, k=N_CLUSTERS, max_iter=1000, seed=7)
     if names is None:
-        names = [vecs.vocabulary[int(centre.argmax())] for centre in model.clusterCenters()]
-    return TP.name_clusters(model.transform(data), names)
+        heaviest = [int(centre.argmax()) for centre in model.clusterCenters()]
+        found = {r.term_index: r.term for r in vecs.terms.where(F.col("term_index").isin(heaviest)).collect()}
+        names = [found[i] for i in heaviest]
+    return TP.name_clusters(model.transform(vecs.vectors), names)
 
 
 def project_documents_2d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """2-D principal-component coordinates of each document's TF-IDF vector over the dictionary."""
-    docs = _docs(spark, data_dir)
-    tokens = C.document_tokens(docs)
-    vecs = TP.tfidf_vectors(TP.token_arrays(docs), C.idf_table(tokens, _n_docs(docs)))
-    terms = [r["term"] for r in C.prune_dictionary(tokens, _n_docs(docs)).select("term").collect()]
-    if not terms:
+    """2-D principal-component coordinates of each document's TF-IDF vector over the dictionary.
+
+    Documents whose terms are all outside the dictionary stay, as vectors of zeros.
+    """
+    weights = tfidf_weights(spark, data_dir).checkpoint()
+    terms = prune_dictionary(spark, data_dir).select("term", F.lit(True).alias("kept"))
+    kept = weights.join(F.broadcast(terms), "term", "left")  # at most 1,500 terms
+    anchor = kept.where("kept").agg(F.min("term")).first()[0]
+    if anchor is None:
         return spark.createDataFrame([], "catalog_id STRING, x DOUBLE, y DOUBLE")
-    restricted = TP.restrict(vecs, terms).checkpoint(eager=True)
-    return TP.project_2d(restricted)
+    rows = kept.select("catalog_id", F.when(F.col("kept"), F.col("term")).otherwise(anchor).alias("term"),
+                       F.when(F.col("kept"), F.col("weight")).otherwise(0.0).alias("weight"))
+    return TP.project_2d(TP.term_vectors(rows.groupBy("catalog_id", "term").agg(F.sum("weight").alias("weight"))).vectors)
 
 
 def hashed_clusters(docs: DataFrame, k: int = N_CLUSTERS) -> DataFrame:

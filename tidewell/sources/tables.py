@@ -34,6 +34,12 @@ def stage_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
 def split_stream_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream source watches a folder; a single-file table becomes (folder, file-name filter)."""
     jvm = spark.sparkContext._jvm
