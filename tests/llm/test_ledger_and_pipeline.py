@@ -24,7 +24,7 @@ def test_a_raised_rule_version_replaces_old_findings(spark):
 
 def test_repeated_rows_are_compared_once(spark):
     docs = spark.createDataFrame([(1, "a b" * 9)] * 300 + [(2, "ab" * 9)], "doc_id long, text string")
-    prints = exact_dedup.fingerprints(docs)
+    prints = exact_dedup.fingerprints(docs).distinct()
     assert exact_dedup.differing(docs, prints.select("doc_id", "fingerprint", "n_bytes"), chunk_chars=4).isEmpty()
     clash = exact_dedup.exact_groups(docs.union(spark.createDataFrame([(3, "other")], docs.schema)), modulus=1)
     assert {(r.doc_id, r.keep_id, r.group_size) for r in clash.collect()} == {(1, 1, 301), (2, 1, 301), (3, 3, 1)}

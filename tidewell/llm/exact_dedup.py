@@ -79,10 +79,10 @@ def fingerprints(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
 
 
 def differing(docs: DataFrame, members: DataFrame, chunk_chars: int = 65_536) -> DataFrame:
-    """Of the fingerprints in ``members`` (doc_id, fingerprint, n_bytes), those that stand for several texts."""
+    """Of the fingerprints in ``members`` (doc_id, fingerprint, n_bytes; no row twice), those that stand for several texts."""
     # one pass cuts all chunks; empty texts have none and are equal
     parts = F.regexp_extract_all(F.translate("text", SPACES, ""), F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))
-    chunks = texts(docs).join(members.distinct(), "doc_id").select(
+    chunks = texts(docs).join(members, "doc_id").select(
         "fingerprint", "n_bytes", F.posexplode(parts).alias("chunk", "part"))
     same = chunks.groupBy("fingerprint", "n_bytes", "chunk").agg(F.min("part").alias("a"), F.max("part").alias("b"))
     return same.where("a <> b").select("fingerprint", "n_bytes").distinct()
@@ -106,7 +106,8 @@ def exact_groups(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
         return stage(spark, of.groupBy(*by).agg(F.count("*").alias("group_size"), best.alias("best")), "groups")
 
     found = groups(prints, key)
-    members = prints.join(found.where("group_size > 1").select(*key), key).select("doc_id", *key)
+    # repeated rows of a doc_id bring their text once; made distinct first, a large group can be split in the join
+    members = prints.select("doc_id", *key).distinct().join(found.where("group_size > 1").select(*key), key)
     collided = stage(spark, differing(docs, members), "collisions")
     if not collided.isEmpty():  # fingerprints shared by several texts: tell those apart by digest
         marked = prints.join(collided.withColumn("mixed", F.lit(True)), key, "left")
