@@ -51,7 +51,10 @@ def test_model_is_saved_whole_and_its_pictures_are_repeatable(spark, pictures, t
 @pytest.mark.parametrize("rows", [5, 1000])
 def test_nearest_images_equal_a_full_comparison(spark, pictures, rows):
     among, asked = pictures[3:], pictures[:9]
-    found = nearest_images(_table(spark, asked), _table(spark, among, 100), chunk_rows=rows, block_rows=rows).collect()
+    table = nearest_images(_table(spark, asked), _table(spark, among, 100), chunk_rows=rows, block_rows=rows)
+    found = table.collect()
+    assert table.count() == len(asked)
+    assert "explode" not in table._jdf.queryExecution().toString()  # no image is copied for each block it meets
     a, b = (np.rint(255 * x.astype(float)) for x in (asked, among))
     distances = ((a[:, None] - b) ** 2).sum(axis=2)
     want = [(i, f"c{i % 3}", 100 + int(row.argmin()), f"c{row.argmin() % 3}", int(row.min())) for i, row in enumerate(distances)]
