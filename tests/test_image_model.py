@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.operators import image_model as VAE
+from tidewell.operators import images as IM
 from tidewell.operators.nearest_images import nearest_images
 
 PIXELS = 24
@@ -60,3 +61,23 @@ def test_nearest_images_equal_a_full_comparison(spark, pictures, rows):
     want = [(i, f"c{i % 3}", 100 + int(row.argmin()), f"c{row.argmin() % 3}", int(row.min())) for i, row in enumerate(distances)]
     assert sorted(map(tuple, found)) == want
     assert nearest_images(_table(spark, asked), _table(spark, among).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("operator", [IM.resize_features, IM.flipped_features, IM.augment_features])
+def test_pixels_stay_in_flat_arrays(spark, operator):
+    rows = [(i, bytearray(range(12 * c)), 4, 3, c) for i, c in enumerate([1, 3, 3])]
+    images = spark.createDataFrame(rows, "image_id long, pixels binary, height int, width int, channels int")
+    out = operator(images)
+    assert all(len(row[-1]) == IM.FEATURES for row in out.collect())
+    # a pandas UDF (200) turns every value into a Python object, an Arrow UDF (250) does not
+    plan = out._jdf.queryExecution().toString()
+    assert "], 250" in plan and "], 200" not in plan
+
+
+def test_work_on_pixels_is_cut_into_small_pieces(spark, pictures, monkeypatch):
+    largest = []
+    monkeypatch.setattr(VAE.ImageModel, "means", lambda self, x: largest.append(len(x)) or np.zeros((len(x), 2)))
+    batch = _table(spark, np.tile(pictures, (60, 1))).select("image_id", "features").toArrow().combine_chunks().to_batches()
+    images = type("Images", (), {"select": lambda self, *_: self, "mapInArrow": lambda self, run, _: list(run(iter(batch)))})()
+    assert sum(map(len, VAE.ImageModel.start(PIXELS, 2).latents(images))) == 60 * len(pictures)
+    assert max(largest) <= 1024

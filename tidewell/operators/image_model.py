@@ -17,16 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.operators.blocks import list_rows, pixel_matrix, small_batches
 from tidewell.sources.tables import load_stage, save_stage
 
 LATENTS = "image_id long, mu array<double>, logvar array<double>"
 
 
-def pixel_matrix(features: pa.Array) -> np.ndarray:
-    """One row of pixel values for each image."""
-    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(features), -1)
-
-
 def drawn_noise(seed: int, ids: np.ndarray, k: int) -> np.ndarray:
     """Standard normal values that depend on the seed and the row's id alone, so a lost task draws them again."""
     return np.array([np.random.default_rng([seed, int(i) % 2**63]).standard_normal(k) for i in ids]).reshape(len(ids), k)
@@ -71,11 +67,10 @@ class ImageModel:
     def latents(self, images: DataFrame) -> DataFrame:
         """(image_id, mu, logvar) of (image_id, features)."""
         def run(batches):
-            for batch in batches:
-                means = self.means(pixel_matrix(batch.column(1))) if len(batch) else []
+            for ids, features in small_batches(batches):
+                means = self.means(pixel_matrix(features))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(list(means), pa.list_(pa.float64())),
-                     pa.array([self.logvar] * len(batch), pa.list_(pa.float64()))], ["image_id", "mu", "logvar"])
+                    [ids, list_rows(means), list_rows(np.tile(self.logvar, (len(ids), 1)))], ["image_id", "mu", "logvar"])
 
         return images.select("image_id", "features").mapInArrow(run, LATENTS)
 
@@ -90,14 +85,13 @@ def train_epoch(model: ImageModel, images: DataFrame, epoch: int) -> tuple[Image
 
     def run(batches):
         sums = np.zeros((pixels + k + 2, k + 1))  # rows: pixels, components with the constant, loss and count
-        for batch in batches:
-            if len(batch):
-                x, ids = pixel_matrix(batch.column(1)), batch.column(0).to_numpy()
-                means = model.means(x)
-                codes = means + drawn_noise(epoch, ids, k) * np.exp(model.logvar / 2)
-                known = np.column_stack((means, np.ones(len(x))))
-                sums[:-1] += np.vstack((x.T, known.T)) @ known
-                sums[-1, :2] += model.losses(x, means, codes).sum(), len(x)
+        for ids, features in small_batches(batches):
+            x = pixel_matrix(features)
+            means = model.means(x)
+            codes = means + drawn_noise(epoch, ids.to_numpy(), k) * np.exp(model.logvar / 2)
+            known = np.column_stack((means, np.ones(len(x))))
+            sums[:-1] += np.vstack((x.T, known.T)) @ known
+            sums[-1, :2] += model.losses(x, means, codes).sum(), len(x)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(sums)), pa.int32()), *(pa.array(column) for column in sums.T)], names)
 
@@ -139,18 +133,17 @@ def draw_pictures(model: ImageModel, test: DataFrame, epoch: int, new: int = 64)
     k = model.weights.shape[1]
 
     def run(batches):
-        for batch in batches:
-            ids, given = batch.column(0), batch.column(1)
+        for ids, given in small_batches(batches):
             rebuilt = given.is_valid().to_numpy(zero_copy_only=False)
             codes = drawn_noise(-epoch % 2**32, ids.to_numpy(), k)
-            losses = np.full(len(batch), np.nan)
+            losses = np.full(len(ids), np.nan)
             if rebuilt.any():
                 x = pixel_matrix(given.drop_null())
                 codes[rebuilt] = means = model.means(x)
                 losses[rebuilt] = model.losses(x, means, means)
             pictures = np.clip(model.pictures(codes), 0, 1).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(rebuilt, "test", "new")), ids, given, pa.array(list(pictures), pa.list_(pa.float32())),
+                [pa.array(np.where(rebuilt, "test", "new")), ids, given, list_rows(pictures),
                  pa.array(losses, from_pandas=True)], ["kind", "id", "original", "picture", "loss"])
 
     invented = test.sparkSession.range(new).select("id", F.lit(None).cast("array<float>").alias("features"))

@@ -2,14 +2,15 @@
 
 Pixels arrive as 8-bit channel-last bytes. Decoding, resizing, channel
 expansion, flipping and affine augmentation run as NumPy over Arrow batches
-(pandas UDFs); random draws, batching, validation and the codec's fit are Spark
-columns and MLlib; matrix products of the codec use ``mapInPandas``.
+(Arrow UDFs); random draws, batching, validation and the codec's fit are Spark
+columns and MLlib; matrix products of the codec use ``mapInArrow``. Pixel values stay
+in flat arrays throughout: as Python objects they would take ten times the memory.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewell.functions.hashing import hashed_normal, md5_u32, md5_unit
+from tidewell.operators.blocks import list_rows, pixel_matrix, small_batches
 
 SIDE = 16
 CHANNELS = 3
@@ -46,35 +48,30 @@ def class_balance(images: DataFrame) -> DataFrame:
 
 
 def _resize_udf(side: int, flip: bool):
-    """A pandas UDF doing a NumPy nearest-neighbour resize of each Arrow batch.
+    """An Arrow UDF doing a nearest-neighbour resize of each batch as one NumPy matrix.
 
     Everything it needs is defined inside, so it is shipped by value and the
     workers do not need this package installed.
     """
-    from pyspark.sql.functions import pandas_udf
-
     channels_out = CHANNELS
 
-    def resize_batch(pixels, heights, widths, channels):
-        out = []
-        cols = np.arange(side)
-        for buf, h, w, c in zip(pixels, heights, widths, channels):
-            img = np.frombuffer(buf, dtype=np.uint8).reshape(int(h), int(w), int(c))
-            rows = (np.arange(side) * int(h)) // side
-            src_cols = (cols * int(w)) // side
-            grid = img[rows][:, src_cols]
-            if int(c) == 1:
-                grid = np.repeat(grid, channels_out, axis=2)
-            if flip:
-                grid = grid[:, ::-1, :]
-            out.append((grid.reshape(-1) / np.float32(255.0)).astype(np.float32))
-        return out
+    def places(h: int, w: int, c: int) -> np.ndarray:
+        """Where each value of the resized image lies in the bytes of one of this shape."""
+        rows, cols = (np.arange(side) * h) // side, (np.arange(side) * w) // side
+        grid = rows[:, None] * w + (cols[::-1] if flip else cols)
+        return (grid[:, :, None] * c + np.arange(channels_out) % c).ravel()
 
-    @pandas_udf(T.ArrayType(T.FloatType()))
-    def resize(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
-        return pd.Series(resize_batch(pixels, h, w, c))
+    def resize(pixels: pa.Array, h: pa.Array, w: pa.Array, c: pa.Array) -> pa.Array:
+        size = side * side * channels_out
+        out = np.empty((len(pixels), size), np.uint8)
+        shapes = list(zip(h.to_pylist(), w.to_pylist(), c.to_pylist()))
+        known = {shape: places(*shape) for shape in set(shapes)}
+        for i, (buf, shape) in enumerate(zip(pixels, shapes)):
+            out[i] = np.frombuffer(buf.as_buffer(), np.uint8)[known[shape]]
+        ends = np.arange(0, out.size + 1, size, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array((out / np.float32(255.0)).ravel()))
 
-    return resize
+    return F.arrow_udf(resize, T.ArrayType(T.FloatType()))
 
 
 def resize_features(images: DataFrame, side: int = SIDE, out: str = "features") -> DataFrame:
@@ -94,34 +91,26 @@ def flipped_features(images: DataFrame, side: int = SIDE, out: str = "flipped")
 
 
 def _augment_udf(side: int):
-    """A pandas UDF applying each image's inverse affine warp to its resized grid (NumPy)."""
-    from pyspark.sql.functions import pandas_udf
-
+    """An Arrow UDF applying each image's inverse affine warp to its resized grid (NumPy)."""
     channels_out = CHANNELS
     cen = (side - 1) / 2.0
+    ii, jj = np.meshgrid(np.arange(side), np.arange(side), indexing="ij")
 
-    def warp_batch(pixels, heights, widths, channels, shears, zxs, zys, flips):
-        out = []
-        ii, jj = np.meshgrid(np.arange(side), np.arange(side), indexing="ij")
-        for buf, h, w, c, sh, zx, zy, fl in zip(pixels, heights, widths, channels, shears, zxs, zys, flips):
-            img = np.frombuffer(buf, dtype=np.uint8).reshape(int(h), int(w), int(c))
-            grid = img[(np.arange(side) * int(h)) // side][:, (np.arange(side) * int(w)) // side]
-            if int(c) == 1:
-                grid = np.repeat(grid, channels_out, axis=2)
+    def warp(pixels: pa.Array, *drawn: pa.Array) -> pa.Array:
+        size = side * side * channels_out
+        out = np.empty((len(pixels), size), np.uint8)
+        for i, (buf, h, w, c, sh, zx, zy, fl) in enumerate(zip(pixels, *(x.to_pylist() for x in drawn))):
+            img = np.frombuffer(buf.as_buffer(), np.uint8).reshape(h, w, c)
             cols = (side - 1 - jj) if fl else jj
             y = (ii - cen) / zy
             x = (cols - cen) / zx + sh * y
             gi = np.clip(np.floor(y + cen + 0.5), 0, side - 1).astype(int)
             gj = np.clip(np.floor(x + cen + 0.5), 0, side - 1).astype(int)
-            out.append((grid[gi, gj].reshape(-1) / np.float32(255.0)).astype(np.float32))
-        return out
-
-    @pandas_udf(T.ArrayType(T.FloatType()))
-    def warp(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, sh: pd.Series, zx: pd.Series,
-             zy: pd.Series, fl: pd.Series) -> pd.Series:
-        return pd.Series(warp_batch(pixels, h, w, c, sh, zx, zy, fl))
+            out[i] = np.broadcast_to(img[(gi * h) // side, (gj * w) // side], (side, side, channels_out)).ravel()
+        ends = np.arange(0, out.size + 1, size, dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array((out / np.float32(255.0)).ravel()))
 
-    return warp
+    return F.arrow_udf(warp, T.ArrayType(T.FloatType()))
 
 
 def augment_features(images: DataFrame, epoch: int = 0, seed: str = "augment", shear: float = 0.2,
@@ -191,39 +180,30 @@ class LinearCodec:
 
     def encode(self, df: DataFrame, key: str = "image_id") -> DataFrame:
         """(key, code, mse) per image."""
-        mean, comps = self.mean, self.components
-
         def run(batches):
-            import pandas as pd
-
-            for pdf in batches:
-                x = np.stack(pdf["features"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, len(mean)))
-                code = (x - mean) @ comps
-                recon = code @ comps.T + mean
-                mse = ((x - recon) ** 2).mean(axis=1) if len(pdf) else np.zeros(0)
-                yield pd.DataFrame({key: pdf[key], "code": list(code.astype(np.float32)), "mse": mse})
+            for ids, features in small_batches(batches):
+                x = pixel_matrix(features)
+                code = (x - self.mean) @ self.components
+                mse = ((x - code @ self.components.T - self.mean) ** 2).mean(axis=1)
+                yield pa.RecordBatch.from_arrays([ids, list_rows(code.astype(np.float32)), pa.array(mse)], [key, "code", "mse"])
 
         schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("code", T.ArrayType(T.FloatType())),
                                T.StructField("mse", T.DoubleType())])
-        return df.select(key, "features").mapInPandas(run, schema)
+        return df.select(key, "features").mapInArrow(run, schema)
 
     def decode_codes(self, codes: DataFrame, code_col: str = "code", clip: bool = True) -> DataFrame:
         """Adds ``features`` decoded from ``code_col`` (clipped to [0, 1])."""
-        mean, comps = self.mean, self.components
-        cols = codes.columns
+        place, names = codes.columns.index(code_col), [*codes.columns, "features"]
 
         def run(batches):
-            for pdf in batches:
-                c = np.stack(pdf[code_col].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, comps.shape[1]))
-                x = c @ comps.T + mean
+            for columns in small_batches(batches):
+                x = pixel_matrix(columns[place]) @ self.components.T + self.mean
                 if clip:
                     x = np.clip(x, 0.0, 1.0)
-                pdf = pdf.copy()
-                pdf["features"] = list(x.astype(np.float32))
-                yield pdf
+                yield pa.RecordBatch.from_arrays([*columns, list_rows(x.astype(np.float32))], names)
 
         schema = T.StructType(codes.schema.fields + [T.StructField("features", T.ArrayType(T.FloatType()))])
-        return codes.select(*cols).mapInPandas(run, schema)
+        return codes.mapInArrow(run, schema)
 
 
 def latent_samples(spark, codec: LinearCodec, n: int = 64, seed: str = "64") -> DataFrame:
