@@ -30,4 +30,6 @@ def test_nearest_documents_equal_all_pairs(spark, k, strongest):
                                     "catalog_id string, term string, weight double")
     found = sorted(map(tuple, nearest_documents(weights, k=k, strongest=strongest).collect()))
     assert found == sorted(want)
+    table = nearest_documents(weights, k=k, block_rows=7)
+    assert sorted(map(tuple, table.collect())) == sorted(want)
     assert nearest_documents(weights.limit(0)).count() == 0
