@@ -234,6 +234,35 @@ def test_passages_are_found_behind_documents_that_quote_a_part(spark):
     assert {(r.doc_id, r.partner_id) for r in found} == {(14, 15), (15, 14)}
 
 
+def test_every_shared_window_and_link_is_found(spark):
+    rng = random.Random(10)
+    parts = [prose(rng, 58).split() for _ in range(6)]
+    made = []
+    for i in range(70):  # made-up texts: passages with changed words, or their pieces in another order
+        one, two = (list(parts[rng.randrange(i % 5 + 1)]) for _ in range(2))
+        one[rng.randrange(58)] = "edited"
+        if i % 4 == 0:  # overlapping quotes of the passage in several places
+            one = [w for at in range(0, 50, 8) for w in [*one[at:at + 12], *prose(rng, 3).split()]]
+        made.append(" ".join([prose(rng, 20), *one, prose(rng, i % 9), *two[i % 30:], prose(rng, 20)]))
+    made += [prose(rng, 90) for _ in range(5)]
+    lists = [[tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)] for t in made]
+    sets = [set(x) for x in lists]
+    windows, group = [set() for _ in made], list(range(len(made)))
+    for a, own in enumerate(lists):
+        for b, other in enumerate(sets):
+            hit = [x in other for x in own]
+            found = [i for i in range(len(hit) - 45) if 100 * sum(hit[i:i + 46]) >= 75 * 46] if a != b else []
+            windows[a].update(w for i in found for w in range(i, i + 50))
+            if found:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = shared_passages.passage_groups(docs).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(group))
+    for r in rows:
+        assert {w for p in r.passages for w in range(p.start_word, p.end_word)} == windows[r.doc_id]
+
+
 def test_secret_spans_equal_python_matches_and_rescans_read_nothing(spark, docs, empty):
     # made-up credentials
     texts = ["password = abc123xyz, token:ab", 'api_key": "k-12345678" secret: token: abcdef', "AKIA" + "Z9" * 8 + " AKIA12",
