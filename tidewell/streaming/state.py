@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _first_of_each(rows: pa.Table, key: str, order: list[str]) -> pa.Table:
+    rows = rows.sort_by([(name, "ascending") for name in (key, *order)]).combine_chunks()
+    codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return rows.take(pa.array(np.flatnonzero(np.diff(codes, prepend=-1))))
 
 
 def first_copies(stream: DataFrame, key: str, order: list[str], event_time: str | None = None,
                  horizon_seconds: int | None = None) -> DataFrame:
     """One row per ``key`` over the whole life of the stream: its first by ``order`` in the batch that brings it.
 
-    The state of a key is one flag, so no batch reads what earlier ones wrote. With a horizon, a timer
-    on ``event_time`` forgets a key that has not come again for so long, and rows that lag behind the
-    newest by more than the horizon are dropped; without one, keys are remembered for good and rows may
-    come in any order.
+    The copies within a batch meet in one partition, which keeps the first; Spark's own streaming
+    deduplication drops what earlier batches brought, so no batch reads what they wrote. With a horizon
+    a key is forgotten when ``event_time`` has moved on by twice so long since its first copy, and rows
+    that lag behind the newest by more than the horizon are dropped; without one, keys are remembered
+    for good and rows may come in any order.
     """
-    # pandas would turn whole numbers into floats where a column holds nulls; as text they stay exact
-    numbers = {f.name: f.dataType for f in stream.schema if isinstance(f.dataType, T.IntegralType)}
-    if horizon_seconds is not None:
-        stream = stream.withWatermark(event_time, f"{horizon_seconds} seconds")
-    rows = stream.withColumns({name: F.col(name).cast("string") for name in numbers}) if numbers else stream
-
-    def keep_first(_, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = state.exists
-        latest, first = None, None
-        for rows in frames:
-            if not known:
-                best = rows if len(rows) == 1 else rows.sort_values(order).iloc[:1]
-                if first is None or tuple(best[order].iloc[0]) < tuple(first[order].iloc[0]):
-                    first = best
-            if horizon_seconds is not None:
-                newest = rows[event_time].max()
-                latest = newest if latest is None or newest > latest else latest
-        state.update((True,))
-        if latest is not None:
-            state.setTimeoutTimestamp(int(latest.timestamp() * 1000) + horizon_seconds * 1000)
-        if first is not None:
-            yield first
-
-    timeout = GroupStateTimeout.NoTimeout if horizon_seconds is None else GroupStateTimeout.EventTimeTimeout
-    kept = rows.groupBy(key).applyInPandasWithState(keep_first, rows.schema, "seen boolean", "append", timeout)
-    return kept.withColumns({name: F.col(name).cast(kind) for name, kind in numbers.items()}) if numbers else kept
+    def keep_first(batches):
+        kept, rows = [], 0
+        limit = 100_000
+        for batch in batches:
+            kept.append(pa.Table.from_batches([batch]))
+            rows += len(batch)
+            if rows > limit:
+                kept = [_first_of_each(pa.concat_tables(kept), key, order)]
+                rows = len(kept[0])
+                limit = max(limit, 2 * rows)  # so that a row is sorted few times
+        if kept:
+            yield from _first_of_each(pa.concat_tables(kept), key, order).to_batches(max_chunksize=10_000)
+
+    firsts = stream.repartition(key).mapInArrow(keep_first, stream.schema)
+    if horizon_seconds is None:
+        return firsts.dropDuplicates([key])
+    return firsts.withWatermark(event_time, f"{horizon_seconds} seconds").dropDuplicatesWithinWatermark([key])
