@@ -263,6 +263,25 @@ def test_every_shared_window_and_link_is_found(spark):
         assert {w for p in r.passages for w in range(p.start_word, p.end_word)} == windows[r.doc_id]
 
 
+def test_a_shared_passage_does_not_compare_all_its_documents(spark, monkeypatch):
+    rng = random.Random(12)
+    passage, made = prose(rng, 120), []
+    for _ in range(60):  # made-up texts: the passage between two phrases that one other text has, too
+        one, two = prose(rng, 12), prose(rng, 12)
+        made += [" ".join([prose(rng, 40), one, passage, two, prose(rng, 40)]), " ".join([one, prose(rng, 60), two])]
+    compared, plain = [], shared_passages.matches
+
+    def counted(outlined, pairs, *rest):
+        compared.append(pairs.count())
+        return plain(outlined, pairs, *rest)
+
+    monkeypatch.setattr(shared_passages, "matches", counted)
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = shared_passages.passage_groups(docs).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i if i % 2 else 0 for i in range(len(made))}
+    assert sum(compared) < 5 * len(made)
+
+
 def test_secret_spans_equal_python_matches_and_rescans_read_nothing(spark, docs, empty):
     # made-up credentials
     texts = ["password = abc123xyz, token:ab", 'api_key": "k-12345678" secret: token: abcdef', "AKIA" + "Z9" * 8 + " AKIA12",
