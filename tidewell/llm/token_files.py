@@ -151,7 +151,7 @@ def encode_words(words: list[str], tokenizer, lengths: np.ndarray) -> tuple[np.n
     return ids, np.diff(at, prepend=0)
 
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 
 @lru_cache(maxsize=2)
@@ -192,7 +192,7 @@ def write_shards(docs: DataFrame, definition: str, folder: str, end_id: int | No
         bits = bits_for(tokenizer.get_vocab_size())
         shard = TaskContext.get().partitionId()
         path, writer = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.ids", None
-        for doc_ids, rows in slices(batches, 20_000_000):
+        for doc_ids, rows in slices(batches, 10_000_000):
             if writer is None:
                 system, inner = filesystem(path)
                 system.create_dir(inner.rpartition("/")[0], recursive=True)
